@@ -1,0 +1,128 @@
+"""A stored table updated by idempotent, restartable batch merges.
+
+Rows live as Parquet under ``{path}/data/{version}/bucket={b}``: each merge
+rewrites only the hash buckets its batch touches, so a small batch against a
+large table rewrites a small part of it. A merge becomes visible only when
+its commit record is written under ``{path}/_applied``; the record names the
+batch, so applying a batch again -- after a restart, or a replayed
+micro-batch -- changes nothing. Files of a merge that stopped before its
+record are never read.
+
+The table keeps every committed version; nothing is deleted by this module.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from chronicle.storage import list_children, path_exists
+
+BUCKET = "_bucket"
+_RECORD_SCHEMA = "batch_id string, version string, seq long, buckets array<int>"
+
+
+class KeyedTable:
+    """A Parquet table of rows bucketed by ``keys``, merged batch by batch."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: list[str],
+        schema: StructType,
+        buckets: int = 16,
+    ) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = keys
+        self.schema = schema
+        self.buckets = buckets
+
+    # -- commit records -------------------------------------------------------
+
+    def _records(self) -> list[dict]:
+        log = f"{self.path}/_applied"
+        if not list_children(self.spark, log):
+            return []
+        rows = (
+            self.spark.read.schema(_RECORD_SCHEMA)
+            .option("recursiveFileLookup", True)
+            .json(log)
+            .collect()
+        )
+        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+
+    def applied_batches(self) -> list[str]:
+        """Ids of the batches merged so far, in the order they were applied."""
+        return [r["batch_id"] for r in self._records()]
+
+    def _latest_versions(self, records: list[dict]) -> dict[int, str]:
+        latest: dict[int, str] = {}
+        for r in records:
+            for b in r["buckets"]:
+                latest[int(b)] = r["version"]
+        return latest
+
+    # -- reading ---------------------------------------------------------------
+
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _read_buckets(self, latest: dict[int, str], only: set[int] | None = None) -> DataFrame:
+        paths = [
+            f"{self.path}/data/{v}/{BUCKET}={b}"
+            for b, v in sorted(latest.items())
+            if only is None or b in only
+        ]
+        paths = [p for p in paths if path_exists(self.spark, p)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self) -> DataFrame:
+        """The table as of the last committed merge."""
+        return self._read_buckets(self._latest_versions(self._records()))
+
+    # -- merging ---------------------------------------------------------------
+
+    def merge(
+        self,
+        batch_id: str,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> bool:
+        """Merge ``rows`` as batch ``batch_id``; ``combine`` reduces old and new rows of touched buckets.
+
+        ``combine`` receives the union of the stored rows and the batch rows of
+        every touched bucket (table schema) and returns the new contents of
+        those buckets. Returns False when the batch was already applied.
+        """
+        records = self._records()
+        if any(r["batch_id"] == batch_id for r in records):
+            return False
+        staged = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket_of())
+        # The distinct bucket numbers of one batch: at most ``buckets`` integers.
+        touched = sorted(int(r[0]) for r in staged.select(BUCKET).distinct().collect())
+        if not touched:
+            return False
+        current = self._read_buckets(self._latest_versions(records), set(touched))
+        merged = combine(current.unionByName(staged.drop(BUCKET)))
+        version = f"{len(records) + 1:08d}-{uuid.uuid4().hex}"
+        (
+            merged.select(*self.schema.fieldNames())
+            .withColumn(BUCKET, self.bucket_of())
+            .repartition(BUCKET)
+            .write.partitionBy(BUCKET)
+            .parquet(f"{self.path}/data/{version}")
+        )
+        record = self.spark.createDataFrame(
+            [(batch_id, version, len(records) + 1, touched)],
+            _RECORD_SCHEMA,
+        )
+        record.coalesce(1).write.json(f"{self.path}/_applied/{version}")
+        return True
