@@ -11,7 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from chronicle.operators.versioning import (
     IS_REVISION,
@@ -26,8 +34,22 @@ from chronicle.sources.tables import read_table
 from chronicle.storage import fresh_folder
 
 _RANK = "struct<o:int,r:int,d:date,a:double,f:string>"
-STATE_SCHEMA = StructType.fromDDL(
-    f"claim BIGINT, line INT, newest {_RANK}, newest_amount {_RANK}"
+_RANK_TYPE = StructType(
+    [
+        StructField("o", IntegerType(), True),
+        StructField("r", IntegerType(), True),
+        StructField("d", DateType(), True),
+        StructField("a", DoubleType(), True),
+        StructField("f", StringType(), True),
+    ]
+)
+STATE_SCHEMA = StructType(
+    [
+        StructField("claim", LongType(), True),
+        StructField("line", IntegerType(), True),
+        StructField("newest", _RANK_TYPE, True),
+        StructField("newest_amount", _RANK_TYPE, True),
+    ]
 )
 
 

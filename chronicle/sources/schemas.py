@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 SCHEMA_DDL = {
     "station": "station_id BIGINT, station_name STRING, number_of_spaces INT",
@@ -18,10 +27,26 @@ SCHEMA_DDL = {
     ),
 }
 
-SCHEMAS: dict[str, StructType] = {
-    name: StructType.fromDDL(ddl) for name, ddl in SCHEMA_DDL.items()
+_TYPES: dict[str, DataType] = {
+    "BIGINT": LongType(),
+    "INT": IntegerType(),
+    "DOUBLE": DoubleType(),
+    "STRING": StringType(),
+    "DATE": DateType(),
 }
 
+
+def _from_ddl(ddl: str) -> StructType:
+    # Flat "name TYPE, ..." lists only; parsed here so that no session is needed.
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
+
+
+SCHEMAS: dict[str, StructType] = {name: _from_ddl(ddl) for name, ddl in SCHEMA_DDL.items()}
+
 # The claim revision feed spells its order column this way at the source.
 REVISION_ORDER_SOURCE_NAME = "Revion_Order"
 
