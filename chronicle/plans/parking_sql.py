@@ -100,3 +100,8 @@ WHERE NOT EXISTS (SELECT 1 FROM station s WHERE s.station_id = p.station_id)"""
 MONTH_NAME_SQL = f"SELECT month, {MONTH_LABEL.format(m='month')} AS month_name FROM parking_info"
 
 READINGS_SQL = "SELECT * FROM parking_info"
+
+MONTHLY_TOTALS_SQL = f"""WITH {ENRICHED_CTE}
+SELECT station_id, year, month, CAST(COUNT(*) AS BIGINT) AS readings,
+       CAST(SUM(number_of_cars_parked) AS BIGINT) AS total_cars
+FROM enriched GROUP BY station_id, year, month"""

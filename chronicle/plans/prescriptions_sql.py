@@ -214,3 +214,9 @@ WHERE patient_uuid IS NOT NULL AND drug IS NOT NULL AND prescriptiondate IS NOT
 GROUP BY ALL"""
 
 FILLS_SQL = "SELECT * FROM prescriptions"
+
+FIRST_FILL_DATES_SQL = f"""WITH {PARSED_CTE}
+SELECT patient_uuid, drug, MIN(prescriptiondate) AS first_date, CAST(COUNT(*) AS BIGINT) AS fills
+FROM parsed
+WHERE patient_uuid IS NOT NULL AND drug IS NOT NULL AND prescriptiondate IS NOT NULL
+GROUP BY patient_uuid, drug"""

@@ -16,6 +16,10 @@ from pyspark.sql.types import StructField, StructType
 from chronicle.sources.schemas import REVISION_ORDER_SOURCE_NAME, schema_of
 
 
+# Never present in text feeds, so only unquoted empty fields match it.
+NULL_MARKER = "\u0000"
+
+
 def _csv_reader(spark: SparkSession, schema: StructType):
     return (
         spark.read.schema(schema)
@@ -25,6 +29,9 @@ def _csv_reader(spark: SparkSession, schema: StructType):
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
+        # An unquoted empty field is reported as the null marker and a quoted
+        # empty field as the empty string; a NUL marker keeps the two apart.
+        .option("nullValue", NULL_MARKER)
     )
 
 

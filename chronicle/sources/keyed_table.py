@@ -106,8 +106,7 @@ class KeyedTable:
         if any(r["batch_id"] == batch_id for r in records):
             return False
         staged = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket_of())
-        # The distinct bucket numbers of one batch: at most ``buckets`` integers.
-        touched = sorted(int(r[0]) for r in staged.select(BUCKET).distinct().collect())
+        touched = self.touched_buckets(rows)
         if not touched:
             return False
         current = self._read_buckets(self._latest_versions(records), set(touched))
@@ -120,9 +119,66 @@ class KeyedTable:
             .write.partitionBy(BUCKET)
             .parquet(f"{self.path}/data/{version}")
         )
-        record = self.spark.createDataFrame(
-            [(batch_id, version, len(records) + 1, touched)],
-            _RECORD_SCHEMA,
+        self._commit(batch_id, version, len(records) + 1, touched)
+        return True
+
+    def replace_buckets(self, batch_id: str, rows: DataFrame, buckets: list[int]) -> bool:
+        """Make ``rows`` the whole content of ``buckets`` (other buckets unchanged), as batch ``batch_id``.
+
+        ``rows`` must only hold keys of those buckets; a bucket left without
+        rows becomes empty.
+        """
+        records = self._records()
+        if any(r["batch_id"] == batch_id for r in records) or not buckets:
+            return False
+        version = f"{len(records) + 1:08d}-{uuid.uuid4().hex}"
+        (
+            rows.select(*self.schema.fieldNames())
+            .withColumn(BUCKET, self.bucket_of())
+            .repartition(BUCKET)
+            .write.partitionBy(BUCKET)
+            .parquet(f"{self.path}/data/{version}")
         )
+        self._commit(batch_id, version, len(records) + 1, sorted(buckets))
+        return True
+
+    def touched_buckets(self, rows: DataFrame) -> list[int]:
+        """Bucket numbers of the keys in ``rows``: at most ``buckets`` small integers."""
+        return sorted(
+            int(r[0]) for r in rows.select(self.bucket_of().alias(BUCKET)).distinct().collect()
+        )
+
+    def read_buckets(self, buckets: list[int]) -> DataFrame:
+        """The committed rows of ``buckets`` only."""
+        return self._read_buckets(self._latest_versions(self._records()), set(buckets))
+
+    def _commit(self, batch_id: str, version: str, seq: int, buckets: list[int]) -> None:
+        record = self.spark.createDataFrame([(batch_id, version, seq, buckets)], _RECORD_SCHEMA)
         record.coalesce(1).write.json(f"{self.path}/_applied/{version}")
+
+
+class AppendTable:
+    """An append-only Parquet table: each batch is written once and becomes visible with its record."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self._log = KeyedTable(spark, path, [], schema)
+
+    def append(self, batch_id: str, rows: DataFrame) -> bool:
+        """Write ``rows`` as batch ``batch_id``; False when that batch is already in the table."""
+        records = self._log._records()
+        if any(r["batch_id"] == batch_id for r in records):
+            return False
+        version = f"{len(records) + 1:08d}-{uuid.uuid4().hex}"
+        rows.select(*self.schema.fieldNames()).write.parquet(f"{self.path}/data/{version}")
+        self._log._commit(batch_id, version, len(records) + 1, [])
         return True
+
+    def read(self) -> DataFrame:
+        """All committed batches."""
+        paths = [f"{self.path}/data/{r['version']}" for r in self._log._records()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
