@@ -62,3 +62,8 @@ def assert_same_bag(spark_df, folder: str, sql: str, limit_report: int = 5) -> N
             f"rows differ: {sum((want - got).values())} missing, {sum((got - want).values())} extra;"
             f" missing e.g. {missing}; extra e.g. {extra}"
         )
+
+
+def nulls_first(rows) -> list[tuple]:
+    """Sort tuples with NULL (None) before any value in each position."""
+    return sorted(rows, key=lambda r: tuple((v is not None, v) for v in r))
