@@ -2,11 +2,19 @@
 
 A running total per key is a window ordered within the key. Written
 directly, every row of a key lands in one task, so a key holding a third of
-the data puts a third of the data in one task. Here the rows are first
-totalled per (key, order value) -- a partial-then-final aggregate that
-combines map-side -- the window runs over those step totals, whose size per
-key is bounded by the number of distinct order values (days or months, not
-rows), and the totals are joined back to the rows on a null-safe key.
+the data puts a third of the data in one task. Here rows are totalled per
+(key, order value) first; the window runs over those step totals, whose
+size per key is bounded by the number of distinct order values (days or
+months, not rows); and the totals are joined back to the rows on a
+null-safe key.
+
+Shuffles: with keys, the rows are hash-partitioned once on the null-safe
+(key, order) struct; the optional de-duplication, the step aggregate and
+the join back all reuse that partitioning, so the rows cross the network
+once and a hot key is spread over its distinct order values. Without keys
+(a table-wide total), the step table is one row per order value: the rows
+are aggregated map-side and the adaptive planner broadcasts the step table
+when its measured size allows, so the rows are not shuffled at all.
 
 Rows tied on the order value share one value (a RANGE frame), and NULL order
 values sort first, so they enter every later total.
@@ -14,6 +22,8 @@ values sort first, so they enter every later total.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +35,10 @@ _KEY = "_running_key"
 def step_totals(df: DataFrame, value: str, keys: list[str], order: list[str]) -> DataFrame:
     """Sum of ``value`` per (keys, order) combination, with its running sum as ``_running``."""
     steps = df.groupBy(*keys, *order).agg(F.sum(value).alias("_step"))
+    return _run_steps(steps, keys, order)
+
+
+def _run_steps(steps: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     w = (
         Window.partitionBy(*keys)
         .orderBy(*[F.col(c).asc_nulls_first() for c in order])
@@ -39,19 +53,30 @@ def running_sum(
     out: str,
     keys: list[str],
     order: list[str],
+    distinct_on: list[str] | None = None,
+    adjust_steps: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over rows of the same ``keys`` whose ``order`` is not after this row's.
 
-    ``keys`` may be empty for a table-wide running total; then only the
-    distinct order values (for example the periods) pass through one task.
-    NULL keys form their own group. The sum is NULL when every summed value
-    is NULL.
+    ``keys`` may be empty for a table-wide running total. NULL keys form
+    their own group. The sum is NULL when every summed value is NULL.
+
+    ``distinct_on``: de-duplicate the rows on these columns first (``value``
+    must be a function of them). ``adjust_steps``: a function applied to the
+    step table (columns ``keys``, ``order``, ``_step``) before the window,
+    for rules decided per (key, order value) such as counting only early
+    dates.
     """
-    steps = step_totals(df, value, keys, order).select(
-        null_safe_key(*keys, *order).alias(_KEY), F.col("_running").alias(out)
-    )
-    return (
-        df.withColumn(_KEY, null_safe_key(*keys, *order))
-        .join(steps, _KEY)
-        .drop(_KEY)
+    keyed = df.withColumn(_KEY, null_safe_key(*keys, *order))
+    if keys:
+        keyed = keyed.repartition(_KEY)
+    if distinct_on is not None:
+        keyed = keyed.select(*distinct_on, value, _KEY).distinct()
+    steps = keyed.groupBy(_KEY).agg(F.sum(value).alias("_step"))
+    steps = steps.select(
+        _KEY, *[F.col(f"{_KEY}.{c}").alias(c) for c in [*keys, *order]], "_step"
     )
+    if adjust_steps is not None:
+        steps = adjust_steps(steps)
+    running = _run_steps(steps, keys, order).select(_KEY, F.col("_running").alias(out))
+    return keyed.join(running, _KEY).drop(_KEY)

@@ -7,6 +7,7 @@ fitting is a distributed aggregation over partitions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -53,10 +54,15 @@ def occupancy_forecast(station: DataFrame, parking_info: DataFrame) -> DataFrame
     monthly = monthly_station_totals(parking.enrich(station, parking_info))
     feats = [f"lag{k}" for k in LAGS] + ["season_sin", "season_cos"]
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
-    train = _lag_features(monthly).where(F.col("lag1") > 0)
-    model = LinearRegression(featuresCol="features", labelCol="cars", regParam=0.1).fit(
-        assembler.transform(train)
+    train = (
+        assembler.transform(_lag_features(monthly).where(F.col("lag1") > 0))
+        .select("features", "cars")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    try:
+        model = LinearRegression(featuresCol="features", labelCol="cars", regParam=0.1).fit(train)
+    finally:
+        train.unpersist()
     last = monthly.groupBy("station_id").agg(F.max("idx").alias("last_idx"))
     nxt = last.select(
         "station_id",
@@ -130,23 +136,33 @@ def refill_model_report(parsed: DataFrame, days: int = prescriptions.FOLLOW_UP_D
     if not cut:
         raise ValueError("no dated fills to learn from")
     cols = ["fills", "drugs", "supply_days", "mean_mg", "prev_gap", "first_day", "log_prior_days"]
-    assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(data)
-    train = assembled.where(F.col("_day") < cut[0])
-    test = assembled.where(F.col("_day") >= cut[0])
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(train)
-    evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
-    rows = []
-    for split, part in (("train", train), ("test", test)):
-        pred = model.transform(part)
-        stats = pred.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.avg("label").alias("positive_rate"),
-            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-        ).first()
-        rows.append(
-            (split, int(stats["rows"]), float(stats["positive_rate"] or 0.0),
-             float(stats["accuracy"] or 0.0), float(evaluator.evaluate(pred)))
-        )
+    assembled = (
+        VectorAssembler(inputCols=cols, outputCol="features")
+        .transform(data)
+        .select("_day", "features", "label")
+    )
+    # The optimizer passes over the training rows once per iteration; keep the
+    # features materialised (memory, spilling to disk) instead of re-deriving them.
+    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = assembled.where(F.col("_day") < cut[0])
+        test = assembled.where(F.col("_day") >= cut[0])
+        model = LogisticRegression(maxIter=25, regParam=0.01).fit(train)
+        evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
+        rows = []
+        for split, part in (("train", train), ("test", test)):
+            pred = model.transform(part)
+            stats = pred.agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.avg("label").alias("positive_rate"),
+                F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+            ).first()
+            rows.append(
+                (split, int(stats["rows"]), float(stats["positive_rate"] or 0.0),
+                 float(stats["accuracy"] or 0.0), float(evaluator.evaluate(pred)))
+            )
+    finally:
+        assembled.unpersist()
     spark = parsed.sparkSession
     return spark.createDataFrame(
         rows, "split string, rows bigint, positive_rate double, accuracy double, auc double"

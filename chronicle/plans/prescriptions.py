@@ -47,36 +47,43 @@ def with_dose(fills: DataFrame) -> DataFrame:
     return fills.withColumn("dose", product64("mg", "dosage"))
 
 
-def _tuples(parsed: DataFrame) -> DataFrame:
-    """Distinct (patient, drug, date, mg, quantity) with usage; dosage plays no part."""
-    return with_usage(parsed.select(P, DRUG, DATE, "mg", "quantity").distinct())
+TUPLE = [P, DRUG, DATE, "mg", "quantity"]
 
 
 def running_usage(parsed: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct fills with the running usage over ``keys`` by date (NULL date first)."""
-    out = running_sum(_tuples(parsed), "usage", "cumulative_total_usage", keys, [DATE])
-    return out.select(P, DRUG, DATE, "mg", "quantity", "cumulative_total_usage")
+    """Distinct (patient, drug, date, mg, quantity) fills with the running usage over ``keys`` by date."""
+    out = running_sum(
+        with_usage(parsed.select(*TUPLE)), "usage", "cumulative_total_usage", keys, [DATE],
+        distinct_on=TUPLE,
+    )
+    return out.select(*TUPLE, "cumulative_total_usage")
 
 
 def first_30_days_usage(parsed: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
-    """Running usage per patient and drug counting only fills in the patient's first ``days`` days."""
-    t = _tuples(parsed)
-    start = t.groupBy(P).agg(F.min(DATE).alias("_start"))
-    start = start.select(null_safe_key(P).alias("_pk"), "_start")
-    since = F.datediff(F.col(DATE), F.col("_start"))
-    counted = (
-        t.withColumn("_pk", null_safe_key(P))
-        .join(start, "_pk", "left")
-        .drop("_pk")
-        .withColumn(
-            "_counted",
-            F.when(since.isNotNull() & (since >= 0) & (since < days), F.col("usage")).otherwise(
-                F.lit(0).cast("bigint")
-            ),
+    """Running usage per patient and drug counting only fills in the patient's first ``days`` days.
+
+    Whether a fill counts depends only on its patient and date, so the rule
+    is applied to the per-(patient, drug, date) step totals: each patient's
+    start date comes from those steps, never from a join over raw fills.
+    """
+
+    def count_early(steps: DataFrame) -> DataFrame:
+        start = steps.groupBy(P).agg(F.min(DATE).alias("_start"))
+        start = start.select(null_safe_key(P).alias("_pk"), "_start")
+        since = F.datediff(F.col(DATE), F.col("_start"))
+        early = since.isNotNull() & (since >= 0) & (since < days)
+        return (
+            steps.withColumn("_pk", null_safe_key(P))
+            .join(start, "_pk", "left")
+            .withColumn("_step", F.when(early, F.col("_step")).otherwise(F.lit(0).cast("bigint")))
+            .drop("_pk", "_start")
         )
+
+    out = running_sum(
+        with_usage(parsed.select(*TUPLE)), "usage", "cumulative_total_usage", [P, DRUG], [DATE],
+        distinct_on=TUPLE, adjust_steps=count_early,
     )
-    out = running_sum(counted, "_counted", "cumulative_total_usage", [P, DRUG], [DATE])
-    return out.select(P, DRUG, DATE, "mg", "quantity", "cumulative_total_usage")
+    return out.select(*TUPLE, "cumulative_total_usage")
 
 
 def first_fill_flags(fills: DataFrame, date_col: str, nulls_first: bool) -> DataFrame:
@@ -123,15 +130,19 @@ def patient_daily_dose(parsed: DataFrame) -> DataFrame:
 def followed_dose(parsed: DataFrame, keys: list[str], days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """Dose of fills followed 1..``days`` days later by another fill of the same ``keys``.
 
-    Fills are totalled per (patient, date, drug, dosage, mg) first; only
-    distinct (keys, date) pairs enter the ordered window that decides the
-    follow-up, and a semi-join keeps the qualifying totals.
+    Dated fills are hash-partitioned once by (``keys``, date). The dose
+    totals per (patient, date, drug, dosage, mg), the distinct (keys, date)
+    pairs and the semi-join that keeps followed totals all reuse that
+    partitioning; only the distinct pairs are re-shuffled for the ordered
+    window that decides the follow-up.
     """
-    dated = with_dose(parsed).where(F.col(P).isNotNull() & F.col(DATE).isNotNull())
+    dated = with_dose(parsed)
+    for k in [*keys, DATE]:
+        dated = dated.where(F.col(k).isNotNull())
+    dated = dated.repartition(*keys, DATE)
     groups = dated.groupBy(P, DATE, DRUG, "dosage", "mg").agg(F.sum("dose").alias("total_dose"))
     followed = follow_up_keys(dated, keys, DATE, days)
-    kept = groups.where(F.col(DRUG).isNotNull()) if DRUG in keys else groups
-    return kept.join(followed, [*keys, DATE], "left_semi").select(
+    return groups.join(followed, [*keys, DATE], "left_semi").select(
         P, DATE, "total_dose", DRUG, "dosage", "mg"
     )
 
@@ -276,7 +287,7 @@ def drug_daily_usage(parsed: DataFrame) -> DataFrame:
 
 
 def distinct_patients_per_drug_month(
-    parsed: DataFrame, rsd: float = 0.01, exact_below: int = 1000
+    parsed: DataFrame, rsd: float = 0.01, exact_below: int = 200
 ) -> DataFrame:
     """Approximate distinct patients per drug and month, exact for small groups.
 
