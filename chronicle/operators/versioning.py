@@ -8,9 +8,11 @@ current state keeps one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronicle.operators.ranking import number_rows
+
 ORDER = "revision_order"
 IS_REVISION = "is_revision"
 KEYS = ["claim", "line"]
@@ -40,17 +42,16 @@ def number_versions(
     order: list[Column],
     out: str = "version",
     count_out: str | None = None,
+    hot_rows: int = 2_000_000,
 ) -> DataFrame:
     """Number each key's rows 1..n in ``order``; optionally add n as ``count_out``.
 
-    Both come from one window specification, so one shuffle and one sort serve
-    them. NULL key parts form their own groups.
+    Ordinary keys share one window specification, so one shuffle and one
+    sort serve both columns; keys with more than ``hot_rows`` rows (for
+    example the group of all NULL claim numbers) are numbered in
+    range-partitioned pieces. NULL key parts form their own groups.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    df = df.withColumn(out, F.row_number().over(w).cast("int"))
-    if count_out:
-        df = df.withColumn(count_out, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    return df
+    return number_rows(df, keys, order, out, hot_rows=hot_rows, count_out=count_out)
 
 
 def _rank_struct(amount: Column) -> Column:

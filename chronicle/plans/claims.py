@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronicle.operators.joins import anti_join_nullsafe, left_join_split_nulls
+from chronicle.operators.ranking import number_rows
 from chronicle.operators.versioning import (
     KEYS,
     ORDER,
@@ -76,7 +77,9 @@ def overlay(claims: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def latest_revision(claims: DataFrame, revisions: DataFrame) -> DataFrame:
+def latest_revision(
+    claims: DataFrame, revisions: DataFrame, hot_rows: int = 2_000_000
+) -> DataFrame:
     """Overlay rows of revised claims flagged where the order is the claim's highest, numbered per claim."""
     top = (
         revisions.where(F.col("claim").isNotNull())
@@ -84,18 +87,20 @@ def latest_revision(claims: DataFrame, revisions: DataFrame) -> DataFrame:
         .agg(F.max(ORDER).alias("_max_order"))
     )
     rows = overlay(claims, revisions).drop("version_flag").join(top, "claim", "inner")
-    w = Window.partitionBy("claim").orderBy(
+    order = [
         F.col(ORDER).asc_nulls_first(),
         F.col("line").desc_nulls_last(),
         F.col("date").desc_nulls_last(),
         F.col("line_amt").desc_nulls_last(),
         F.col("fnd_cd").desc_nulls_last(),
-    )
-    return rows.select(
+    ]
+    # A bulk claim can hold a large share of all lines: number_rows splits such claims.
+    numbered = number_rows(rows, ["claim"], order, "_n", hot_rows=hot_rows)
+    return numbered.select(
         *BASE,
         ORDER,
         _yes_no(F.col(ORDER) == F.col("_max_order")).alias("version_flag"),
-        F.when(F.col(ORDER).isNotNull(), F.row_number().over(w)).cast("int").alias("version"),
+        F.when(F.col(ORDER).isNotNull(), F.col("_n")).cast("int").alias("version"),
     )
 
 

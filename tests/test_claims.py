@@ -93,3 +93,46 @@ def test_changes_and_validity(tables):
           for r in cl.versions_validity(*tables).collect()}
     assert va[(1, 1, 1)] == (D(2021, 3, 1), None, True)
     assert va[(1, 1, 2)] == (D(2021, 2, 1), D(2021, 3, 1), False)
+
+
+def test_hot_claims_are_numbered_in_pieces_like_the_plain_window(spark):
+    from chronicle.sources.tables import read_table
+    from tests.compare import bag, data_dir
+
+    folder = data_dir("odd")
+    claims, revisions = read_table(spark, folder, "claims"), read_table(spark, folder, "claims_revision")
+    plain = cl.latest_revision(claims, revisions)
+    split = cl.latest_revision(claims, revisions, hot_rows=3)
+    assert bag(tuple(r) for r in plain.collect()) == bag(tuple(r) for r in split.collect())
+
+
+def test_number_rows_hot_path_gives_one_to_n(spark):
+    from pyspark.sql import functions as F
+
+    from chronicle.operators.ranking import number_rows
+
+    # Made-up rows: key "a" is hot, NULL and "b" are ordinary.
+    rows = [("a", i % 7, i) for i in range(500)] + [(None, 1, 1), (None, 2, 2), ("b", 5, 5)]
+    df = spark.createDataFrame(rows, "k string, x int, y int")
+    got = number_rows(df, ["k"], [F.col("x").desc(), F.col("y").asc()], "n", hot_rows=10, pieces=7)
+    a = sorted((r.x, r.y, r.n) for r in got.where("k = 'a'").collect())
+    assert sorted(r[2] for r in a) == list(range(1, 501))
+    by_n = {n: (x, y) for x, y, n in a}
+    expected = sorted(((x, y) for x, y, _ in a), key=lambda t: (-t[0], t[1]))
+    assert [by_n[i + 1] for i in range(500)] == expected
+    assert sorted(r.n for r in got.where("k IS NULL").collect()) == [1, 2]
+
+
+def test_versions_with_hot_lines_match_the_plain_window(spark):
+    from chronicle.operators.versioning import newest_first, number_versions, stack_revisions
+    from chronicle.sources.tables import read_table
+    from tests.compare import bag, data_dir
+
+    folder = data_dir("odd")
+    stacked = stack_revisions(read_table(spark, folder, "claims"), read_table(spark, folder, "claims_revision"))
+    plain = number_versions(stacked, ["claim", "line"], newest_first(), "version", "n")
+    split = number_versions(stacked, ["claim", "line"], newest_first(), "version", "n", hot_rows=2)
+    cols = ["claim", "line", "revision_order", "is_revision", "date", "line_amt", "fnd_cd", "version", "n"]
+    assert bag(tuple(r) for r in plain.select(*cols).collect()) == bag(
+        tuple(r) for r in split.select(*cols).collect()
+    )
