@@ -13,6 +13,7 @@ The table keeps every committed version; nothing is deleted by this module.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronicle.storage import list_children, path_exists
+from chronicle.storage import path_exists, read_committed_texts
 
 BUCKET = "_bucket"
 _RECORD_SCHEMA = "batch_id string, version string, seq long, buckets array<int>"
@@ -46,16 +47,9 @@ class KeyedTable:
     # -- commit records -------------------------------------------------------
 
     def _records(self) -> list[dict]:
-        log = f"{self.path}/_applied"
-        if not list_children(self.spark, log):
-            return []
-        rows = (
-            self.spark.read.schema(_RECORD_SCHEMA)
-            .option("recursiveFileLookup", True)
-            .json(log)
-            .collect()
-        )
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+        texts = read_committed_texts(self.spark, f"{self.path}/_applied")
+        records = [json.loads(line) for t in texts for line in t.splitlines() if line.strip()]
+        return sorted(records, key=lambda r: r["seq"])
 
     def applied_batches(self) -> list[str]:
         """Ids of the batches merged so far, in the order they were applied."""

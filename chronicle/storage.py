@@ -48,3 +48,39 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def read_committed_texts(spark: SparkSession, folder: str) -> list[str]:
+    """Text of the data files in each committed subfolder of ``folder``.
+
+    A subfolder counts as committed when Spark's job committer has written its
+    ``_SUCCESS`` marker. Meant for small metadata files (commit records), read
+    on the driver through the cluster's file system client.
+    """
+    fs, root = _hadoop_path(spark, folder)
+    if not fs.exists(root):
+        return []
+    jvm = spark.sparkContext._jvm
+    texts = []
+    for status in fs.listStatus(root):
+        if not status.isDirectory():
+            continue
+        sub = status.getPath()
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(sub, "_SUCCESS")):
+            continue
+        for f in fs.listStatus(sub):
+            name = str(f.getPath().getName())
+            if name.startswith(("_", ".")) or f.isDirectory():
+                continue
+            stream = fs.open(f.getPath())
+            try:
+                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                lines = []
+                line = reader.readLine()
+                while line is not None:
+                    lines.append(str(line))
+                    line = reader.readLine()
+                texts.append("\n".join(lines))
+            finally:
+                stream.close()
+    return texts
