@@ -287,21 +287,22 @@ def drug_daily_usage(parsed: DataFrame) -> DataFrame:
 
 
 def distinct_patients_per_drug_month(
-    parsed: DataFrame, rsd: float = 0.01, exact_below: int = 200
+    parsed: DataFrame, lg_k: int = 14, exact_below: int = 200
 ) -> DataFrame:
     """Approximate distinct patients per drug and month, exact for small groups.
 
-    Every group gets a HyperLogLog++ estimate from a mergeable sketch
-    (relative standard deviation ``rsd``). Groups whose estimate is below
-    ``exact_below`` -- far above the error band of small counts -- are
-    recounted exactly from their distinct (drug, month, patient) triples, so
-    only small groups pay for an exact count.
+    Every group gets an estimate from a mergeable HyperLogLog sketch
+    (``hll_sketch_agg`` with 2^``lg_k`` buckets: about 0.8% relative error at
+    ``lg_k`` 14; sketches of small groups stay small). Groups estimated under
+    ``exact_below`` patients -- far above the error band of counts near 100
+    -- are recounted exactly from their distinct (drug, month, patient)
+    triples, so only small groups pay for an exact count.
     """
     rows = parsed.where(
         F.col(P).isNotNull() & F.col(DRUG).isNotNull() & F.col(DATE).isNotNull()
     ).select(DRUG, F.trunc(F.col(DATE), "month").alias("month_start"), P)
     est = rows.groupBy(DRUG, "month_start").agg(
-        F.approx_count_distinct(P, rsd).alias("patients")
+        F.hll_sketch_estimate(F.hll_sketch_agg(P, lg_k)).alias("patients")
     )
     small = est.where(F.col("patients") < exact_below).select(DRUG, "month_start")
     exact = (

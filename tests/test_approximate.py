@@ -58,3 +58,17 @@ def test_distinct_patients_exact_when_small_and_close_when_large(spark):
             assert got == r.n
         else:
             assert math.fabs(got - r.n) <= 0.05 * r.n
+
+
+def test_sketch_alone_stays_within_five_percent(spark):
+    parsed = prescriptions.parse_dates(read_table(spark, data_dir("sf0.1"), "prescriptions"))
+    sketch = {(r.drug, r.month_start): r.patients
+              for r in prescriptions.distinct_patients_per_drug_month(parsed, exact_below=0).collect()}
+    exact = (
+        parsed.where("patient_uuid IS NOT NULL AND drug IS NOT NULL AND prescriptiondate IS NOT NULL")
+        .groupBy("drug", F.trunc("prescriptiondate", "month").alias("m"))
+        .agg(F.countDistinct("patient_uuid").alias("n"))
+        .collect()
+    )
+    for r in exact:
+        assert math.fabs(sketch[(r.drug, r.m)] - r.n) <= max(0.05 * r.n, 1)
