@@ -1,6 +1,7 @@
 """General DataFrame operators: each takes column names and works on any table."""
 
 from chronicle.operators.joins import anti_join_nullsafe, left_join_split_nulls
+from chronicle.operators.ranking import number_rows
 from chronicle.operators.running import running_sum
 from chronicle.operators.sequences import (
     anchored_windows,
@@ -25,6 +26,7 @@ __all__ = [
     "gaps_to_next",
     "left_join_split_nulls",
     "next_in_sequence",
+    "number_rows",
     "number_versions",
     "running_sum",
     "split_episodes",

@@ -24,6 +24,10 @@ from chronicle.plans import claims as claims_plans
 from chronicle.sources.keyed_table import KeyedTable
 from chronicle.streaming.common import feed_stream, run_stream
 
+# Hash buckets of the stored history and result tables. A micro-batch rewrites
+# only the buckets its keys fall in; the number is fixed for a table's life.
+HISTORY_BUCKETS = 64
+
 STACKED_SCHEMA = StructType(
     [
         StructField("claim", LongType(), True),
@@ -79,8 +83,8 @@ def read_current_state(spark, output) -> DataFrame:
 def _tables(spark, output):
     keys = ["claim", "line"]
     return (
-        KeyedTable(spark, f"{output}/history", keys, STACKED_SCHEMA, buckets=32),
-        KeyedTable(spark, f"{output}/result", keys, VERSION_SCHEMA, buckets=32),
+        KeyedTable(spark, f"{output}/history", keys, STACKED_SCHEMA, buckets=HISTORY_BUCKETS),
+        KeyedTable(spark, f"{output}/result", keys, VERSION_SCHEMA, buckets=HISTORY_BUCKETS),
     )
 
 

@@ -22,6 +22,10 @@ from chronicle.plans import prescriptions as rx
 from chronicle.sources.keyed_table import KeyedTable
 from chronicle.streaming.common import feed_stream, run_stream
 
+# Hash buckets of the stored history and result tables. A micro-batch rewrites
+# only the buckets its keys fall in; the number is fixed for a table's life.
+HISTORY_BUCKETS = 64
+
 P, DRUG, DATE = rx.P, rx.DRUG, rx.DATE
 
 
@@ -99,8 +103,8 @@ def read_first_fill(spark, output) -> DataFrame:
 
 def _history_and_result(spark, output, history_schema, result_schema):
     return (
-        KeyedTable(spark, f"{output}/history", [P], history_schema, buckets=32),
-        KeyedTable(spark, f"{output}/result", [P], result_schema, buckets=32),
+        KeyedTable(spark, f"{output}/history", [P], history_schema, buckets=HISTORY_BUCKETS),
+        KeyedTable(spark, f"{output}/result", [P], result_schema, buckets=HISTORY_BUCKETS),
     )
 
 
