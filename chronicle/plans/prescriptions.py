@@ -278,11 +278,20 @@ def patient_drug_summary(parsed: DataFrame) -> DataFrame:
 
 
 def drug_daily_usage(parsed: DataFrame) -> DataFrame:
-    """Per drug and date: fills, distinct patients and usage."""
-    return with_usage(parsed).groupBy(DRUG, DATE).agg(
-        F.count(F.lit(1)).alias("fills"),
-        F.countDistinct(P).alias("patients"),
-        F.sum("usage").alias("total_usage"),
+    """Per drug and date: fills, distinct patients and usage.
+
+    Two aggregates instead of a distinct count: totals per (drug, date,
+    patient) combine map-side, and the per-(drug, date) step counts the
+    non-NULL patients among them. This avoids the row expansion Spark uses
+    for a distinct count next to plain aggregates.
+    """
+    per_patient = with_usage(parsed).groupBy(DRUG, DATE, P).agg(
+        F.count(F.lit(1)).alias("_fills"), F.sum("usage").alias("_usage")
+    )
+    return per_patient.groupBy(DRUG, DATE).agg(
+        F.sum("_fills").cast("bigint").alias("fills"),
+        F.count(P).alias("patients"),
+        F.sum("_usage").alias("total_usage"),
     )
 
 
