@@ -57,6 +57,38 @@ def global_running(enriched: DataFrame) -> DataFrame:
     )
 
 
+def global_running_from_feeds(station: DataFrame, parking_info: DataFrame) -> DataFrame:
+    """``global_running`` computed from the two feeds without joining the readings twice.
+
+    The rows come from the enrichment join. The period totals come from
+    readings totalled per (station, year, month) map-side, times the number
+    of rows each station id has (a repeated station row repeats its
+    readings), so the step side of the running total is built from small
+    aggregates only and joins no raw reading.
+    """
+    rows = enrich(station, parking_info)
+    per_station = (
+        parking_info.where(F.col("station_id").isNotNull())
+        .groupBy("station_id", *PERIOD)
+        .agg(F.sum(F.coalesce(F.col(CARS), F.lit(0))).cast("bigint").alias("_cars"))
+    )
+    copies = station.groupBy("station_id").agg(F.count(F.lit(1)).alias("_copies"))
+    steps = (
+        per_station.join(copies, "station_id")
+        .groupBy(*PERIOD)
+        .agg(F.sum(F.col("_cars") * F.col("_copies")).alias("_step"))
+    )
+    w = Window.orderBy(*_period_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = steps.select(
+        F.struct(*PERIOD).alias("_period"), F.sum("_step").over(w).cast("bigint").alias("cumulative_sum")
+    )
+    return (
+        rows.withColumn("_period", F.struct(*PERIOD))
+        .join(running, "_period")
+        .select("station_name", CARS, "year", "month", "cumulative_sum")
+    )
+
+
 def running_by_period(enriched: DataFrame) -> DataFrame:
     """Cars per (year, month) across all stations with the running total through each month."""
     steps = step_totals(enriched, CARS, [], PERIOD)
@@ -223,7 +255,9 @@ def parking_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def parking_global_running(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading with the all-station running total through its month."""
-    return global_running(_enriched(spark, folder))
+    return global_running_from_feeds(
+        read_table(spark, folder, "station"), read_table(spark, folder, "parking_info")
+    )
 
 
 def parking_global_running_by_period(spark: SparkSession, folder: str) -> DataFrame:
