@@ -26,7 +26,6 @@ from chronicle.operators.versioning import (
     ORDER,
     current_state_parts,
     merge_state_parts,
-    stack_revisions,
     state_rows,
 )
 from chronicle.sources.keyed_table import KeyedTable
