@@ -13,7 +13,7 @@ patient and a join back restores row detail.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronicle.functions.dates import parse_day_month_year
@@ -256,6 +256,43 @@ def anchored_30_day_windows(parsed: DataFrame, span_days: int = FOLLOW_UP_DAYS)
     return anchored_windows(daily, [P], DATE, span_days, "fills", "usage", "usage_present")
 
 
+def days_covered(parsed: DataFrame) -> DataFrame:
+    """Proportion of days covered per patient and drug, a measure of adherence.
+
+    A fill with a date, ``quantity`` > 0 and ``dosage`` > 0 supplies
+    ``max(1, quantity // dosage)`` days starting on its date. Per (patient,
+    drug), ``covered_days`` counts the distinct days inside any supply,
+    ``period_days`` runs from the first fill to the end of the last supply,
+    and ``pdc`` is their ratio. Overlapping supplies are merged, not shifted.
+
+    Supplies are reduced to the longest one per (patient, drug, date) and
+    swept in date order: each supply adds the days after the furthest end
+    seen so far, so a window partition holds one row per fill day.
+    """
+    supplied = parsed.where(
+        F.col(P).isNotNull() & F.col(DRUG).isNotNull() & F.col(DATE).isNotNull()
+        & (F.col("quantity") > 0) & (F.col("dosage") > 0)
+    )
+    supply = F.greatest(F.floor(F.col("quantity") / F.col("dosage")), F.lit(1)).cast("int")
+    daily = supplied.groupBy(P, DRUG, DATE).agg(
+        F.count(F.lit(1)).alias("_fills"), F.max(supply).alias("_supply")
+    ).withColumn("_end", F.date_add(F.col(DATE), F.col("_supply") - 1))
+    w = Window.partitionBy(P, DRUG).orderBy(DATE).rowsBetween(Window.unboundedPreceding, -1)
+    prev_end = F.max("_end").over(w)
+    new_from = F.when(prev_end.isNull(), F.col(DATE)).otherwise(
+        F.greatest(F.col(DATE), F.date_add(prev_end, 1))
+    )
+    swept = daily.withColumn(
+        "_new_days", F.greatest(F.datediff(F.col("_end"), new_from) + 1, F.lit(0))
+    )
+    out = swept.groupBy(P, DRUG).agg(
+        F.sum("_fills").cast("bigint").alias("fills"),
+        F.sum("_new_days").cast("bigint").alias("covered_days"),
+        (F.datediff(F.max("_end"), F.min(DATE)) + 1).cast("bigint").alias("period_days"),
+    )
+    return out.withColumn("pdc", F.col("covered_days") / F.col("period_days"))
+
+
 def unparsable_dates(fills: DataFrame) -> DataFrame:
     """Fills whose date text is present but not a valid dd/MM/yyyy date."""
     return fills.where(F.col(DATE).isNotNull() & parse_day_month_year(DATE).isNull())
@@ -471,3 +508,8 @@ def rx_drug_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
 def rx_distinct_patients_per_drug_month_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct patients per drug and month."""
     return distinct_patients_per_drug_month(_parsed(spark, folder))
+
+
+def rx_proportion_of_days_covered(spark: SparkSession, folder: str) -> DataFrame:
+    """Adherence per patient and drug: covered days over the supplied period."""
+    return days_covered(_parsed(spark, folder))

@@ -220,3 +220,29 @@ SELECT patient_uuid, drug, MIN(prescriptiondate) AS first_date, CAST(COUNT(*) AS
 FROM parsed
 WHERE patient_uuid IS NOT NULL AND drug IS NOT NULL AND prescriptiondate IS NOT NULL
 GROUP BY patient_uuid, drug"""
+
+DAYS_COVERED_SQL = f"""WITH {PARSED_CTE},
+supplied AS (
+  SELECT patient_uuid, drug, prescriptiondate,
+         GREATEST(CAST(floor(quantity / dosage) AS INTEGER), 1) AS supply
+  FROM parsed
+  WHERE patient_uuid IS NOT NULL AND drug IS NOT NULL AND prescriptiondate IS NOT NULL
+    AND quantity > 0 AND dosage > 0
+),
+days AS (
+  SELECT DISTINCT s.patient_uuid, s.drug, CAST(d.day AS DATE) AS day
+  FROM supplied s,
+       LATERAL (SELECT unnest(generate_series(s.prescriptiondate,
+                s.prescriptiondate + s.supply - 1, INTERVAL 1 DAY)) AS day) d
+),
+spans AS (
+  SELECT patient_uuid, drug, CAST(COUNT(*) AS BIGINT) AS fills,
+         CAST(date_diff('day', MIN(prescriptiondate), MAX(prescriptiondate + supply - 1)) + 1
+              AS BIGINT) AS period_days
+  FROM supplied GROUP BY patient_uuid, drug
+)
+SELECT s.patient_uuid, s.drug, s.fills,
+       CAST(COUNT(*) AS BIGINT) AS covered_days, s.period_days,
+       COUNT(*) / s.period_days AS pdc
+FROM spans s JOIN days d ON d.patient_uuid = s.patient_uuid AND d.drug = s.drug
+GROUP BY s.patient_uuid, s.drug, s.fills, s.period_days"""

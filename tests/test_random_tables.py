@@ -105,6 +105,7 @@ RX_CASES = [
     (prescriptions.rx_treatment_episodes, RX.TREATMENT_EPISODES_SQL),
     (prescriptions.rx_anchored_30_day_windows, RX.ANCHORED_30_DAY_WINDOWS_SQL),
     (quarantine.rx_unparsable_dates, RX.UNPARSABLE_DATES_SQL),
+    (prescriptions.rx_proportion_of_days_covered, RX.DAYS_COVERED_SQL),
 ]
 
 

@@ -57,6 +57,7 @@ CASES = [
         prescriptions.rx_distinct_patients_per_drug_month_approx,
         RX.DISTINCT_PATIENTS_PER_DRUG_MONTH_SQL,
     ),
+    (prescriptions.rx_proportion_of_days_covered, RX.DAYS_COVERED_SQL),
     (claims.claims_history, C.HISTORY_SQL),
     (claims.claims_versions, C.VERSIONS_SQL),
     (claims.claims_versions_latest, C.VERSIONS_LATEST_SQL),
