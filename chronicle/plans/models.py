@@ -19,6 +19,7 @@ from chronicle.plans import parking, prescriptions
 from chronicle.sources.tables import read_table
 
 LAGS = [1, 2, 3, 12]
+FEATURES = [f"lag{k}" for k in LAGS] + ["mean12", "mean_all", "season_sin", "season_cos"]
 
 
 def monthly_station_totals(enriched: DataFrame) -> DataFrame:
@@ -38,6 +39,12 @@ def _lag_features(monthly: DataFrame) -> DataFrame:
     for k in LAGS:
         w = Window.partitionBy("station_id").orderBy("idx").rangeBetween(-k, -k)
         out = out.withColumn(f"lag{k}", F.coalesce(F.sum("cars").over(w), F.lit(0.0)))
+    trailing = Window.partitionBy("station_id").orderBy("idx").rangeBetween(-12, -1)
+    out = out.withColumn("mean12", F.coalesce(F.avg("cars").over(trailing), F.lit(0.0)))
+    history = Window.partitionBy("station_id").orderBy("idx").rangeBetween(
+        Window.unboundedPreceding, -1
+    )
+    out = out.withColumn("mean_all", F.coalesce(F.avg("cars").over(history), F.lit(0.0)))
     return out.withColumn(
         "season_sin", F.sin(F.col("month") * F.lit(2 * 3.141592653589793 / 12))
     ).withColumn("season_cos", F.cos(F.col("month") * F.lit(2 * 3.141592653589793 / 12)))
@@ -47,12 +54,12 @@ def occupancy_forecast(station: DataFrame, parking_info: DataFrame) -> DataFrame
     """Forecast each station's cars for the month after its last reading.
 
     A linear model on the previous three months, the same month a year
-    earlier and the season is fitted on every station-month that has a
+    earlier, the means of the previous twelve months and of all earlier months, and the season is fitted on every station-month that has a
     previous month; the forecast row for each station is built from its
     latest months.
     """
     monthly = monthly_station_totals(parking.enrich(station, parking_info))
-    feats = [f"lag{k}" for k in LAGS] + ["season_sin", "season_cos"]
+    feats = FEATURES
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
     train = (
         assembler.transform(_lag_features(monthly).where(F.col("lag1") > 0))
@@ -84,6 +91,42 @@ def occupancy_forecast(station: DataFrame, parking_info: DataFrame) -> DataFrame
     )
 
 
+def forecast_backtest(station: DataFrame, parking_info: DataFrame) -> DataFrame:
+    """Hold out the latest month, fit on the months before it, and compare errors.
+
+    Returns one row: the number of held-out station-months and the mean
+    absolute error of the model, of repeating the previous month, and of the
+    station's mean over the training months.
+    """
+    monthly = monthly_station_totals(parking.enrich(station, parking_info))
+    last = monthly.agg(F.max("idx").alias("_last"))
+    feats = _lag_features(monthly).crossJoin(F.broadcast(last))
+    names = FEATURES
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    train = (
+        assembler.transform(feats.where((F.col("idx") < F.col("_last")) & (F.col("lag1") > 0)))
+        .select("features", "cars")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        model = LinearRegression(featuresCol="features", labelCol="cars", regParam=0.1).fit(train)
+    finally:
+        train.unpersist()
+    means = (
+        feats.where(F.col("idx") < F.col("_last"))
+        .groupBy("station_id")
+        .agg(F.avg("cars").alias("_mean"))
+    )
+    held = assembler.transform(feats.where(F.col("idx") == F.col("_last")))
+    pred = model.transform(held).join(means, "station_id", "left")
+    return pred.agg(
+        F.count(F.lit(1)).alias("months"),
+        F.avg(F.abs(F.greatest(F.col("prediction"), F.lit(0.0)) - F.col("cars"))).alias("model_mae"),
+        F.avg(F.abs(F.col("lag1") - F.col("cars"))).alias("previous_month_mae"),
+        F.avg(F.abs(F.coalesce(F.col("_mean"), F.lit(0.0)) - F.col("cars"))).alias("mean_mae"),
+    )
+
+
 def refill_features(parsed: DataFrame, days: int = prescriptions.FOLLOW_UP_DAYS) -> DataFrame:
     """One row per patient and fill day with features and the label "refilled 1..days days later".
 

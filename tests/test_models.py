@@ -26,3 +26,12 @@ def test_forecast_one_row_per_observed_station(spark):
     assert {r.station_id for r in rows} <= stations
     assert len(rows) == len({r.station_id for r in rows})
     assert all(r.forecast_cars >= 0 and 1 <= r.month <= 12 for r in rows)
+
+
+def test_forecast_beats_repeating_last_month_on_a_held_out_month(spark):
+    folder = data_dir("sf0.01")
+    station, info = read_table(spark, folder, "station"), read_table(spark, folder, "parking_info")
+    bt = models.forecast_backtest(station, info).first()
+    assert bt.months > 10
+    assert bt.model_mae < bt.previous_month_mae
+    assert bt.model_mae <= 1.1 * bt.mean_mae
