@@ -36,16 +36,27 @@ def number_rows(
     hot_rows: int = 2_000_000,
     pieces: int | None = None,
     count_out: str | None = None,
+    neighbours: dict[str, tuple[str, int]] | None = None,
 ) -> DataFrame:
     """Add ``out`` = row_number() over (partition by ``keys`` order by ``order``), splitting hot keys.
 
     With ``count_out``, also add the number of rows of the key.
+    ``neighbours`` maps a new column to (source column, step): the source
+    value of the row numbered ``out + step`` in the same key, or NULL (step 1
+    is ``lead``, step -1 is ``lag``). Ordinary keys take it from the same
+    window; hot keys from an equi-join on (key, number), since numbers are
+    unique within a key.
     """
+    neighbours = neighbours or {}
     keyed = df.withColumn(_K, null_safe_key(*keys))
     w = Window.partitionBy(*keys).orderBy(*order)
 
     def plain(rows: DataFrame) -> DataFrame:
         numbered = rows.withColumn(out, F.row_number().over(w).cast("int"))
+        for name, (src, step) in neighbours.items():
+            numbered = numbered.withColumn(
+                name, F.lead(src, step).over(w) if step > 0 else F.lag(src, -step).over(w)
+            )
         if count_out:
             numbered = numbered.withColumn(
                 count_out, F.count(F.lit(1)).over(Window.partitionBy(*keys))
@@ -87,4 +98,9 @@ def number_rows(
     )
     if count_out:
         hot_numbered = hot_numbered.join(hot.select(_K, F.col("_rows").alias(count_out)), _K)
+    for name, (src, step) in neighbours.items():
+        shifted = hot_numbered.select(
+            _K, (F.col(out) - step).alias(out), F.col(src).alias(name)
+        )
+        hot_numbered = hot_numbered.join(shifted, [_K, out], "left")
     return cold.unionByName(hot_numbered).drop(_K)

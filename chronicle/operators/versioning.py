@@ -43,6 +43,7 @@ def number_versions(
     out: str = "version",
     count_out: str | None = None,
     hot_rows: int = 2_000_000,
+    neighbours: dict[str, tuple[str, int]] | None = None,
 ) -> DataFrame:
     """Number each key's rows 1..n in ``order``; optionally add n as ``count_out``.
 
@@ -50,8 +51,11 @@ def number_versions(
     sort serve both columns; keys with more than ``hot_rows`` rows (for
     example the group of all NULL claim numbers) are numbered in
     range-partitioned pieces. NULL key parts form their own groups.
+    ``neighbours`` adds values of adjacent versions (see ``number_rows``).
     """
-    return number_rows(df, keys, order, out, hot_rows=hot_rows, count_out=count_out)
+    return number_rows(
+        df, keys, order, out, hot_rows=hot_rows, count_out=count_out, neighbours=neighbours
+    )
 
 
 def _rank_struct(amount: Column) -> Column:

@@ -122,37 +122,43 @@ def next_version(dated: DataFrame) -> DataFrame:
     )
 
 
-def _keyed_versions(claims: DataFrame, revisions: DataFrame) -> DataFrame:
+def _keyed_versions(
+    claims: DataFrame,
+    revisions: DataFrame,
+    neighbours: dict[str, tuple[str, int]] | None = None,
+    hot_rows: int = 2_000_000,
+) -> DataFrame:
     stacked = stack_revisions(claims, revisions).where(
         F.col("claim").isNotNull() & F.col("line").isNotNull()
     )
-    return number_versions(stacked, KEYS, newest_first(), "version")
+    return number_versions(
+        stacked, KEYS, newest_first(), "version", hot_rows=hot_rows, neighbours=neighbours
+    )
 
 
-def amount_changes(claims: DataFrame, revisions: DataFrame) -> DataFrame:
+def amount_changes(
+    claims: DataFrame, revisions: DataFrame, hot_rows: int = 2_000_000
+) -> DataFrame:
     """For each version but the oldest, the change in amount from the version before it."""
-    v = _keyed_versions(claims, revisions)
-    w = Window.partitionBy(*KEYS).orderBy("version")
-    prev = F.lead("line_amt").over(w)
-    return (
-        v.select("claim", "line", "version", "line_amt", prev.alias("previous_amt"),
-                 F.lead("version").over(w).alias("_older"))
-        .where(F.col("_older").isNotNull())
-        .select(
-            "claim",
-            "line",
-            "version",
-            "line_amt",
-            "previous_amt",
-            (F.col("line_amt") - F.col("previous_amt")).alias("amount_change"),
-        )
+    v = _keyed_versions(
+        claims, revisions,
+        {"previous_amt": ("line_amt", 1), "_older": ("version", 1)}, hot_rows,
+    )
+    return v.where(F.col("_older").isNotNull()).select(
+        "claim",
+        "line",
+        "version",
+        "line_amt",
+        "previous_amt",
+        (F.col("line_amt") - F.col("previous_amt")).alias("amount_change"),
     )
 
 
-def versions_validity(claims: DataFrame, revisions: DataFrame) -> DataFrame:
+def versions_validity(
+    claims: DataFrame, revisions: DataFrame, hot_rows: int = 2_000_000
+) -> DataFrame:
     """One row per version with the dates it was valid from and to."""
-    v = _keyed_versions(claims, revisions)
-    w = Window.partitionBy(*KEYS).orderBy("version")
+    v = _keyed_versions(claims, revisions, {"valid_to": ("date", -1)}, hot_rows)
     return v.select(
         "claim",
         "line",
@@ -160,7 +166,7 @@ def versions_validity(claims: DataFrame, revisions: DataFrame) -> DataFrame:
         "line_amt",
         "fnd_cd",
         F.col("date").alias("valid_from"),
-        F.lag("date").over(w).alias("valid_to"),
+        "valid_to",
         (F.col("version") == 1).alias("is_current"),
     )
 

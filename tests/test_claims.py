@@ -136,3 +136,15 @@ def test_versions_with_hot_lines_match_the_plain_window(spark):
     assert bag(tuple(r) for r in plain.select(*cols).collect()) == bag(
         tuple(r) for r in split.select(*cols).collect()
     )
+
+
+def test_neighbouring_versions_of_hot_lines_match_the_plain_window(spark):
+    from chronicle.sources.tables import read_table
+    from tests.compare import bag, data_dir
+
+    folder = data_dir("odd")
+    claims_df, revisions = read_table(spark, folder, "claims"), read_table(spark, folder, "claims_revision")
+    for fn in (cl.amount_changes, cl.versions_validity):
+        plain = fn(claims_df, revisions)
+        split = fn(claims_df, revisions, hot_rows=2)
+        assert bag(tuple(r) for r in plain.collect()) == bag(tuple(r) for r in split.collect())
