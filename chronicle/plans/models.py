@@ -19,7 +19,13 @@ from chronicle.plans import parking, prescriptions
 from chronicle.sources.tables import read_table
 
 LAGS = [1, 2, 3, 12]
-FEATURES = [f"lag{k}" for k in LAGS] + ["mean12", "mean_all", "season_sin", "season_cos"]
+# Features are deviations from the station's mean over all earlier months, and
+# the model predicts the deviation of the month ahead: stations of very
+# different size then share one set of coefficients.
+FEATURES = [f"dev{k}" for k in LAGS] + ["dev_mean12", "season_sin", "season_cos"]
+# L2 penalty: shrinks the adjustments towards the station mean when months
+# carry little signal beyond it.
+REG_PARAM = 1.0
 
 
 def monthly_station_totals(enriched: DataFrame) -> DataFrame:
@@ -45,6 +51,14 @@ def _lag_features(monthly: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     out = out.withColumn("mean_all", F.coalesce(F.avg("cars").over(history), F.lit(0.0)))
+    for k in LAGS:
+        w = Window.partitionBy("station_id").orderBy("idx").rangeBetween(-k, -k)
+        seen = F.count("cars").over(w) > 0
+        out = out.withColumn(
+            f"dev{k}", F.when(seen, F.col(f"lag{k}") - F.col("mean_all")).otherwise(F.lit(0.0))
+        )
+    out = out.withColumn("dev_mean12", F.col("mean12") - F.col("mean_all"))
+    out = out.withColumn("target", F.col("cars") - F.col("mean_all"))
     return out.withColumn(
         "season_sin", F.sin(F.col("month") * F.lit(2 * 3.141592653589793 / 12))
     ).withColumn("season_cos", F.cos(F.col("month") * F.lit(2 * 3.141592653589793 / 12)))
@@ -53,21 +67,22 @@ def _lag_features(monthly: DataFrame) -> DataFrame:
 def occupancy_forecast(station: DataFrame, parking_info: DataFrame) -> DataFrame:
     """Forecast each station's cars for the month after its last reading.
 
-    A linear model on the previous three months, the same month a year
-    earlier, the means of the previous twelve months and of all earlier months, and the season is fitted on every station-month that has a
-    previous month; the forecast row for each station is built from its
-    latest months.
+    A linear model of the deviation from the station's historical mean, on
+    the deviations of the previous three months, of the same month a year
+    earlier and of the last twelve months' mean, and on the season, is
+    fitted on every station-month that has a previous month; the forecast
+    row for each station is built from its latest months.
     """
     monthly = monthly_station_totals(parking.enrich(station, parking_info))
     feats = FEATURES
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
     train = (
         assembler.transform(_lag_features(monthly).where(F.col("lag1") > 0))
-        .select("features", "cars")
+        .select("features", "target")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        model = LinearRegression(featuresCol="features", labelCol="cars", regParam=0.1).fit(train)
+        model = LinearRegression(featuresCol="features", labelCol="target", regParam=REG_PARAM, fitIntercept=False).fit(train)
     finally:
         train.unpersist()
     last = monthly.groupBy("station_id").agg(F.max("idx").alias("last_idx"))
@@ -87,7 +102,7 @@ def occupancy_forecast(station: DataFrame, parking_info: DataFrame) -> DataFrame
         "year",
         "month",
         F.col("lag1").alias("last_month_cars"),
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_cars"),
+        F.greatest(F.col("mean_all") + F.col("prediction"), F.lit(0.0)).alias("forecast_cars"),
     )
 
 
@@ -105,11 +120,11 @@ def forecast_backtest(station: DataFrame, parking_info: DataFrame) -> DataFrame:
     assembler = VectorAssembler(inputCols=names, outputCol="features")
     train = (
         assembler.transform(feats.where((F.col("idx") < F.col("_last")) & (F.col("lag1") > 0)))
-        .select("features", "cars")
+        .select("features", "target")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        model = LinearRegression(featuresCol="features", labelCol="cars", regParam=0.1).fit(train)
+        model = LinearRegression(featuresCol="features", labelCol="target", regParam=REG_PARAM, fitIntercept=False).fit(train)
     finally:
         train.unpersist()
     means = (
@@ -121,7 +136,9 @@ def forecast_backtest(station: DataFrame, parking_info: DataFrame) -> DataFrame:
     pred = model.transform(held).join(means, "station_id", "left")
     return pred.agg(
         F.count(F.lit(1)).alias("months"),
-        F.avg(F.abs(F.greatest(F.col("prediction"), F.lit(0.0)) - F.col("cars"))).alias("model_mae"),
+        F.avg(
+            F.abs(F.greatest(F.col("mean_all") + F.col("prediction"), F.lit(0.0)) - F.col("cars"))
+        ).alias("model_mae"),
         F.avg(F.abs(F.col("lag1") - F.col("cars"))).alias("previous_month_mae"),
         F.avg(F.abs(F.coalesce(F.col("_mean"), F.lit(0.0)) - F.col("cars"))).alias("mean_mae"),
     )
