@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,8 +34,17 @@ def run_stream(
     (in as many micro-batches as the source options give) and stops; without
     it, it keeps running and picks up new files as they land.
     """
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        # A handler reads its micro-batch several times (bucket list, merge,
+        # recomputation); keep it materialised for the duration of the call.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            handle(batch, epoch)
+        finally:
+            batch.unpersist()
+
     writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(handle)
+    writer = writer.foreachBatch(each_batch)
     if until_caught_up:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
