@@ -77,8 +77,11 @@ def as_batch(base: DataFrame | None = None, revisions: DataFrame | None = None)
     return out
 
 
-def upsert_batch(table: KeyedTable, batch_id: str, stacked_rows: DataFrame) -> bool:
-    """Merge one batch of stacked rows into the state; False if the batch was already applied."""
+def upsert_batch(table: KeyedTable, batch_id: str, stacked_rows: DataFrame) -> list[int]:
+    """Merge one batch of stacked rows into the state (a no-op for a batch already applied).
+
+    Returns the hash buckets the batch's lines fall in.
+    """
     parts = current_state_parts(stacked_rows).select(
         "claim",
         "line",

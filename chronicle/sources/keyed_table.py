@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronicle.storage import path_exists, read_committed_texts
+from chronicle.storage import path_exists, read_committed_texts, write_committed_text
 
 BUCKET = "_bucket"
-_RECORD_SCHEMA = "batch_id string, version string, seq long, buckets array<int>"
 
 
 class KeyedTable:
@@ -89,20 +88,19 @@ class KeyedTable:
         batch_id: str,
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
-    ) -> bool:
+    ) -> list[int]:
         """Merge ``rows`` as batch ``batch_id``; ``combine`` reduces old and new rows of touched buckets.
 
         ``combine`` receives the union of the stored rows and the batch rows of
         every touched bucket (table schema) and returns the new contents of
-        those buckets. Returns False when the batch was already applied.
+        those buckets. Returns the touched buckets, also when the batch had
+        already been applied (then nothing is written).
         """
         records = self._records()
-        if any(r["batch_id"] == batch_id for r in records):
-            return False
-        staged = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket_of())
         touched = self.touched_buckets(rows)
-        if not touched:
-            return False
+        if not touched or any(r["batch_id"] == batch_id for r in records):
+            return touched
+        staged = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket_of())
         current = self._read_buckets(self._latest_versions(records), set(touched))
         merged = combine(current.unionByName(staged.drop(BUCKET)))
         version = f"{len(records) + 1:08d}-{uuid.uuid4().hex}"
@@ -114,7 +112,7 @@ class KeyedTable:
             .parquet(f"{self.path}/data/{version}")
         )
         self._commit(batch_id, version, len(records) + 1, touched)
-        return True
+        return touched
 
     def replace_buckets(self, batch_id: str, rows: DataFrame, buckets: list[int]) -> bool:
         """Make ``rows`` the whole content of ``buckets`` (other buckets unchanged), as batch ``batch_id``.
@@ -147,8 +145,8 @@ class KeyedTable:
         return self._read_buckets(self._latest_versions(self._records()), set(buckets))
 
     def _commit(self, batch_id: str, version: str, seq: int, buckets: list[int]) -> None:
-        record = self.spark.createDataFrame([(batch_id, version, seq, buckets)], _RECORD_SCHEMA)
-        record.coalesce(1).write.json(f"{self.path}/_applied/{version}")
+        record = {"batch_id": batch_id, "version": version, "seq": seq, "buckets": buckets}
+        write_committed_text(self.spark, f"{self.path}/_applied/{version}", json.dumps(record))
 
 
 class AppendTable:

@@ -84,3 +84,19 @@ def read_committed_texts(spark: SparkSession, folder: str) -> list[str]:
             finally:
                 stream.close()
     return texts
+
+
+def write_committed_text(spark: SparkSession, folder: str, text: str) -> None:
+    """Write one small text file into ``folder`` and then its ``_SUCCESS`` marker.
+
+    Readers of ``read_committed_texts`` see the file only once the marker
+    exists, so a writer that stops half-way leaves nothing visible.
+    """
+    fs, root = _hadoop_path(spark, folder)
+    jvm = spark.sparkContext._jvm
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(root, "part-00000.json"), False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    fs.create(jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS"), False).close()

@@ -99,8 +99,7 @@ def run_versions(spark, claims_folder, revisions_folder, output, checkpoint, fil
 
     def handle(batch: DataFrame, epoch: int) -> None:
         bid = f"epoch-{epoch}"
-        history.merge(bid, batch, lambda rows: rows)
-        buckets = history.touched_buckets(batch)
+        buckets = history.merge(bid, batch, lambda rows: rows)
         stored = history.read_buckets(buckets)
         result.replace_buckets(bid, claims_plans.versions_of_stacked(stored, latest_only=False), buckets)
 

@@ -68,7 +68,8 @@ def run_monthly_totals(
             F.count(F.lit(1)).alias("readings"),
             F.sum(parking.CARS).cast("bigint").alias("total_cars"),
         )
-        table.merge(f"epoch-{epoch}", totals, _sum_by(["station_id", "year", "month"], ["readings", "total_cars"]))
+        keys = ["station_id", "year", "month"]
+        table.merge(f"epoch-{epoch}", totals, _sum_by(keys, ["readings", "total_cars"]))
 
     stream = feed_stream(spark, readings_folder, "parking_info", files_per_batch)
     return run_stream(stream, handle, checkpoint, "parking_monthly_totals")

@@ -119,8 +119,7 @@ def run_running_usage(spark, fills_folder, output, checkpoint, files_per_batch=N
     def handle(batch: DataFrame, epoch: int) -> None:
         tuples = rx.parse_dates(batch).select(*TUPLE_SCHEMA.fieldNames()).distinct()
         bid = f"epoch-{epoch}"
-        history.merge(bid, tuples, lambda rows: rows.distinct())
-        buckets = history.touched_buckets(tuples)
+        buckets = history.merge(bid, tuples, lambda rows: rows.distinct())
         stored = history.read_buckets(buckets)
         result.replace_buckets(bid, rx.running_usage(stored, [P]), buckets)
 
@@ -154,8 +153,7 @@ def run_followed_dose(spark, fills_folder, output, checkpoint, files_per_batch=N
         )
         groups = dated.groupBy(*group_keys).agg(F.sum("dose").alias("total_dose"))
         bid = f"epoch-{epoch}"
-        history.merge(bid, groups, combine)
-        buckets = history.touched_buckets(groups)
+        buckets = history.merge(bid, groups, combine)
         stored = history.read_buckets(buckets)
         followed = rx.follow_up_keys(stored, [P], DATE, rx.FOLLOW_UP_DAYS)
         kept = stored.join(followed, [P, DATE], "left_semi")
