@@ -1,6 +1,6 @@
 """A stored table updated by idempotent, restartable batch merges.
 
-Rows live as Parquet under ``{path}/data/{version}/bucket={b}``: each merge
+Rows live as Parquet under ``{path}/data/{version}/chronicle_bucket={b}``: each merge
 rewrites only the hash buckets its batch touches, so a small batch against a
 large table rewrites a small part of it. A merge becomes visible only when
 its commit record is written under ``{path}/_applied``; the record names the
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from chronicle.storage import path_exists, read_committed_texts, write_committed_text
 
-BUCKET = "_bucket"
+BUCKET = "chronicle_bucket"
 
 
 class KeyedTable:
