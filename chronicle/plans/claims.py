@@ -39,7 +39,7 @@ def history(claims: DataFrame, revisions: DataFrame) -> DataFrame:
 def versions(claims: DataFrame, revisions: DataFrame, latest_only: bool) -> DataFrame:
     """Stacked rows numbered newest first per claim line, with a current-version flag.
 
-    ``latest_only=False`` keeps the original rule -- 'Y' on every version
+    ``latest_only=False`` applies the count rule -- 'Y' on every version
     below the line's count, so the oldest row is 'N' -- and ``True`` flags
     version 1 only.
     """
@@ -227,7 +227,7 @@ def claims_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claims_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Versions per claim line with the original current-version rule."""
+    """Versions per claim line, current while a line has an older version."""
     return versions(*_both(spark, folder), latest_only=False)
 
 

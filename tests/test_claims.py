@@ -37,7 +37,7 @@ def tables(spark):
     return c, r
 
 
-def test_versions_keep_the_reference_flag(tables):
+def test_versions_flag_all_but_the_oldest(tables):
     rows = cl.versions(*tables, latest_only=False).collect()
     got = {(r.claim, r.line, r.line_amt): (r.version, r.current_version_flag) for r in rows}
     assert got[(1, 1, 120.0)] == (1, "Y")
