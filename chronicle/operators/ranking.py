@@ -1,12 +1,13 @@
 """Row numbering that splits hot keys.
 
 ``row_number()`` over a window puts every row of a key in one task, and the
-adaptive planner cannot split a window partition. ``number_rows`` counts
-rows per key first (a map-side-combined aggregate) and numbers the two kinds
-of key separately:
+adaptive planner cannot split a window partition. ``number_rows`` finds the
+hot keys first, from a small fixed-seed sample, and numbers the two kinds of
+key separately:
 
 * ordinary keys with the plain window (one shuffle);
-* keys with more than ``hot_rows`` rows by range-partitioning their rows on
+* keys with about ``hot_rows`` rows or more (found from a sample) by
+  range-partitioning their rows on
   (key, order), so one key's rows spread over many contiguous pieces;
   rows are numbered within each piece, each piece's row count is
   prefix-summed per key over the pieces (a table with one row per piece),
@@ -28,6 +29,28 @@ _K = "_number_key"
 _PIECE = "_piece"
 
 
+# Expected sampled rows of a key at the hot threshold. A key well above the
+# threshold is practically certain to be caught; one near it may go either
+# way, which only decides which exact path numbers it.
+_SAMPLED_PER_HOT_KEY = 64
+
+
+def _hot_keys(keyed: DataFrame, hot_rows: int) -> DataFrame:
+    """Keys with about ``hot_rows`` rows or more, found from a fixed-seed sample.
+
+    Counting every key exactly would shuffle one partial count per distinct
+    key, as much as the numbering itself when keys are many; the sample
+    shuffles a few rows per hot key.
+    """
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / max(hot_rows, 1))
+    if fraction >= 1.0:
+        counts = keyed.groupBy(_K).agg(F.count(F.lit(1)).alias("_rows"))
+        return counts.where(F.col("_rows") > hot_rows).select(_K)
+    sampled = keyed.select(_K).sample(fraction=fraction, seed=7)
+    counts = sampled.groupBy(_K).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") >= _SAMPLED_PER_HOT_KEY // 2).select(_K)
+
+
 def number_rows(
     df: DataFrame,
     keys: list[str],
@@ -63,22 +86,19 @@ def number_rows(
             )
         return numbered
 
-    sizes = keyed.groupBy(_K).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.where(F.col("_rows") > hot_rows)
-    # Choosing the plan needs to know whether any key is hot. This runs one
-    # small job now: a map-side-combined count per key, reduced to at most
-    # one row. With no hot key the result is the plain window alone.
+    hot = _hot_keys(keyed, hot_rows)
+    # Choosing the plan needs to know whether any key is hot: one small job
+    # now. With no hot key the result is the plain window alone.
     if not hot.limit(1).collect():
         return plain(keyed).drop(_K)
 
-    # Hot keys number at most (rows / hot_rows); keep them materialised so that
-    # both uses below see the same set.
+    # Keep the hot key set materialised so that both uses below see the same set.
     hot = hot.checkpoint()
-    cold = plain(keyed.join(hot.select(_K), _K, "left_anti"))
+    cold = plain(keyed.join(hot, _K, "left_anti"))
 
     n = pieces or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        keyed.join(hot.select(_K), _K, "left_semi")
+        keyed.join(hot, _K, "left_semi")
         .repartitionByRange(n, F.col(_K).asc(), *order)
         .withColumn(_PIECE, F.spark_partition_id())
     )
@@ -97,7 +117,8 @@ def number_rows(
         .drop("_local", "_off", _PIECE)
     )
     if count_out:
-        hot_numbered = hot_numbered.join(hot.select(_K, F.col("_rows").alias(count_out)), _K)
+        totals = per_piece.groupBy(_K).agg(F.sum("_c").cast("long").alias(count_out))
+        hot_numbered = hot_numbered.join(totals, _K)
     for name, (src, step) in neighbours.items():
         shifted = hot_numbered.select(
             _K, (F.col(out) - step).alias(out), F.col(src).alias(name)

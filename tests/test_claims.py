@@ -148,3 +148,20 @@ def test_neighbouring_versions_of_hot_lines_match_the_plain_window(spark):
         plain = fn(claims_df, revisions)
         split = fn(claims_df, revisions, hot_rows=2)
         assert bag(tuple(r) for r in plain.collect()) == bag(tuple(r) for r in split.collect())
+
+
+def test_number_rows_finds_hot_keys_from_a_sample(spark):
+    from pyspark.sql import functions as F
+
+    from chronicle.operators.ranking import number_rows
+
+    # Made-up rows: key "a" has 3000 rows, far above the threshold of 200.
+    rows = [("a", i % 11, i) for i in range(3000)] + [(f"k{i}", 1, i) for i in range(50)]
+    df = spark.createDataFrame(rows, "k string, x int, y int")
+    got = number_rows(df, ["k"], [F.col("x").asc(), F.col("y").desc()], "n",
+                      hot_rows=200, pieces=5, count_out="c")
+    a = got.where("k = 'a'").collect()
+    assert sorted(r.n for r in a) == list(range(1, 3001)) and {r.c for r in a} == {3000}
+    first = min(a, key=lambda r: r.n)
+    assert (first.x, first.y) == (0, 2992)
+    assert {(r.n, r.c) for r in got.where("k <> 'a'").collect()} == {(1, 1)}
