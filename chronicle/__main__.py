@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse ``argv`` and run the chosen job or report; returns the exit code."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(REPORTS)))

@@ -40,13 +40,16 @@ def parse_dates(fills: DataFrame) -> DataFrame:
 
 
 def with_usage(fills: DataFrame) -> DataFrame:
+    """Add ``usage`` = mg * quantity (64-bit; NULL when a factor is NULL)."""
     return fills.withColumn("usage", product64("mg", "quantity"))
 
 
 def with_dose(fills: DataFrame) -> DataFrame:
+    """Add ``dose`` = mg * dosage (64-bit; NULL when a factor is NULL)."""
     return fills.withColumn("dose", product64("mg", "dosage"))
 
 
+# A fill as the usage reports count it: repeats of these five columns count once.
 TUPLE = [P, DRUG, DATE, "mg", "quantity"]
 
 

@@ -77,6 +77,7 @@ def run_current_state(spark, claims_folder, revisions_folder, output, checkpoint
 
 
 def read_current_state(spark, output) -> DataFrame:
+    """Current claim lines as stored by ``run_current_state``."""
     return claim_state.read_state(claim_state.state_table(spark, output))
 
 
@@ -110,4 +111,5 @@ def run_versions(spark, claims_folder, revisions_folder, output, checkpoint, fil
 
 
 def read_versions(spark, output) -> DataFrame:
+    """Claim line versions as stored by ``run_versions``."""
     return _tables(spark, output)[1].read()

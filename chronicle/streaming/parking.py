@@ -48,6 +48,7 @@ def _sum_by(keys: list[str], cols: list[str]):
 
 
 def monthly_totals_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The stored per-station monthly totals at ``output``."""
     return KeyedTable(spark, output, ["station_id", "year", "month"], MONTHLY_SCHEMA)
 
 
@@ -76,6 +77,7 @@ def run_monthly_totals(
 
 
 def read_monthly_totals(spark: SparkSession, output: str) -> DataFrame:
+    """Readings and cars per (station_id, year, month) as stored by ``run_monthly_totals``."""
     return monthly_totals_table(spark, output).read()
 
 

@@ -70,6 +70,7 @@ def run_daily_usage(spark, fills_folder, output, checkpoint, files_per_batch=Non
 
 
 def read_daily_usage(spark, output) -> DataFrame:
+    """Usage per (patient, drug, date) as stored by ``run_daily_usage``."""
     return KeyedTable(spark, output, [P, DRUG, DATE], DAILY_SCHEMA).read()
 
 
@@ -98,6 +99,7 @@ def run_first_fill(spark, fills_folder, output, checkpoint, files_per_batch=None
 
 
 def read_first_fill(spark, output) -> DataFrame:
+    """First dated fill and dated fills per (patient, drug) as stored by ``run_first_fill``."""
     return KeyedTable(spark, output, [P, DRUG], FIRST_FILL_SCHEMA).read()
 
 
@@ -130,6 +132,7 @@ def run_running_usage(spark, fills_folder, output, checkpoint, files_per_batch=N
 
 
 def read_running_usage(spark, output) -> DataFrame:
+    """Distinct fills with running usage as stored by ``run_running_usage``."""
     return _history_and_result(spark, output, TUPLE_SCHEMA, RUNNING_SCHEMA)[1].read()
 
 
@@ -166,5 +169,6 @@ def run_followed_dose(spark, fills_folder, output, checkpoint, files_per_batch=N
 
 
 def read_followed_dose(spark, output) -> DataFrame:
+    """Followed dose groups as stored by ``run_followed_dose``."""
     res = _history_and_result(spark, output, DOSE_GROUP_SCHEMA, DOSE_GROUP_SCHEMA)[1].read()
     return res.select(P, DATE, "total_dose", DRUG, "dosage", "mg")
