@@ -26,6 +26,11 @@ FEATURES = [f"dev{k}" for k in LAGS] + ["dev_mean12", "season_sin", "season_cos"
 # L2 penalty: shrinks the adjustments towards the station mean when months
 # carry little signal beyond it.
 REG_PARAM = 1.0
+FORECAST_SCHEMA = (
+    "station_id bigint, station_name string, year int, month int, "
+    "last_month_cars double, forecast_cars double"
+)
+REPORT_SCHEMA = "split string, rows bigint, positive_rate double, accuracy double, auc double"
 
 
 def monthly_station_totals(enriched: DataFrame) -> DataFrame:
@@ -82,7 +87,12 @@ def occupancy_forecast(station: DataFrame, parking_info: DataFrame) -> DataFrame
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        model = LinearRegression(featuresCol="features", labelCol="target", regParam=REG_PARAM, fitIntercept=False).fit(train)
+        if not train.limit(1).collect():
+            # No station has two consecutive months: nothing to learn from.
+            return parking_info.sparkSession.createDataFrame([], FORECAST_SCHEMA)
+        model = LinearRegression(
+            featuresCol="features", labelCol="target", regParam=REG_PARAM, fitIntercept=False
+        ).fit(train)
     finally:
         train.unpersist()
     last = monthly.groupBy("station_id").agg(F.max("idx").alias("last_idx"))
@@ -124,7 +134,9 @@ def forecast_backtest(station: DataFrame, parking_info: DataFrame) -> DataFrame:
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        model = LinearRegression(featuresCol="features", labelCol="target", regParam=REG_PARAM, fitIntercept=False).fit(train)
+        model = LinearRegression(
+            featuresCol="features", labelCol="target", regParam=REG_PARAM, fitIntercept=False
+        ).fit(train)
     finally:
         train.unpersist()
     means = (
@@ -194,7 +206,8 @@ def refill_model_report(parsed: DataFrame, days: int = prescriptions.FOLLOW_UP_D
     data = refill_features(parsed, days).withColumn("_day", F.unix_date(prescriptions.DATE))
     cut = data.approxQuantile("_day", [0.8], 0.001)
     if not cut:
-        raise ValueError("no dated fills to learn from")
+        # No fill day old enough to know its label: nothing to learn from.
+        return parsed.sparkSession.createDataFrame([], REPORT_SCHEMA)
     cols = ["fills", "drugs", "supply_days", "mean_mg", "prev_gap", "first_day", "log_prior_days"]
     assembled = (
         VectorAssembler(inputCols=cols, outputCol="features")
@@ -224,9 +237,7 @@ def refill_model_report(parsed: DataFrame, days: int = prescriptions.FOLLOW_UP_D
     finally:
         assembled.unpersist()
     spark = parsed.sparkSession
-    return spark.createDataFrame(
-        rows, "split string, rows bigint, positive_rate double, accuracy double, auc double"
-    )
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def parking_occupancy_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -186,3 +186,16 @@ def test_results_do_not_depend_on_partitioning(spark):
         assert bag(tuple(r) for r in fn(parsed).collect()) == bag(
             tuple(r) for r in fn(shuffled).collect()
         )
+
+
+def test_every_report_on_empty_tables(spark):
+    from chronicle.plans import models
+    from tests.test_reports_vs_sql import CASES
+
+    folder = _folder()
+    for name in SCHEMAS:
+        _write(folder, name, [])
+    for report, sql in CASES:
+        assert_same_bag(report(spark, folder), folder, sql)
+    assert models.parking_occupancy_forecast(spark, folder).count() == 0
+    assert models.rx_refill_within_30_days_model(spark, folder).count() == 0
