@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     DateType,
     DoubleType,
@@ -63,7 +64,14 @@ def stacked_stream(
     )
 
 
-def run_current_state(spark, claims_folder, revisions_folder, output, checkpoint, files_per_batch=None):
+def run_current_state(
+    spark: SparkSession,
+    claims_folder: str,
+    revisions_folder: str,
+    output: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
     """Merge every micro-batch of stacked rows into the claim-line state at ``output``."""
     table = claim_state.state_table(spark, output)
 
@@ -76,12 +84,12 @@ def run_current_state(spark, claims_folder, revisions_folder, output, checkpoint
     )
 
 
-def read_current_state(spark, output) -> DataFrame:
+def read_current_state(spark: SparkSession, output: str) -> DataFrame:
     """Current claim lines as stored by ``run_current_state``."""
     return claim_state.read_state(claim_state.state_table(spark, output))
 
 
-def _tables(spark, output):
+def _tables(spark: SparkSession, output: str):
     keys = ["claim", "line"]
     return (
         KeyedTable(spark, f"{output}/history", keys, STACKED_SCHEMA, buckets=HISTORY_BUCKETS),
@@ -89,7 +97,14 @@ def _tables(spark, output):
     )
 
 
-def run_versions(spark, claims_folder, revisions_folder, output, checkpoint, files_per_batch=None):
+def run_versions(
+    spark: SparkSession,
+    claims_folder: str,
+    revisions_folder: str,
+    output: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
     """Keep the stacked history and the versions of every claim line.
 
     Each micro-batch appends its rows to the history of the touched buckets
@@ -110,6 +125,6 @@ def run_versions(spark, claims_folder, revisions_folder, output, checkpoint, fil
     )
 
 
-def read_versions(spark, output) -> DataFrame:
+def read_versions(spark: SparkSession, output: str) -> DataFrame:
     """Claim line versions as stored by ``run_versions``."""
     return _tables(spark, output)[1].read()

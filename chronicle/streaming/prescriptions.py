@@ -7,8 +7,9 @@ patient and recompute only the buckets a micro-batch touches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     DateType,
     IntegerType,
@@ -53,7 +54,13 @@ DOSE_GROUP_SCHEMA = _schema(
 )
 
 
-def run_daily_usage(spark, fills_folder, output, checkpoint, files_per_batch=None):
+def run_daily_usage(
+    spark: SparkSession,
+    fills_folder: str,
+    output: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
     """Keep usage per (patient, drug, date) in the table at ``output``."""
     table = KeyedTable(spark, output, [P, DRUG, DATE], DAILY_SCHEMA)
 
@@ -69,12 +76,18 @@ def run_daily_usage(spark, fills_folder, output, checkpoint, files_per_batch=Non
     )
 
 
-def read_daily_usage(spark, output) -> DataFrame:
+def read_daily_usage(spark: SparkSession, output: str) -> DataFrame:
     """Usage per (patient, drug, date) as stored by ``run_daily_usage``."""
     return KeyedTable(spark, output, [P, DRUG, DATE], DAILY_SCHEMA).read()
 
 
-def run_first_fill(spark, fills_folder, output, checkpoint, files_per_batch=None):
+def run_first_fill(
+    spark: SparkSession,
+    fills_folder: str,
+    output: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
     """Keep each (patient, drug)'s first dated fill and its number of dated fills."""
     table = KeyedTable(spark, output, [P, DRUG], FIRST_FILL_SCHEMA)
 
@@ -98,19 +111,27 @@ def run_first_fill(spark, fills_folder, output, checkpoint, files_per_batch=None
     )
 
 
-def read_first_fill(spark, output) -> DataFrame:
+def read_first_fill(spark: SparkSession, output: str) -> DataFrame:
     """First dated fill and dated fills per (patient, drug) as stored by ``run_first_fill``."""
     return KeyedTable(spark, output, [P, DRUG], FIRST_FILL_SCHEMA).read()
 
 
-def _history_and_result(spark, output, history_schema, result_schema):
+def _history_and_result(
+    spark: SparkSession, output: str, history_schema: StructType, result_schema: StructType
+):
     return (
         KeyedTable(spark, f"{output}/history", [P], history_schema, buckets=HISTORY_BUCKETS),
         KeyedTable(spark, f"{output}/result", [P], result_schema, buckets=HISTORY_BUCKETS),
     )
 
 
-def run_running_usage(spark, fills_folder, output, checkpoint, files_per_batch=None):
+def run_running_usage(
+    spark: SparkSession,
+    fills_folder: str,
+    output: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
     """Keep each patient's distinct fills and their lifetime running usage.
 
     Distinct fills are stored bucketed by patient; each micro-batch adds its
@@ -131,12 +152,18 @@ def run_running_usage(spark, fills_folder, output, checkpoint, files_per_batch=N
     )
 
 
-def read_running_usage(spark, output) -> DataFrame:
+def read_running_usage(spark: SparkSession, output: str) -> DataFrame:
     """Distinct fills with running usage as stored by ``run_running_usage``."""
     return _history_and_result(spark, output, TUPLE_SCHEMA, RUNNING_SCHEMA)[1].read()
 
 
-def run_followed_dose(spark, fills_folder, output, checkpoint, files_per_batch=None):
+def run_followed_dose(
+    spark: SparkSession,
+    fills_folder: str,
+    output: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
     """Keep the dose of fills the same patient follows within 1-30 days.
 
     Dose totals per (patient, date, drug, dosage, mg) are stored bucketed by
@@ -168,7 +195,7 @@ def run_followed_dose(spark, fills_folder, output, checkpoint, files_per_batch=N
     )
 
 
-def read_followed_dose(spark, output) -> DataFrame:
+def read_followed_dose(spark: SparkSession, output: str) -> DataFrame:
     """Followed dose groups as stored by ``run_followed_dose``."""
     res = _history_and_result(spark, output, DOSE_GROUP_SCHEMA, DOSE_GROUP_SCHEMA)[1].read()
     return res.select(P, DATE, "total_dose", DRUG, "dosage", "mg")
