@@ -171,6 +171,32 @@ def versions_validity(
     )
 
 
+def amount_history(claims: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Every version of every claim line with its effective amount.
+
+    A NULL revised amount means the amount did not change: the effective
+    amount of a version is its own amount, else that of the nearest older
+    version with an amount (NULL when none has one). Versions are numbered
+    newest first as in ``claims_versions``; rows with a NULL claim or line
+    are left out.
+    """
+    v = _keyed_versions(claims, revisions)
+    older_first = (
+        Window.partitionBy(*KEYS)
+        .orderBy(F.col("version").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return v.select(
+        "claim",
+        "line",
+        "version",
+        ORDER,
+        "date",
+        "line_amt",
+        F.last("line_amt", ignorenulls=True).over(older_first).alias("effective_amt"),
+    )
+
+
 def current_lines(claims: DataFrame, revisions: DataFrame) -> DataFrame:
     """Current state of every claim line after all revisions."""
     return current_state(stack_revisions(claims, revisions))
@@ -276,6 +302,11 @@ def claims_monthly_amounts(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_amounts(*_both(spark, folder))
 
 
+def claims_amount_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of each claim line with the effective amount after each revision."""
+    return amount_history(*_both(spark, folder))
+
+
 def claims_duplicate_base_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Claim lines with repeated base rows."""
     return duplicate_base_lines(read_table(spark, folder, "claims"))

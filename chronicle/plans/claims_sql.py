@@ -130,3 +130,11 @@ SELECT * FROM claims_revision r
 WHERE NOT EXISTS (SELECT 1 FROM claims c WHERE c.claim = r.claim AND c.line = r.line)"""
 
 REVISIONS_SQL = "SELECT * FROM claims_revision"
+
+AMOUNT_HISTORY_SQL = f"""WITH {_KEYED_VERSIONS_CTE}
+SELECT claim, line, CAST(version AS INTEGER) AS version, CAST(revision_order AS INTEGER) AS revision_order,
+       date, line_amt,
+       last_value(line_amt IGNORE NULLS) OVER (PARTITION BY claim, line ORDER BY version DESC
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS effective_amt
+FROM kv"""

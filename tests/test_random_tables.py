@@ -128,6 +128,7 @@ CLAIM_CASES = [
     (claims.claims_versions_validity, C.VERSIONS_VALIDITY_SQL),
     (claim_state.claims_revision_upsert, C.CURRENT_LINES_SQL),
     (claims.claims_duplicate_base_lines, C.DUPLICATE_BASE_LINES_SQL),
+    (claims.claims_amount_history, C.AMOUNT_HISTORY_SQL),
     (quarantine.claims_orphan_revisions, C.ORPHAN_REVISIONS_SQL),
 ]
 

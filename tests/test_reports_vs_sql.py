@@ -71,6 +71,7 @@ CASES = [
     (claims.claims_current_totals, C.CURRENT_TOTALS_SQL),
     (claims.claims_monthly_amounts, C.MONTHLY_AMOUNTS_SQL),
     (claims.claims_duplicate_base_lines, C.DUPLICATE_BASE_LINES_SQL),
+    (claims.claims_amount_history, C.AMOUNT_HISTORY_SQL),
     (quarantine.claims_orphan_revisions, C.ORPHAN_REVISIONS_SQL),
 ]
 
