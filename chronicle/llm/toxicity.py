@@ -15,16 +15,22 @@ from chronicle.llm.words import PLAIN, slices, word_hashes
 from chronicle.sources.tables import read_table
 
 BLOCK = 64
+# The weight of a term that every example has, such as the one for all other words.
+OTHER = 0.5
 
 
 def _term_counts(frame: pd.DataFrame, terms: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(row, term, count)`` of the distinct words of each text; with sorted ``terms``, only those, by place."""
+    """``(row, term, count)`` of the distinct words of each text.
+
+    With sorted ``terms``, a word is given by its place among them, and all
+    other words count as one more term, the last.
+    """
     words, starts = word_hashes(frame["text"], PLAIN)
     owner = np.repeat(np.arange(len(frame)), np.diff(starts))
     if terms is not None:
         place = np.minimum(np.searchsorted(terms, words), max(len(terms) - 1, 0))
         known = terms[place] == words if len(terms) else np.zeros(len(words), bool)
-        words, owner = place[known].astype(np.uint64), owner[known]
+        words = np.where(known, place, len(terms)).astype(np.uint64)
     order = np.lexsort((words, owner))
     words, owner = words[order], owner[order]
     first = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])][: len(words)])
@@ -40,7 +46,7 @@ class BlockMaxIndex:
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int, n_terms: int):
         seen = np.bincount(terms, minlength=n_terms)
-        self.idf = np.log((1 + size) / (1 + seen)) + 1
+        self.idf = np.log((1 + size) / (1 + seen)) + OTHER
         weights = (1 + np.log(counts)) * self.idf[terms]
         weights /= np.sqrt(np.bincount(rows, weights**2, minlength=size))[rows]
         # Examples with the same leading term share blocks, which keeps the bounds tight.
@@ -60,13 +66,13 @@ class BlockMaxIndex:
         self.starts = np.searchsorted(keys, np.arange(n_terms * self.blocks + 1))
 
     def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the largest cosines above 0, and these; ties go to the first in the index."""
+        """The ``k`` examples with the largest cosines above 0, and these; a millionth more or less is a tie."""
         weights = (1 + np.log(counts)) * self.idf[terms]
         weights /= np.sqrt((weights**2).sum())
         bounds = weights @ self.most[terms]
         best, names = np.empty(0), np.empty(0, np.int64)
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(best) == k and bounds[block] < best[-1]):
+            if bounds[block] <= 0 or (len(best) == k and bounds[block] <= best[-1] * (1 + 1e-6)):
                 break
             cosines = np.zeros(BLOCK)
             for term, weight in zip(terms, weights, strict=True):
@@ -94,8 +100,9 @@ class ToxicityModel:
             np.concatenate([*examples["terms"], np.empty(0, np.int64)]).astype(np.int64),
             np.concatenate([*examples["counts"], np.empty(0, np.int64)]),
             len(examples),
-            len(terms),
+            len(terms) + 1,
         )
+        self.usual = self.score(np.array([len(terms)]), np.array([1]), 20)[0]
 
     def score(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[float, np.ndarray]:
         """The share of toxic votes, weighted by cosine, with one more vote for the overall share."""
@@ -110,7 +117,8 @@ def learn_toxicity(labelled: DataFrame, documents: DataFrame, examples: int = 10
     ``labelled`` holds ``doc_id`` and ``toxic``, 0 or 1; ``documents`` has the
     texts. The examples are the rows with the smallest hashes of their ids.
     Their vectors hold the up to ``terms`` words whose share of toxic examples
-    differs most from that of the others, by 5 standard errors at least.
+    differs most from that of the others, by 5 standard errors at least, and one
+    term for all other words, so that a single word in a long text weighs little.
     """
     rows = labelled.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
@@ -153,8 +161,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str
     """All columns, with ``score`` from 0 to 1, ``predicted`` (score of 0.5 or more) and ``evidence``.
 
     ``evidence`` lists the ids of up to ``k`` nearest examples by exact TF-IDF
-    cosine, nearest first. A text without any of the model's words, NULL or
-    empty ones included, gets a score below the overall share and no evidence.
+    cosine, nearest first. Texts without any of the model's words, NULL and
+    empty ones included, all get the same low score and no evidence.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in documents.columns if c not in ("score", "predicted", "evidence")]
@@ -166,9 +174,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str
         own = shared.value
         for frame in slices(frames, column=text_column):
             row, term, count = _term_counts(frame[[text_column]].set_axis(["text"], axis=1), own.terms)
-            scores, evidence = np.full(len(frame), min(own.prior, 0.5) / 2), [np.empty(0, np.int64)] * len(frame)
+            scores, evidence = np.full(len(frame), own.usual), [np.empty(0, np.int64)] * len(frame)
             cut = np.searchsorted(row, np.arange(len(frame) + 1))
-            for n in np.unique(row):
+            for n in np.unique(row[term < len(own.terms)]):
                 at = slice(cut[n], cut[n + 1])
                 scores[n], evidence[n] = own.score(term[at].astype(np.int64), count[at], k)
             yield frame.assign(score=scores, predicted=(scores >= 0.5).astype(int), evidence=evidence)

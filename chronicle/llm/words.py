@@ -34,7 +34,7 @@ PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 def split_words(text: str | None, table: bytes | None = None) -> list[bytes]:
     """Words between ASCII white space, as UTF-8, after changing bytes by ``table`` if given."""
-    if table is PLAIN and isinstance(text, str):
+    if table == PLAIN and isinstance(text, str):
         text = text.lower()
     data = text.encode() if isinstance(text, str) else b""
     return (data.translate(table) if table else data).split()
