@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chronicle.llm.scratch import written
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     from a node to itself are ignored.
     """
     edges = written(_directed(links.select("a", "b")))
-    state = None
+    state = _state(edges)
     while True:
         both = edges.union(edges.select("b", "a"))
         smallest = both.groupBy("a").agg(F.min("b").alias("least"))
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         smallest = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(smallest, "a").select("b", "least").union(smallest.select("a", "least"))
         edges = written(_directed(small))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = _state(edges)
         if now == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 edges.select("b", "b").distinct()
@@ -38,6 +38,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _state(edges: DataFrame) -> Row:
+    """Their number and the sum of their hashes, which tell whether a step changed them."""
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
 def _directed(links: DataFrame) -> DataFrame:
     """Distinct links from the larger node ``a`` to the smaller ``b``."""
     a, b = links.columns
@@ -59,34 +64,36 @@ def link_buckets(
     ``members`` holds distinct ``(key, node)``. ``confirm`` returns those of the
     pairs ``(a, b)`` it is given that are links. Not all pairs are tried:
 
-    1. Each member is paired with its bucket's smallest node only.
-    2. Once these links are joined into components, only members of one bucket
-       in different components are left to compare. The bucket's largest
-       component is not compared within itself, so that many copies of one
-       thing cost one pair each. ``close(a, b)`` compares the columns ``a`` and
-       ``b``, structs of the nodes' rows in ``sketches``, and must hold for links.
+    1. Each member is paired with its bucket's smallest node only, and the
+       links found are joined into components.
+    2. Members outside a bucket's largest component are then paired with one
+       member of it, a different one in each bucket, and joined again. Large
+       groups of copies are one component by then.
+    3. Only members of one bucket that are still in different components are
+       left to compare, and the largest component not within itself.
+       ``close(a, b)`` compares the columns ``a`` and ``b``, structs of the
+       nodes' rows in ``sketches``, and must hold for links.
 
     So every link between members of a bucket lies within a component.
     """
     buckets = members.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("size")).where("size > 1")
-    members = written(members.join(buckets.drop("size"), "key"))
-    centred = members.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
-    links = written(confirm(centred))
+    members = written(members.join(buckets, "key").drop("size"))
+    tried = written(members.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct())
+    links = written(confirm(tried))
 
-    placed = members.join(connected_components(links), "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("part")
+    placed = _outside(members, links)
+    some = placed.where("part = main").groupBy("key").agg(F.min_by("node", F.xxhash64("key", "node")).alias("centre"))
+    again = placed.where("part != main").join(some, "key").select(
+        F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")
     )
-    parts = placed.groupBy("key", "part").agg(F.count("*").alias("size"))
-    mixed = (
-        parts.groupBy("key")
-        .agg(F.count("*").alias("parts"), F.max(F.struct("size", "part")).alias("main"))
-        .where("parts > 1")
-        .select("key", F.col("main.part").alias("main"))
-    )
-    undecided = placed.join(mixed, "key").join(
-        sketches.select("node", F.struct(*[c for c in sketches.columns if c != "node"]).alias("sketch")), "node"
+    again = written(again.distinct().join(tried, ["a", "b"], "left_anti"))
+    tried, links = tried.union(again), written(links.union(confirm(again)))
+
+    undecided = written(
+        _outside(members, links).join(
+            sketches.select("node", F.struct(*[c for c in sketches.columns if c != "node"]).alias("sketch")), "node"
+        )
     )
-    undecided = written(undecided)
     rest = undecided.where("part != main").select(
         "key", F.col("node").alias("other"), F.col("part").alias("other_part"), F.col("sketch").alias("other_sketch")
     )
@@ -102,4 +109,19 @@ def link_buckets(
         .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"))
         .distinct()
     )
-    return connected_components(links.union(confirm(across.join(centred, ["a", "b"], "left_anti"))))
+    return connected_components(links.union(confirm(across.join(tried, ["a", "b"], "left_anti"))))
+
+
+def _outside(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components: ``part``, their own, and ``main``, the largest."""
+    placed = members.join(connected_components(links), "node", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("part")
+    )
+    parts = placed.groupBy("key", "part").agg(F.count("*").alias("size"))
+    mixed = (
+        parts.groupBy("key")
+        .agg(F.count("*").alias("parts"), F.max(F.struct("size", "part")).alias("main"))
+        .where("parts > 1")
+        .select("key", F.col("main.part").alias("main"))
+    )
+    return written(placed.join(mixed, "key"))

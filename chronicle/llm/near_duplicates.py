@@ -70,11 +70,8 @@ def _signatures(words: int):
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose whole shingle sets are similar enough."""
-    pairs = written(pairs)
-    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    few = written(texts.join(ends, "node", "left_semi"))
-    both = pairs.join(few.select(F.col("node").alias("a"), "text"), "a").join(
-        few.select(F.col("node").alias("b"), F.col("text").alias("other")), "b"
+    both = pairs.join(texts.select(F.col("node").alias("a"), "text"), "a").join(
+        texts.select(F.col("node").alias("b"), F.col("text").alias("other")), "b"
     )
 
     def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,11 +100,9 @@ def near_duplicates(
     1. Documents with equal sets are one class; only its smallest id goes on.
     2. 32 bands of 5 universal hash minima each bring similar sets together:
        a pair at 0.8 misses all bands with a chance of 3 in a million.
-    3. Every member of a band's bucket is checked against the bucket's
-       smallest id on whole sets, and the links found are joined into components.
-    4. Only members of one bucket that are still in different components are
-       then compared with each other, signatures first, whole sets next. Large
-       groups of copies are one component by then, so no bucket makes all pairs.
+    3. Members of a band's bucket are compared by signature and then on whole
+       sets, and the links found are joined into components. ``link_buckets``
+       tells how large groups of copies do without all pairs.
 
     NULL, empty and blank texts have no shingles and no links. A NULL id is kept
     with a NULL component. Rows that share an id count as one document.
@@ -125,13 +120,19 @@ def near_duplicates(
         filled.join(classes.where("copies > 1"), ["set1", "set2"]).where("node != class").select("node", "class")
     )
     single = filled.join(copies, "node", "left_anti")
+    members = single.select(F.explode("bands").alias("key"), "node")
+    # Only texts that share a band with another are compared. They grow with the
+    # documents, so they are joined by a shuffle at every size.
+    shared = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    members = written(members.join(shared.drop("size"), "key"))
+    near = written(texts.join(members.select("node").distinct().hint("merge"), "node", "left_semi"))
 
     def close(a: str, b: str) -> Column:
         return sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in ("bits1", "bits2")) <= DIFFERENT_BITS
 
     final = link_buckets(
-        single.select(F.explode("bands").alias("key"), "node"),
-        lambda pairs: _confirmed(pairs, texts, words, percent),
+        members,
+        lambda pairs: _confirmed(pairs, near, words, percent),
         single.select("node", "bits1", "bits2"),
         close,
     )
