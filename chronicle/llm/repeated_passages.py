@@ -14,9 +14,6 @@ from chronicle.llm.scratch import written
 from chronicle.llm.words import run_hashes, slices, split_words, word_hashes
 from chronicle.sources.tables import read_table
 
-_FOUND = "node long, places binary"
-
-
 def _packed(values: np.ndarray) -> bytes:
     """Little-endian integers, byte by byte, so that high bytes that are all alike compress away."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
@@ -27,24 +24,34 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-def _by_node(nodes: np.ndarray, places: np.ndarray) -> pd.DataFrame:
-    """One row for each node, with its places as 32-bit integers."""
-    order = np.argsort(nodes, kind="stable")
+def _by_target(nodes: np.ndarray, places: np.ndarray, parts: int) -> pd.DataFrame:
+    """Places in texts, packed into one row for each part that the texts' ids belong to."""
+    order = np.lexsort((places, nodes, nodes % parts))
     nodes, places = nodes[order], places[order].astype(np.uint32)
-    starts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]]) if len(nodes) else np.empty(0, int)
+    cut = np.searchsorted(nodes % parts, np.arange(parts + 1))
+    rows = [(p, _packed(nodes[a:b]), _packed(places[a:b])) for p, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if a < b]
+    return pd.DataFrame(rows, columns=["target", "nodes", "places"])
+
+
+def _by_node(frame: pd.DataFrame) -> pd.DataFrame:
+    """One row for each text with all its places, from the rows of one part."""
+    nodes = np.concatenate([_unpacked(x, np.int64) for x in frame["nodes"]])
+    places = np.concatenate([_unpacked(x, np.uint32) for x in frame["places"]])
+    order = np.argsort(nodes, kind="stable")
+    nodes, places = nodes[order], places[order]
+    starts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]])
     cut = np.r_[starts, len(nodes)]
     return pd.DataFrame(
         {"node": nodes[starts], "places": [places[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)]}
     )
 
 
-def _candidates(places: list[bytes], length: int, window: int, block: int) -> np.ndarray:
+def _candidates(places: bytes, length: int, window: int, block: int) -> np.ndarray:
     """Starts of the windows that hold a hit: a block of words that occurs elsewhere too."""
     marks = np.zeros(length + 1, np.int64)
-    for data in places:
-        hits = np.frombuffer(data, np.uint32).astype(np.int64)
-        np.add.at(marks, np.maximum(hits - (window - block), 0), 1)
-        np.add.at(marks, hits + 1, -1)
+    hits = np.frombuffer(places, np.uint32).astype(np.int64)
+    np.add.at(marks, np.maximum(hits - (window - block), 0), 1)
+    np.add.at(marks, hits + 1, -1)
     return np.flatnonzero(np.cumsum(marks)[: max(length - window + 1, 0)] > 0)
 
 
@@ -84,8 +91,8 @@ def _repeated(texts: DataFrame, run: int, every: int, near: tuple[int, int] | No
             anchor = np.bincount(group, place % every == 0) > 0
             known = (np.bincount(group) > 1)[group]
             nodes = frame["node"].to_numpy(np.int64)
-            local = _by_node(nodes[owner[known]], place[known])
-            yield local.assign(part=(local["node"] % parts).astype(int), hashes=None, ends=None)
+            local = _by_target(nodes[owner[known]], place[known], parts)
+            yield local.assign(part=local["target"], hashes=None)
 
             hashes, owner, place = hashes[first], owner[first], place[first]
             part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
@@ -96,31 +103,33 @@ def _repeated(texts: DataFrame, run: int, every: int, near: tuple[int, int] | No
                     gaps = np.diff(hashes[a:b], prepend=np.uint64(0))
                     used, index = np.unique(owner[a:b], return_inverse=True)
                     spot = place[a:b].astype(np.uint32) * np.uint32(2) + anchor[a:b]
-                    ends = [x.astype("<u4") for x in (index, spot)]
-                    rows.append((None, _packed(nodes[used]), p, _packed(gaps), b"".join(map(_packed, ends))))
-            yield pd.DataFrame(rows, columns=["node", "places", "part", "hashes", "ends"])
+                    ends = b"".join(_packed(x.astype(np.uint32)) for x in (index, spot))
+                    rows.append((p, None, _packed(nodes[used]), ends, _packed(gaps)))
+            yield pd.DataFrame(rows, columns=["part", "target", "nodes", "places", "hashes"])
 
     def met(frame: pd.DataFrame) -> pd.DataFrame:
         whole = frame["hashes"].notna()
-        out = [frame.loc[~whole, ["node", "places"]]]
+        out = [frame.loc[~whole, ["target", "nodes", "places"]]]
         if whole.any():
             hashes, nodes, spots = [], [], []
             for row in frame[whole].itertuples():
                 hashes.append(np.cumsum(_unpacked(row.hashes, np.uint64), dtype=np.uint64))
-                half = len(row.ends) // 2
-                nodes.append(_unpacked(row.places, np.int64)[_unpacked(row.ends[:half], np.uint32)])
-                spots.append(_unpacked(row.ends[half:], np.uint32))
+                half = len(row.places) // 2
+                nodes.append(_unpacked(row.nodes, np.int64)[_unpacked(row.places[:half], np.uint32)])
+                spots.append(_unpacked(row.places[half:], np.uint32))
             hashes, nodes, spots = map(np.concatenate, (hashes, nodes, spots))
             anchors = np.unique(hashes[spots % 2 == 1])
             if len(anchors):
                 at = np.minimum(np.searchsorted(anchors, hashes), len(anchors) - 1)
                 same = anchors[at] == hashes
                 hit = same & (np.bincount(at[same], minlength=len(anchors)) > 1)[at]
-                out.append(_by_node(nodes[hit], spots[hit] // 2))
-        return pd.concat(out).astype({"node": "int64"})
+                out.append(_by_target(nodes[hit], spots[hit] // 2, parts))
+        return pd.concat(out)
 
-    packets = texts.mapInPandas(sent, "node long, places binary, part int, hashes binary, ends binary")
-    return packets.groupBy("part").applyInPandas(met, _FOUND)
+    packed = "target int, nodes binary, places binary"
+    packets = texts.mapInPandas(sent, f"part int, {packed}, hashes binary")
+    found = packets.groupBy("part").applyInPandas(met, packed)
+    return found.groupBy("target").applyInPandas(_by_node, "node long, places binary")
 
 
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -147,15 +156,15 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     texts = documents.select(F.col(id_column).cast("long").alias("node"), F.col(text_column).alias("text")).where(
         "node is not null"
     )
-    hits = _repeated(texts, block, block).groupBy("node").agg(F.collect_list("places").alias("hits"))
+    hits = _repeated(texts, block, block).withColumnRenamed("places", "hits")
     suspects = written(texts.join(hits, "node"))
-    found = _repeated(suspects, window, 1, (window, block)).groupBy("node").agg(F.collect_list("places").alias("found"))
+    found = _repeated(suspects, window, 1, (window, block))
 
     def stretches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             spans = []
-            for places in frame["found"]:
-                at = np.unique(np.concatenate([np.frombuffer(x, np.uint32) for x in places])).astype(np.int64)
+            for places in frame["places"]:
+                at = np.unique(np.frombuffer(places, np.uint32)).astype(np.int64)
                 new = np.flatnonzero(np.diff(at) > window) + 1
                 ends = at[np.r_[new - 1, len(at) - 1]] + window
                 spans.append([{"start": a, "end": b} for a, b in zip(at[np.r_[0, new]], ends, strict=True)])
