@@ -30,11 +30,19 @@ def _term_counts(frame: pd.DataFrame, terms: np.ndarray | None = None) -> tuple[
     if terms is not None:
         place = np.minimum(np.searchsorted(terms, words), max(len(terms) - 1, 0))
         known = terms[place] == words if len(terms) else np.zeros(len(words), bool)
-        words = np.where(known, place, len(terms)).astype(np.uint64)
+        others = np.diff(starts) - np.bincount(owner[known], minlength=len(frame))
+        words, owner = place[known].astype(np.uint64), owner[known]
     order = np.lexsort((words, owner))
     words, owner = words[order], owner[order]
     first = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])][: len(words)])
-    return owner[first], words[first], np.diff(np.r_[first, len(words)])
+    counts = np.diff(np.r_[first, len(words)])
+    owner, words = owner[first], words[first]
+    if terms is not None:
+        some = np.flatnonzero(others)
+        order = np.argsort(np.r_[owner, some], kind="stable")
+        words = np.r_[words, np.full(len(some), len(terms), np.uint64)][order]
+        owner, counts = np.r_[owner, some][order], np.r_[counts, others[some]][order]
+    return owner, words, counts
 
 
 class BlockMaxIndex:
