@@ -1,21 +1,18 @@
-"""Row numbering that splits hot keys.
+"""Row numbering that can divide large keys.
 
 ``row_number()`` over a window puts every row of a key in one task, and the
-adaptive planner cannot split a window partition. ``number_rows`` finds the
-hot keys first, from a small fixed-seed sample, and numbers the two kinds of
-key separately:
-
-* ordinary keys with the plain window (one shuffle);
-* keys with about ``hot_rows`` rows or more (found from a sample) by
-  range-partitioning their rows on
-  (key, order), so one key's rows spread over many contiguous pieces;
-  rows are numbered within each piece, each piece's row count is
-  prefix-summed per key over the pieces (a table with one row per piece),
-  and the offset is added.
-
-Both paths give exactly 1..n per key in the requested order. Deciding
-whether any key is hot runs one small Spark job when the operator is
-called; the hot path also writes its pieces to the checkpoint folder.
+adaptive planner cannot split a window partition. ``number_rows`` therefore
+numbers in one of two ways, which the caller chooses by a condition on the
+keys, from what the keys mean and never from the data's size:
+
+* the plain window (one shuffle), for keys that few rows share;
+* for keys that any number of rows may share, range-partitioning on
+  (key, order), so one key's rows spread over many contiguous pieces; rows
+  are numbered within each piece, each piece's row count is prefix-summed per
+  key over the pieces (a table with one row per piece), and the offset is added.
+
+Both give exactly 1..n per key in the requested order. The second writes its
+pieces to the checkpoint folder when the operator is called.
 """
 
 from __future__ import annotations
@@ -29,40 +26,19 @@ _K = "_number_key"
 _PIECE = "_piece"
 
 
-# Expected sampled rows of a key at the hot threshold. A key well above the
-# threshold is practically certain to be caught; one near it may go either
-# way, which only decides which exact path numbers it.
-_SAMPLED_PER_HOT_KEY = 64
-
-
-def _hot_keys(keyed: DataFrame, hot_rows: int) -> DataFrame:
-    """Keys with about ``hot_rows`` rows or more, found from a fixed-seed sample.
-
-    Counting every key exactly would shuffle one partial count per distinct
-    key, as much as the numbering itself when keys are many; the sample
-    shuffles a few rows per hot key.
-    """
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / max(hot_rows, 1))
-    if fraction >= 1.0:
-        counts = keyed.groupBy(_K).agg(F.count(F.lit(1)).alias("_rows"))
-        return counts.where(F.col("_rows") > hot_rows).select(_K)
-    sampled = keyed.select(_K).sample(fraction=fraction, seed=7)
-    counts = sampled.groupBy(_K).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") >= _SAMPLED_PER_HOT_KEY // 2).select(_K)
-
-
 def number_rows(
     df: DataFrame,
     keys: list[str],
     order: list[Column],
     out: str,
-    hot_rows: int = 2_000_000,
+    split: Column | None = None,
     pieces: int | None = None,
     count_out: str | None = None,
     neighbours: dict[str, tuple[str, int]] | None = None,
 ) -> DataFrame:
-    """Add ``out`` = row_number() over (partition by ``keys`` order by ``order``), splitting hot keys.
+    """Add ``out`` = row_number() over (partition by ``keys`` order by ``order``).
 
+    Rows that meet ``split``, a condition on the keys, are numbered in pieces.
     With ``count_out``, also add the number of rows of the key.
     ``neighbours`` maps a new column to (source column, step): the source
     value of the row numbered ``out + step`` in the same key, or NULL (step 1
@@ -71,7 +47,6 @@ def number_rows(
     unique within a key.
     """
     neighbours = neighbours or {}
-    keyed = df.withColumn(_K, null_safe_key(*keys))
     w = Window.partitionBy(*keys).orderBy(*order)
 
     def plain(rows: DataFrame) -> DataFrame:
@@ -86,20 +61,14 @@ def number_rows(
             )
         return numbered
 
-    hot = _hot_keys(keyed, hot_rows)
-    # Choosing the plan needs to know whether any key is hot: one small job
-    # now. With no hot key the result is the plain window alone.
-    if not hot.limit(1).collect():
-        return plain(keyed).drop(_K)
-
-    # Keep the hot key set materialised so that both uses below see the same set.
-    hot = hot.checkpoint()
-    cold = plain(keyed.join(hot, _K, "left_anti"))
+    if split is None:
+        return plain(df)
+    cold = plain(df.where(~split))
+    keyed = df.where(split).withColumn(_K, null_safe_key(*keys))
 
     n = pieces or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        keyed.join(hot, _K, "left_semi")
-        .repartitionByRange(n, F.col(_K).asc(), *order)
+        keyed.repartitionByRange(n, F.col(_K).asc(), *order)
         .withColumn(_PIECE, F.spark_partition_id())
     )
     # Range bounds come from sampling, so the pieces are written once (a
@@ -124,4 +93,4 @@ def number_rows(
             _K, (F.col(out) - step).alias(out), F.col(src).alias(name)
         )
         hot_numbered = hot_numbered.join(shifted, [_K, out], "left")
-    return cold.unionByName(hot_numbered).drop(_K)
+    return cold.unionByName(hot_numbered.drop(_K))

@@ -8,13 +8,10 @@ size per key is bounded by the number of distinct order values (days or
 months, not rows); and the totals are joined back to the rows on a
 null-safe key.
 
-Shuffles: with keys, the rows are hash-partitioned once on the null-safe
-(key, order) struct; the optional de-duplication, the step aggregate and
-the join back all reuse that partitioning, so the rows cross the network
-once and a hot key is spread over its distinct order values. Without keys
-(a table-wide total), the step table is one row per order value: the rows
-are aggregated map-side and the adaptive planner broadcasts the step table
-when its measured size allows, so the rows are not shuffled at all.
+Shuffles: repeats are removed and step totals summed before any row crosses
+the network, as far as one task sees them. The join back then shuffles the
+remaining rows once, unless the adaptive planner finds the step table small
+enough to broadcast; it may split the rows of a large step over many tasks.
 
 Rows tied on the order value share one value (a RANGE frame), and NULL order
 values sort first, so they enter every later total.
@@ -68,8 +65,6 @@ def running_sum(
     dates.
     """
     keyed = df.withColumn(_KEY, null_safe_key(*keys, *order))
-    if keys:
-        keyed = keyed.repartition(_KEY)
     if distinct_on is not None:
         keyed = keyed.select(*distinct_on, value, _KEY).distinct()
     steps = keyed.groupBy(_KEY).agg(F.sum(value).alias("_step"))

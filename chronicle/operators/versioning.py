@@ -42,19 +42,19 @@ def number_versions(
     order: list[Column],
     out: str = "version",
     count_out: str | None = None,
-    hot_rows: int = 2_000_000,
+    split: Column | None = None,
     neighbours: dict[str, tuple[str, int]] | None = None,
 ) -> DataFrame:
     """Number each key's rows 1..n in ``order``; optionally add n as ``count_out``.
 
-    Ordinary keys share one window specification, so one shuffle and one
-    sort serve both columns; keys with more than ``hot_rows`` rows (for
-    example the group of all NULL claim numbers) are numbered in
-    range-partitioned pieces. NULL key parts form their own groups.
+    One window specification serves both columns, with one shuffle and one
+    sort. NULL key parts form their own groups. Those, and others that any number
+    of rows may share, are named by ``split`` and numbered in range-partitioned
+    pieces.
     ``neighbours`` adds values of adjacent versions (see ``number_rows``).
     """
     return number_rows(
-        df, keys, order, out, hot_rows=hot_rows, count_out=count_out, neighbours=neighbours
+        df, keys, order, out, split=split, count_out=count_out, neighbours=neighbours
     )
 
 

@@ -27,6 +27,11 @@ from chronicle.sources.tables import read_table
 BASE = ["claim", "line", "date", "line_amt", "fnd_cd"]
 
 
+def _loose() -> F.Column:
+    """A line has few versions, but any number of rows may lack a claim or line number."""
+    return F.col("claim").isNull() | F.col("line").isNull()
+
+
 def _yes_no(cond) -> F.Column:
     return F.when(cond, F.lit("Y")).otherwise(F.lit("N"))
 
@@ -48,7 +53,7 @@ def versions(claims: DataFrame, revisions: DataFrame, latest_only: bool) -> Data
 
 def versions_of_stacked(stacked: DataFrame, latest_only: bool) -> DataFrame:
     """Versions and flags of already stacked rows (with ``revision_order`` and ``is_revision``)."""
-    v = number_versions(stacked, KEYS, newest_first(), "version", None if latest_only else "_n")
+    v = number_versions(stacked, KEYS, newest_first(), "version", None if latest_only else "_n", _loose())
     flag = _yes_no(F.col("version") == 1) if latest_only else _yes_no(F.col("version") < F.col("_n"))
     return v.select(*BASE, "version", flag.alias("current_version_flag"))
 
@@ -56,7 +61,7 @@ def versions_of_stacked(stacked: DataFrame, latest_only: bool) -> DataFrame:
 def versions_by_date(claims: DataFrame) -> DataFrame:
     """Base lines only, numbered by date newest first; 'Y' on version 1."""
     order = [F.col(c).desc_nulls_last() for c in ["date", "line_amt", "fnd_cd"]]
-    v = number_versions(claims.select(*BASE), KEYS, order, "version")
+    v = number_versions(claims.select(*BASE), KEYS, order, "version", split=_loose())
     return v.select(*BASE, "version", _yes_no(F.col("version") == 1).alias("current_version_flag"))
 
 
@@ -77,9 +82,7 @@ def overlay(claims: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def latest_revision(
-    claims: DataFrame, revisions: DataFrame, hot_rows: int = 2_000_000
-) -> DataFrame:
+def latest_revision(claims: DataFrame, revisions: DataFrame) -> DataFrame:
     """Overlay rows of revised claims flagged where the order is the claim's highest, numbered per claim."""
     top = (
         revisions.where(F.col("claim").isNotNull())
@@ -94,8 +97,8 @@ def latest_revision(
         F.col("line_amt").desc_nulls_last(),
         F.col("fnd_cd").desc_nulls_last(),
     ]
-    # A bulk claim can hold a large share of all lines: number_rows splits such claims.
-    numbered = number_rows(rows, ["claim"], order, "_n", hot_rows=hot_rows)
+    # A bulk claim can hold a large share of all lines, so claims are numbered in pieces.
+    numbered = number_rows(rows, ["claim"], order, "_n", split=F.lit(True))
     return numbered.select(
         *BASE,
         ORDER,
@@ -126,23 +129,18 @@ def _keyed_versions(
     claims: DataFrame,
     revisions: DataFrame,
     neighbours: dict[str, tuple[str, int]] | None = None,
-    hot_rows: int = 2_000_000,
 ) -> DataFrame:
     stacked = stack_revisions(claims, revisions).where(
         F.col("claim").isNotNull() & F.col("line").isNotNull()
     )
-    return number_versions(
-        stacked, KEYS, newest_first(), "version", hot_rows=hot_rows, neighbours=neighbours
-    )
+    return number_versions(stacked, KEYS, newest_first(), "version", neighbours=neighbours)
 
 
-def amount_changes(
-    claims: DataFrame, revisions: DataFrame, hot_rows: int = 2_000_000
-) -> DataFrame:
+def amount_changes(claims: DataFrame, revisions: DataFrame) -> DataFrame:
     """For each version but the oldest, the change in amount from the version before it."""
     v = _keyed_versions(
         claims, revisions,
-        {"previous_amt": ("line_amt", 1), "_older": ("version", 1)}, hot_rows,
+        {"previous_amt": ("line_amt", 1), "_older": ("version", 1)},
     )
     return v.where(F.col("_older").isNotNull()).select(
         "claim",
@@ -154,11 +152,9 @@ def amount_changes(
     )
 
 
-def versions_validity(
-    claims: DataFrame, revisions: DataFrame, hot_rows: int = 2_000_000
-) -> DataFrame:
+def versions_validity(claims: DataFrame, revisions: DataFrame) -> DataFrame:
     """One row per version with the dates it was valid from and to."""
-    v = _keyed_versions(claims, revisions, {"valid_to": ("date", -1)}, hot_rows)
+    v = _keyed_versions(claims, revisions, {"valid_to": ("date", -1)})
     return v.select(
         "claim",
         "line",

@@ -56,6 +56,8 @@ def _lag_features(monthly: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     out = out.withColumn("mean_all", F.coalesce(F.avg("cars").over(history), F.lit(0.0)))
+    previous = Window.partitionBy("station_id").orderBy("idx").rangeBetween(-1, -1)
+    out = out.withColumn("has_previous", F.count(F.lit(1)).over(previous) > 0)
     for k in LAGS:
         w = Window.partitionBy("station_id").orderBy("idx").rangeBetween(-k, -k)
         seen = F.count("cars").over(w) > 0
@@ -82,7 +84,7 @@ def occupancy_forecast(station: DataFrame, parking_info: DataFrame) -> DataFrame
     feats = FEATURES
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
     train = (
-        assembler.transform(_lag_features(monthly).where(F.col("lag1") > 0))
+        assembler.transform(_lag_features(monthly).where("has_previous"))
         .select("features", "target")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -129,7 +131,7 @@ def forecast_backtest(station: DataFrame, parking_info: DataFrame) -> DataFrame:
     names = FEATURES
     assembler = VectorAssembler(inputCols=names, outputCol="features")
     train = (
-        assembler.transform(feats.where((F.col("idx") < F.col("_last")) & (F.col("lag1") > 0)))
+        assembler.transform(feats.where((F.col("idx") < F.col("_last")) & F.col("has_previous")))
         .select("features", "target")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )

@@ -133,18 +133,15 @@ def patient_daily_dose(parsed: DataFrame) -> DataFrame:
 def followed_dose(parsed: DataFrame, keys: list[str], days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """Dose of fills followed 1..``days`` days later by another fill of the same ``keys``.
 
-    Dated fills are hash-partitioned once by (``keys``, date). The dose
-    totals per (patient, date, drug, dosage, mg), the distinct (keys, date)
-    pairs and the semi-join that keeps followed totals all reuse that
-    partitioning; only the distinct pairs are re-shuffled for the ordered
-    window that decides the follow-up.
+    Doses are totalled per (patient, date, drug, dosage, mg) before anything is
+    shuffled by another key; the dates that decide the follow-up come from those
+    totals.
     """
     dated = with_dose(parsed)
     for k in [*keys, DATE]:
         dated = dated.where(F.col(k).isNotNull())
-    dated = dated.repartition(*keys, DATE)
     groups = dated.groupBy(P, DATE, DRUG, "dosage", "mg").agg(F.sum("dose").alias("total_dose"))
-    followed = follow_up_keys(dated, keys, DATE, days)
+    followed = follow_up_keys(groups, keys, DATE, days)
     return groups.join(followed, [*keys, DATE], "left_semi").select(
         P, DATE, "total_dose", DRUG, "dosage", "mg"
     )
@@ -164,11 +161,12 @@ def _daily_dose(parsed: DataFrame) -> DataFrame:
 def any_followed_total(parsed: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """One row: total dose of fills followed 1..``days`` days later by any fill.
 
-    Dose is totalled per date map-side; the follow-up rule and the final sum
-    run over distinct dates only.
+    One pass over the fills totals the dose per date; the follow-up rule and the
+    final sum run over those dates only.
     """
-    daily = _daily_dose(parsed)
-    kept = daily.join(followed_dates(parsed, days), DATE, "left_semi")
+    following = F.lead(DATE).over(Window.orderBy(DATE))
+    gaps = _daily_dose(parsed).withColumn("_gap", F.datediff(following, DATE))
+    kept = gaps.where(F.col("_gap") <= days)
     return kept.agg(F.sum("_dose").cast("bigint").alias("total_dosage"))
 
 

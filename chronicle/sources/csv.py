@@ -9,6 +9,8 @@ empty string; leading and trailing blanks are kept.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -29,6 +31,8 @@ def _csv_reader(spark: SparkSession, schema: StructType):
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
+        # A quote inside a quoted field is written twice.
+        .option("escape", '"')
         # An unquoted empty field is reported as the null marker and a quoted
         # empty field as the empty string; a NUL marker keeps the two apart.
         .option("nullValue", NULL_MARKER)
@@ -42,32 +46,26 @@ def read_csv_checked(spark: SparkSession, path: str, schema: StructType | str) -
     return _csv_reader(spark, schema).csv(path)
 
 
-def _header_names(spark: SparkSession, path: str) -> list[str]:
-    # One line of one file: enough to learn which spelling the feed uses.
-    first = spark.read.option("lineSep", "\n").text(path).limit(1).collect()
-    if not first:
-        return []
-    return [h.strip().strip('"').lower() for h in first[0][0].split(",")]
-
-
 def read_claims_revision_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read claim revisions whose header spells the order column either way.
 
-    The source spelling ``Revion_Order`` is delivered as ``revision_order``;
-    every file's header is still checked against the chosen spelling.
+    The source spelling ``Revion_Order`` is delivered as ``revision_order``.
+    Each file may have either spelling: one pass over the text finds the files
+    whose header has the source's, and every header is still checked.
     """
     canonical = schema_of("claims_revision")
-    names = _header_names(spark, path)
-    if REVISION_ORDER_SOURCE_NAME.lower() in names:
-        fields = [
-            StructField(REVISION_ORDER_SOURCE_NAME, f.dataType, True)
-            if f.name == "revision_order"
-            else f
-            for f in canonical.fields
-        ]
-        df = _csv_reader(spark, StructType(fields)).csv(path)
-        return df.select(
-            *[F.col(f.name) for f in canonical.fields if f.name != "revision_order"],
-            F.col(REVISION_ORDER_SOURCE_NAME).alias("revision_order"),
-        )
-    return _csv_reader(spark, canonical).csv(path)
+    fields = [
+        StructField(REVISION_ORDER_SOURCE_NAME, f.dataType, True) if f.name == "revision_order" else f
+        for f in canonical.fields
+    ]
+    lines = spark.read.text(path)
+    header = F.lower(F.regexp_replace("value", r'["\s\x{FEFF}]', ""))
+    is_theirs = header == ",".join(f.name for f in fields).lower()
+    files = lines.groupBy("_metadata.file_path").agg(F.max(is_theirs).alias("theirs")).collect()
+    theirs = [unquote(r[0]) for r in files if r["theirs"]]
+    ours = [unquote(r[0]) for r in files if not r["theirs"]]
+    if not theirs:
+        return _csv_reader(spark, canonical).csv(path)
+    renamed = _csv_reader(spark, StructType(fields)).csv(theirs if ours else path)
+    renamed = renamed.withColumnRenamed(REVISION_ORDER_SOURCE_NAME, "revision_order")
+    return renamed.unionByName(_csv_reader(spark, canonical).csv(ours)) if ours else renamed

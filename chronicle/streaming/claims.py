@@ -75,8 +75,8 @@ def run_current_state(
     """Merge every micro-batch of stacked rows into the claim-line state at ``output``."""
     table = claim_state.state_table(spark, output)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        claim_state.upsert_batch(table, f"epoch-{epoch}", batch)
+    def handle(batch: DataFrame, batch_id: str) -> None:
+        claim_state.upsert_batch(table, batch_id, batch)
 
     return run_stream(
         stacked_stream(spark, claims_folder, revisions_folder, files_per_batch),
@@ -113,11 +113,10 @@ def run_versions(
     """
     history, result = _tables(spark, output)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        bid = f"epoch-{epoch}"
-        buckets = history.merge(bid, batch, lambda rows: rows)
+    def handle(batch: DataFrame, batch_id: str) -> None:
+        buckets = history.merge(batch_id, batch, lambda rows: rows)
         stored = history.read_buckets(buckets)
-        result.replace_buckets(bid, claims_plans.versions_of_stacked(stored, latest_only=False), buckets)
+        result.replace_buckets(batch_id, claims_plans.versions_of_stacked(stored, latest_only=False), buckets)
 
     return run_stream(
         stacked_stream(spark, claims_folder, revisions_folder, files_per_batch),

@@ -23,12 +23,16 @@ def feed_stream(
 
 def run_stream(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, str], None],
     checkpoint: str,
     name: str,
     until_caught_up: bool = True,
 ) -> StreamingQuery:
-    """Start ``stream`` with ``handle(batch, epoch)`` per micro-batch.
+    """Start ``stream`` with ``handle(batch, batch_id)`` per micro-batch.
+
+    ``batch_id`` joins the stream's own id, which its checkpoint keeps, with the
+    number of the batch: a replayed batch has the same id, and a stream with a
+    new checkpoint never has one that another stream used.
 
     With ``until_caught_up`` the query processes every file present at start
     (in as many micro-batches as the source options give) and stops; without
@@ -39,7 +43,8 @@ def run_stream(
         # recomputation); keep it materialised for the duration of the call.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            handle(batch, epoch)
+            stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            handle(batch, f"{stream_id}-{epoch}")
         finally:
             batch.unpersist()
 

@@ -64,14 +64,14 @@ def run_monthly_totals(
     """Keep readings and cars per (station_id, year, month) in the table at ``output``."""
     table = monthly_totals_table(spark, output)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
+    def handle(batch: DataFrame, batch_id: str) -> None:
         enriched = parking.enrich(station, batch)
         totals = enriched.groupBy("station_id", "year", "month").agg(
             F.count(F.lit(1)).alias("readings"),
             F.sum(parking.CARS).cast("bigint").alias("total_cars"),
         )
         keys = ["station_id", "year", "month"]
-        table.merge(f"epoch-{epoch}", totals, _sum_by(keys, ["readings", "total_cars"]))
+        table.merge(batch_id, totals, _sum_by(keys, ["readings", "total_cars"]))
 
     stream = feed_stream(spark, readings_folder, "parking_info", files_per_batch)
     return run_stream(stream, handle, checkpoint, "parking_monthly_totals")
@@ -106,13 +106,13 @@ def run_running_total(
     """
     observations, periods = _running_tables(spark, output)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
+    def handle(batch: DataFrame, batch_id: str) -> None:
         enriched = parking.enrich(station, batch).select(*OBSERVATION_SCHEMA.fieldNames())
-        observations.append(f"epoch-{epoch}", enriched)
+        observations.append(batch_id, enriched)
         totals = enriched.groupBy("year", "month").agg(
             F.sum(parking.CARS).cast("bigint").alias("total_cars")
         )
-        periods.merge(f"epoch-{epoch}", totals, _sum_by(["year", "month"], ["total_cars"]))
+        periods.merge(batch_id, totals, _sum_by(["year", "month"], ["total_cars"]))
 
     stream = feed_stream(spark, readings_folder, "parking_info", files_per_batch)
     return run_stream(stream, handle, checkpoint, "parking_running_total")

@@ -67,8 +67,8 @@ def run_daily_usage(
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(P, DRUG, DATE).agg(F.sum("total_usage").alias("total_usage"))
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        table.merge(f"epoch-{epoch}", rx.daily_usage(rx.parse_dates(batch)), combine)
+    def handle(batch: DataFrame, batch_id: str) -> None:
+        table.merge(batch_id, rx.daily_usage(rx.parse_dates(batch)), combine)
 
     return run_stream(
         feed_stream(spark, fills_folder, "prescriptions", files_per_batch),
@@ -96,14 +96,14 @@ def run_first_fill(
             F.min("first_date").alias("first_date"), F.sum("fills").cast("bigint").alias("fills")
         )
 
-    def handle(batch: DataFrame, epoch: int) -> None:
+    def handle(batch: DataFrame, batch_id: str) -> None:
         dated = rx.parse_dates(batch).where(
             F.col(P).isNotNull() & F.col(DRUG).isNotNull() & F.col(DATE).isNotNull()
         )
         firsts = dated.groupBy(P, DRUG).agg(
             F.min(DATE).alias("first_date"), F.count(F.lit(1)).alias("fills")
         )
-        table.merge(f"epoch-{epoch}", firsts, combine)
+        table.merge(batch_id, firsts, combine)
 
     return run_stream(
         feed_stream(spark, fills_folder, "prescriptions", files_per_batch),
@@ -139,12 +139,11 @@ def run_running_usage(
     """
     history, result = _history_and_result(spark, output, TUPLE_SCHEMA, RUNNING_SCHEMA)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
+    def handle(batch: DataFrame, batch_id: str) -> None:
         tuples = rx.parse_dates(batch).select(*TUPLE_SCHEMA.fieldNames()).distinct()
-        bid = f"epoch-{epoch}"
-        buckets = history.merge(bid, tuples, lambda rows: rows.distinct())
+        buckets = history.merge(batch_id, tuples, lambda rows: rows.distinct())
         stored = history.read_buckets(buckets)
-        result.replace_buckets(bid, rx.running_usage(stored, [P]), buckets)
+        result.replace_buckets(batch_id, rx.running_usage(stored, [P]), buckets)
 
     return run_stream(
         feed_stream(spark, fills_folder, "prescriptions", files_per_batch),
@@ -177,17 +176,16 @@ def run_followed_dose(
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*group_keys).agg(F.sum("total_dose").alias("total_dose"))
 
-    def handle(batch: DataFrame, epoch: int) -> None:
+    def handle(batch: DataFrame, batch_id: str) -> None:
         dated = rx.with_dose(rx.parse_dates(batch)).where(
             F.col(P).isNotNull() & F.col(DATE).isNotNull()
         )
         groups = dated.groupBy(*group_keys).agg(F.sum("dose").alias("total_dose"))
-        bid = f"epoch-{epoch}"
-        buckets = history.merge(bid, groups, combine)
+        buckets = history.merge(batch_id, groups, combine)
         stored = history.read_buckets(buckets)
         followed = rx.follow_up_keys(stored, [P], DATE, rx.FOLLOW_UP_DAYS)
         kept = stored.join(followed, [P, DATE], "left_semi")
-        result.replace_buckets(bid, kept, buckets)
+        result.replace_buckets(batch_id, kept, buckets)
 
     return run_stream(
         feed_stream(spark, fills_folder, "prescriptions", files_per_batch),

@@ -8,6 +8,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from chronicle.plans import claims as cl
 
 D = dt.date
@@ -95,17 +97,6 @@ def test_changes_and_validity(tables):
     assert va[(1, 1, 2)] == (D(2021, 2, 1), D(2021, 3, 1), False)
 
 
-def test_hot_claims_are_numbered_in_pieces_like_the_plain_window(spark):
-    from chronicle.sources.tables import read_table
-    from tests.compare import bag, data_dir
-
-    folder = data_dir("odd")
-    claims, revisions = read_table(spark, folder, "claims"), read_table(spark, folder, "claims_revision")
-    plain = cl.latest_revision(claims, revisions)
-    split = cl.latest_revision(claims, revisions, hot_rows=3)
-    assert bag(tuple(r) for r in plain.collect()) == bag(tuple(r) for r in split.collect())
-
-
 def test_number_rows_hot_path_gives_one_to_n(spark):
     from pyspark.sql import functions as F
 
@@ -114,7 +105,7 @@ def test_number_rows_hot_path_gives_one_to_n(spark):
     # Made-up rows: key "a" is hot, NULL and "b" are ordinary.
     rows = [("a", i % 7, i) for i in range(500)] + [(None, 1, 1), (None, 2, 2), ("b", 5, 5)]
     df = spark.createDataFrame(rows, "k string, x int, y int")
-    got = number_rows(df, ["k"], [F.col("x").desc(), F.col("y").asc()], "n", hot_rows=10, pieces=7)
+    got = number_rows(df, ["k"], [F.col("x").desc(), F.col("y").asc()], "n", split=F.col("k").isNotNull(), pieces=7)
     a = sorted((r.x, r.y, r.n) for r in got.where("k = 'a'").collect())
     assert sorted(r[2] for r in a) == list(range(1, 501))
     by_n = {n: (x, y) for x, y, n in a}
@@ -131,37 +122,25 @@ def test_versions_with_hot_lines_match_the_plain_window(spark):
     folder = data_dir("odd")
     stacked = stack_revisions(read_table(spark, folder, "claims"), read_table(spark, folder, "claims_revision"))
     plain = number_versions(stacked, ["claim", "line"], newest_first(), "version", "n")
-    split = number_versions(stacked, ["claim", "line"], newest_first(), "version", "n", hot_rows=2)
+    split = number_versions(stacked, ["claim", "line"], newest_first(), "version", "n", split=F.lit(True))
     cols = ["claim", "line", "revision_order", "is_revision", "date", "line_amt", "fnd_cd", "version", "n"]
     assert bag(tuple(r) for r in plain.select(*cols).collect()) == bag(
         tuple(r) for r in split.select(*cols).collect()
     )
 
 
-def test_neighbouring_versions_of_hot_lines_match_the_plain_window(spark):
+def test_neighbouring_versions_in_pieces_match_the_plain_window(spark):
+    from chronicle.operators.versioning import newest_first, number_versions, stack_revisions
     from chronicle.sources.tables import read_table
     from tests.compare import bag, data_dir
 
     folder = data_dir("odd")
-    claims_df, revisions = read_table(spark, folder, "claims"), read_table(spark, folder, "claims_revision")
-    for fn in (cl.amount_changes, cl.versions_validity):
-        plain = fn(claims_df, revisions)
-        split = fn(claims_df, revisions, hot_rows=2)
-        assert bag(tuple(r) for r in plain.collect()) == bag(tuple(r) for r in split.collect())
-
-
-def test_number_rows_finds_hot_keys_from_a_sample(spark):
-    from pyspark.sql import functions as F
-
-    from chronicle.operators.ranking import number_rows
-
-    # Made-up rows: key "a" has 3000 rows, far above the threshold of 200.
-    rows = [("a", i % 11, i) for i in range(3000)] + [(f"k{i}", 1, i) for i in range(50)]
-    df = spark.createDataFrame(rows, "k string, x int, y int")
-    got = number_rows(df, ["k"], [F.col("x").asc(), F.col("y").desc()], "n",
-                      hot_rows=200, pieces=5, count_out="c")
-    a = got.where("k = 'a'").collect()
-    assert sorted(r.n for r in a) == list(range(1, 3001)) and {r.c for r in a} == {3000}
-    first = min(a, key=lambda r: r.n)
-    assert (first.x, first.y) == (0, 2992)
-    assert {(r.n, r.c) for r in got.where("k <> 'a'").collect()} == {(1, 1)}
+    stacked = stack_revisions(read_table(spark, folder, "claims"), read_table(spark, folder, "claims_revision"))
+    near = {"older_amt": ("line_amt", 1), "newer_date": ("date", -1)}
+    plain, split = (
+        number_versions(stacked, ["claim", "line"], newest_first(), "version", split=rule, neighbours=near)
+        for rule in (None, F.lit(True))
+    )
+    assert bag(tuple(r) for r in plain.select(*sorted(plain.columns)).collect()) == bag(
+        tuple(r) for r in split.select(*sorted(plain.columns)).collect()
+    )

@@ -107,3 +107,22 @@ def test_upsert_ignores_order_batching_and_reruns(spark):
     assert current[(1, 1)] == (110.0, "B", 3)
     assert current[(1, 2)] == (210.0, "A", 1)
     assert current[(3, 1)] == (70.0, "C", 2)
+
+
+def test_quotes_inside_quoted_fields_are_doubled(spark, tmp_path):
+    # Made-up fills, written by hand.
+    (tmp_path / "fills.csv").write_text(
+        "patient_uuid,drug,prescriptiondate,mg,quantity,dosage\n"
+        'p1,"Drug ""XR"", tab",01/02/2021,5,10,1\n'
+    )
+    row = read_csv_checked(spark, str(tmp_path), "prescriptions").first()
+    assert tuple(row) == ("p1", 'Drug "XR", tab', "01/02/2021", 5, 10, 1)
+
+
+def test_revision_files_may_spell_the_order_column_either_way(spark, tmp_path):
+    folder = tmp_path / "two spellings"
+    folder.mkdir()
+    for name, order in (("a", "Revion_Order"), ("b", "revision_order")):
+        (folder / f"{name}.csv").write_text(f"claim,line,date,line_amt,fnd_cd,{order}\n1,2,2021-01-01,5.5,{name},3\n")
+    rows = read_claims_revision_csv(spark, str(folder)).select("fnd_cd", "revision_order").collect()
+    assert sorted(map(tuple, rows)) == [("a", 3), ("b", 3)]

@@ -92,3 +92,13 @@ def test_claim_streams(spark):
           claims_stream.read_versions(spark, f"{base}/v"))
     _same(claims_plans.current_lines(claims, revisions),
           claims_stream.read_current_state(spark, f"{base}/s"))
+
+
+def test_a_second_feed_with_its_own_checkpoint_is_kept(spark):
+    fills = read_table(spark, data_dir("sf0.001"), "prescriptions")
+    base = fresh_folder(spark, "job")
+    for n, wave in enumerate(_waves(fills)):
+        feed = fresh_folder(spark, "feed")
+        wave.write.mode("append").parquet(feed)
+        rx_stream.run_daily_usage(spark, feed, f"{base}/out", f"{base}/checkpoint{n}")
+    _same(prescriptions.daily_usage(prescriptions.parse_dates(fills)), rx_stream.read_daily_usage(spark, f"{base}/out"))
