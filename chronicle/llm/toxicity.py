@@ -179,14 +179,18 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str
     ).schema
 
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = shared.value
+        own, known = shared.value, {}
         for frame in slices(frames, column=text_column):
+            known.clear()  # copies of a text in one slice are searched once
             row, term, count = _term_counts(frame[[text_column]].set_axis(["text"], axis=1), own.terms)
             scores, evidence = np.full(len(frame), own.usual), [np.empty(0, np.int64)] * len(frame)
             cut = np.searchsorted(row, np.arange(len(frame) + 1))
             for n in np.unique(row[term < len(own.terms)]):
                 at = slice(cut[n], cut[n + 1])
-                scores[n], evidence[n] = own.score(term[at].astype(np.int64), count[at], k)
+                key = term[at].tobytes() + count[at].tobytes()
+                if key not in known:
+                    known[key] = own.score(term[at].astype(np.int64), count[at], k)
+                scores[n], evidence[n] = known[key]
             yield frame.assign(score=scores, predicted=(scores >= 0.5).astype(int), evidence=evidence)
 
     return documents.select(*kept).mapInPandas(scored, kind)
