@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronicle.llm.words import slices
 from chronicle.sources.tables import read_table
 
 BLANK = "▁".encode()
@@ -205,22 +206,25 @@ class Pieces:
         ids[ids == _UNKNOWN] = self.bytes_ids[data[spot[ids == _UNKNOWN]]]
         return ids, np.bincount(owner, counts, minlength=len(words)).astype(np.int64)
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text; none for a NULL or empty one."""
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text starts (one entry more than texts).
+
+        A NULL or empty text has none.
+        """
         words, sizes = [], []
         for text in texts:
             own = re.findall(rb" *[^ ]+| +", b" " + text.encode().replace(BLANK, b" ")) if text else []
             words += own
             sizes.append(len(own))
         if not words:
-            return [np.empty(0, np.int32) for _ in texts]
+            return np.empty(0, np.int32), np.zeros(len(texts) + 1, np.int64)
         column = np.empty(len(words), dtype=object)
         column[:] = words
         codes, distinct = pd.factorize(column)
         ids, counts = self._encode_words(distinct)
         starts = np.cumsum(counts) - counts
         out = ids[_ragged(starts[codes], counts[codes])].astype(np.int32)
-        return np.split(out, np.r_[0, np.cumsum(counts[codes])][np.cumsum(sizes)[:-1]])
+        return out, np.r_[0, np.cumsum(counts[codes])][np.r_[0, np.cumsum(sizes)]]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids. The blank that encoding puts first is taken off."""
@@ -232,22 +236,43 @@ def _read_model(path: str | None) -> bytes:
         return file.read()
 
 
-def encode_pieces(documents: DataFrame, model: str | None = None, text_column: str = "text") -> DataFrame:
+def _parts(batches: Iterable[pa.RecordBatch], column: str, size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of each hold about ``size`` bytes. A text is never cut."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes.astype(np.int64) + 1) // size
+        cuts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(part)]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            yield batch.slice(start, end - start)
+
+
+def encode_pieces(
+    documents: DataFrame, model: str | None = None, text_column: str = "text", decoded: str | None = None
+) -> DataFrame:
     """All columns, with ``pieces``, the ids of the text's SentencePiece encoding.
 
     ``model`` is the path of a byte-pair model, by default the one in the
     folder TOKENIZER_DIR. The ids equal those of the sentencepiece library.
-    NULL and empty texts have no pieces.
+    NULL and empty texts have no pieces. ``decoded`` names a column for the
+    text that the pieces decode to, which saves a pass of its own.
     """
     shared = documents.sparkSession.sparkContext.broadcast(Pieces(_read_model(model)))
 
-    def encoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames, 8_000_000, text_column):
-            texts = [text if isinstance(text, str) else None for text in frame[text_column]]
-            yield frame.assign(pieces=shared.value.encode(texts))
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _parts(batches, text_column):
+            ids, starts = shared.value.encode(batch.column(text_column).to_pylist())
+            columns = {**dict(zip(batch.schema.names, batch.columns, strict=True)),
+                       "pieces": pa.ListArray.from_arrays(starts.astype(np.int32), ids)}
+            if decoded:
+                ends = zip(starts[:-1], starts[1:], strict=True)
+                columns[decoded] = pa.array([shared.value.decode(ids[a:b]) for a, b in ends], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    rest = documents.drop("pieces")
-    return rest.mapInPandas(encoded, rest.withColumn("pieces", F.array().cast("array<int>")).schema)
+    rest = documents.drop("pieces", *[decoded] * bool(decoded))
+    out = rest.withColumn("pieces", F.array().cast("array<int>"))
+    if decoded:
+        out = out.withColumn(decoded, F.lit(None).cast("string"))
+    return rest.mapInArrow(encoded, out.schema)
 
 
 def decode_pieces(encoded: DataFrame, model: str | None = None, out: str = "decoded") -> DataFrame:
@@ -264,8 +289,8 @@ def decode_pieces(encoded: DataFrame, model: str | None = None, out: str = "deco
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of every document, and whether decoding them gives its text again."""
-    encoded = encode_pieces(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return decode_pieces(encoded).select(
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return encode_pieces(documents, decoded="decoded").select(
         "doc_id",
         F.size("pieces").alias("n_pieces"),
         "pieces",

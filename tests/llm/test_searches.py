@@ -7,7 +7,7 @@ import numpy as np
 import sentencepiece
 
 from chronicle.llm.nearest_vectors import nearest_vectors
-from chronicle.llm.pieces import Pieces
+from chronicle.llm.pieces import Pieces, decode_pieces, encode_pieces
 
 
 def test_nearest_vectors_equal_brute_force_with_ties(spark):
@@ -37,7 +37,19 @@ def test_pieces_equal_the_library():
     texts = ["".join(draw.choices("ab e tthin  .\n=-é日🎉", k=draw.randint(1, 60))) for _ in range(3000)]
     texts += ["", " ", "  a  b ", "a" * 5000, "x\t　y", "\x00", " " * 40 + "x", "<s> <0x41>"]
     pieces = Pieces(model)
-    encoded = pieces.encode(texts)
+    ids, starts = pieces.encode(texts)
+    encoded = np.split(ids, starts[1:-1])
     assert [list(ids) for ids in encoded] == library.encode(texts)
     assert [pieces.decode(ids) for ids in encoded] == texts
-    assert [len(ids) for ids in pieces.encode([None, ""])] == [0, 0]
+    assert [len(part) for part in pieces.encode([None, ""])] == [0, 3]
+
+
+def test_pieces_of_a_table_decode_to_its_texts(spark):
+    texts = ["a line\nand more", None, "", "é日🎉 " * 3000, "a line\nand more"]
+    table = spark.createDataFrame([(n, t, "x") for n, t in enumerate(texts)], "id long, text string, pieces string")
+    rows = sorted(encode_pieces(table, decoded="again").collect())
+    assert [r.again for r in rows] == [t or "" for t in texts]
+    assert [len(r.pieces) > 0 for r in rows] == [bool(t) for t in texts]
+    apart = decode_pieces(encode_pieces(table)).collect()
+    assert [r.decoded for r in sorted(apart)] == [r.again for r in rows]
+    assert encode_pieces(table.where("false"), decoded="text2").collect() == []
