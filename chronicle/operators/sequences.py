@@ -8,19 +8,10 @@ calling them.
 
 from __future__ import annotations
 
-from datetime import date as _date
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    IntegerType,
-    LongType,
-    StructField,
-    StructType,
-)
 
 
 def _not_null(cols: list[str]):
@@ -97,9 +88,6 @@ def split_episodes(
     ).drop("_start")
 
 
-_EPOCH = _date(1970, 1, 1)
-
-
 def anchored_windows(
     daily: DataFrame,
     keys: list[str],
@@ -113,78 +101,53 @@ def anchored_windows(
 
     Window 1 starts at the key's earliest date and covers it and the next
     ``span_days - 1`` days; each later window starts at the first date after
-    the previous window ends. The rule is sequential, so the per-day totals
-    are hash-partitioned by key, sorted within each partition, and cut by a
-    pandas function that streams the partition's Arrow batches, carrying the
-    open window across batch boundaries. No key's rows are ever gathered
-    into one in-memory group.
+    the previous window ends. The rule is sequential, so each key's days are
+    gathered in order and folded into windows. A key has at most one row per
+    calendar day, which bounds the gathered array however many raw rows it has.
 
     ``daily`` carries, per (keys, date), a row count ``count_col``, a sum
     ``sum_col`` and ``sum_present_col``, the number of non-NULL summands.
     Returns keys, window_number, window_start, fills, total_usage.
     """
-    key_fields = [daily.schema[k] for k in keys]
-    out_schema = StructType(
-        [StructField(f.name, f.dataType, True) for f in key_fields]
-        + [
-            StructField("window_number", IntegerType(), True),
-            StructField("window_start", DateType(), True),
-            StructField("fills", LongType(), True),
-            StructField("total_usage", LongType(), True),
-        ]
+    day = F.struct(
+        F.unix_date(F.col(date)).alias("start"),
+        F.col(count_col).cast("long").alias("n"),
+        F.coalesce(F.col(sum_col).cast("long"), F.lit(0)).alias("total"),
+        F.col(sum_present_col).cast("long").alias("present"),
     )
-    slim = (
-        daily.select(
+    window = "struct<start:int,n:bigint,total:bigint,present:bigint>"
+
+    def state(closed, current):
+        return F.struct(closed.alias("closed"), current.alias("current")).cast(
+            f"struct<closed:array<{window}>,current:{window}>"
+        )
+
+    def add(windows, day):
+        current = windows["current"]
+        grown = F.struct(
+            current["start"].alias("start"),
+            *[(current[c] + day[c]).alias(c) for c in ("n", "total", "present")],
+        )
+        closed = F.concat(windows["closed"], F.array(current))
+        return F.when(day["start"] < current["start"] + span_days, state(windows["closed"], grown)).otherwise(
+            state(closed, day)
+        )
+
+    cut = F.aggregate(
+        F.slice("_days", 2, F.greatest(F.size("_days") - 1, F.lit(0))),
+        state(F.array().cast(f"array<{window}>"), F.get("_days", 0)),
+        add,
+        lambda windows: F.concat(windows["closed"], F.array(windows["current"])),
+    )
+    return (
+        daily.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(day)).alias("_days"))
+        .select(*keys, F.posexplode(cut).alias("_at", "_w"))
+        .select(
             *keys,
-            F.unix_date(F.col(date)).alias("_day"),
-            F.col(count_col).cast("long").alias("_n"),
-            F.coalesce(F.col(sum_col).cast("long"), F.lit(0)).alias("_s"),
-            F.col(sum_present_col).cast("long").alias("_p"),
+            (F.col("_at") + 1).alias("window_number"),
+            F.date_from_unix_date("_w.start").alias("window_start"),
+            F.col("_w.n").alias("fills"),
+            F.when(F.col("_w.present") > 0, F.col("_w.total")).alias("total_usage"),
         )
-        .repartition(*keys)
-        .sortWithinPartitions(*keys, "_day")
     )
-    names = [f.name for f in out_schema.fields]
-    epoch = _EPOCH
-
-    def frame(rows: list[tuple]) -> pd.DataFrame:
-        df = pd.DataFrame(rows, columns=names)
-        df["total_usage"] = pd.array(df["total_usage"].tolist(), dtype="Int64")
-        return df
-
-    # The function is shipped to Python workers by value: it refers only to
-    # local names, pandas and constants, not to this package.
-    def cut(batches):
-        open_key = None
-        number = start = end = fills = total = present = 0
-
-        def close():
-            return (*open_key, number, epoch + pd.Timedelta(days=int(start)), fills,
-                    total if present > 0 else None)
-
-        for pdf in batches:
-            out = []
-            key_values = list(zip(*[pdf[k].tolist() for k in keys]))
-            for key, day, n, s, p in zip(
-                key_values, pdf["_day"].tolist(), pdf["_n"].tolist(),
-                pdf["_s"].tolist(), pdf["_p"].tolist(),
-            ):
-                if key != open_key:
-                    if open_key is not None:
-                        out.append(close())
-                    open_key, number = key, 1
-                    start, end, fills, total, present = day, day + span_days - 1, 0, 0, 0
-                elif day > end:
-                    out.append(close())
-                    number += 1
-                    start, end, fills, total, present = day, day + span_days - 1, 0, 0, 0
-                fills += n
-                total += s
-                present += p
-            if out:
-                yield frame(out)
-        if open_key is not None:
-            yield frame([close()])
-
-    return slim.mapInPandas(cut, out_schema)
-

@@ -107,21 +107,26 @@ def latest_revision(claims: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def next_version(dated: DataFrame) -> DataFrame:
-    """Each date-versioned row with its claim's highest version plus one, 'Y' when the claim has no current row.
+def next_version(claims: DataFrame) -> DataFrame:
+    """Each base line with its claim's highest version plus one, 'Y' when the claim has no current row.
 
-    Per-claim facts come from one aggregate joined back, not a window, so a
-    claim with many lines is combined map-side.
+    Versions number the rows of a claim line from 1, so the highest one is the
+    row count of the claim's largest line, and every claim has a current row.
+    Rows without a claim match none. Two counts, combined before they are
+    shuffled, replace the numbering.
     """
-    per_claim = dated.where(F.col("claim").isNotNull()).groupBy("claim").agg(
-        F.max("version").alias("_max_version"),
-        F.max(F.when(F.col("current_version_flag") == "Y", 1).otherwise(0)).alias("_has_current"),
+    per_claim = (
+        claims.where(F.col("claim").isNotNull())
+        .groupBy(*KEYS)
+        .count()
+        .groupBy("claim")
+        .agg(F.max("count").alias("_max_version"))
     )
-    joined = left_join_split_nulls(dated.select(*BASE), per_claim, ["claim"])
+    joined = left_join_split_nulls(claims.select(*BASE), per_claim, ["claim"])
     return joined.select(
         *BASE,
         (F.coalesce(F.col("_max_version"), F.lit(0)) + 1).cast("int").alias("version"),
-        _yes_no(F.coalesce(F.col("_has_current"), F.lit(0)) == 0).alias("current_version_flag"),
+        _yes_no(F.col("_max_version").isNull()).alias("current_version_flag"),
     )
 
 
@@ -275,7 +280,7 @@ def claims_latest_revision(spark: SparkSession, folder: str) -> DataFrame:
 
 def claims_next_version(spark: SparkSession, folder: str) -> DataFrame:
     """Next version number per claim over the date-versioned base lines."""
-    return next_version(versions_by_date(read_table(spark, folder, "claims")))
+    return next_version(read_table(spark, folder, "claims"))
 
 
 def claims_amount_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ FORECAST_SCHEMA = (
     "station_id bigint, station_name string, year int, month int, "
     "last_month_cars double, forecast_cars double"
 )
-REPORT_SCHEMA = "split string, rows bigint, positive_rate double, accuracy double, auc double"
+SCORES = {"probability": "double", "predicted": "int", "label": "int"}
 
 
 def monthly_station_totals(enriched: DataFrame) -> DataFrame:
@@ -161,8 +162,7 @@ def forecast_backtest(station: DataFrame, parking_info: DataFrame) -> DataFrame:
 def refill_features(parsed: DataFrame, days: int = prescriptions.FOLLOW_UP_DAYS) -> DataFrame:
     """One row per patient and fill day with features and the label "refilled 1..days days later".
 
-    Fill days in the last ``days`` days of the data are left out: their label
-    is not yet known.
+    The label is NULL on the last ``days`` days of the data, where it is not yet known.
     """
     P, D = prescriptions.P, prescriptions.DATE
     daily = (
@@ -182,9 +182,8 @@ def refill_features(parsed: DataFrame, days: int = prescriptions.FOLLOW_UP_DAYS)
         .withColumn("prior_days", (F.row_number().over(w) - 1).cast("double"))
     )
     horizon = parsed.agg(F.max(D).alias("_end"))
-    feats = feats.crossJoin(F.broadcast(horizon)).where(
-        F.datediff(F.col("_end"), F.col(D)) >= days
-    )
+    feats = feats.crossJoin(F.broadcast(horizon))
+    known = F.datediff(F.col("_end"), F.col(D)) >= days
     return feats.select(
         P,
         D,
@@ -195,51 +194,56 @@ def refill_features(parsed: DataFrame, days: int = prescriptions.FOLLOW_UP_DAYS)
         F.coalesce("prev_gap", F.lit(-1.0)).alias("prev_gap"),
         F.col("prev_gap").isNull().cast("double").alias("first_day"),
         F.log1p("prior_days").alias("log_prior_days"),
-        F.when(F.col("next_gap") <= days, 1.0).otherwise(0.0).alias("label"),
+        F.when(known, F.when(F.col("next_gap") <= days, 1.0).otherwise(0.0)).alias("label"),
     )
 
 
-def refill_model_report(parsed: DataFrame, days: int = prescriptions.FOLLOW_UP_DAYS) -> DataFrame:
-    """Fit a logistic model on earlier fill days and report its accuracy on later, held-out days.
+def score_refills(parsed: DataFrame, days: int = prescriptions.FOLLOW_UP_DAYS) -> DataFrame:
+    """Recent fill days with the probability that the patient fills again within ``days`` days.
 
-    The split is by date at the 80th percentile of fill days, so the test
-    days all come after the training days.
+    Scored are the fill days from the 80th percentile of those with a known
+    label onwards, up to the newest ones, whose ``label`` is still NULL. The
+    logistic model learns from fill days more than ``days`` days earlier, so
+    no training label looks into the scored period. Without such days there is
+    nothing to learn from, and the result is empty.
     """
-    data = refill_features(parsed, days).withColumn("_day", F.unix_date(prescriptions.DATE))
-    cut = data.approxQuantile("_day", [0.8], 0.001)
-    if not cut:
-        # No fill day old enough to know its label: nothing to learn from.
-        return parsed.sparkSession.createDataFrame([], REPORT_SCHEMA)
+    P, D = prescriptions.P, prescriptions.DATE
+    data = refill_features(parsed, days).withColumn("_day", F.unix_date(D))
+    cut = data.where("label is not null").approxQuantile("_day", [0.8], 0.001)
+    start = cut[0] if cut else float("inf")
     cols = ["fills", "drugs", "supply_days", "mean_mg", "prev_gap", "first_day", "log_prior_days"]
-    assembled = (
-        VectorAssembler(inputCols=cols, outputCol="features")
-        .transform(data)
-        .select("_day", "features", "label")
-    )
+    assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(data)
     # The optimizer passes over the training rows once per iteration; keep the
     # features materialised (memory, spilling to disk) instead of re-deriving them.
-    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
+    train = assembled.where(F.col("_day") < start - days).select("features", "label")
+    train = train.where("label is not null").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train = assembled.where(F.col("_day") < cut[0])
-        test = assembled.where(F.col("_day") >= cut[0])
-        model = LogisticRegression(maxIter=25, regParam=0.01).fit(train)
-        evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
-        rows = []
-        for split, part in (("train", train), ("test", test)):
-            pred = model.transform(part)
-            stats = pred.agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.avg("label").alias("positive_rate"),
-                F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-            ).first()
-            rows.append(
-                (split, int(stats["rows"]), float(stats["positive_rate"] or 0.0),
-                 float(stats["accuracy"] or 0.0), float(evaluator.evaluate(pred)))
+        if not cut or train.isEmpty():
+            return parsed.sparkSession.createDataFrame([], parsed.select(P, D).schema).select(
+                P, D, *[F.lit(None).cast(kind).alias(c) for c, kind in SCORES.items()]
             )
+        model = LogisticRegression(maxIter=25, regParam=0.01).fit(train)
     finally:
-        assembled.unpersist()
-    spark = parsed.sparkSession
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+        train.unpersist()
+    return model.transform(assembled.where(F.col("_day") >= start)).select(
+        P,
+        D,
+        vector_to_array("probability")[1].alias("probability"),
+        F.col("prediction").cast("int").alias("predicted"),
+        F.col("label").cast("int").alias("label"),
+    )
+
+
+def refill_quality(scored: DataFrame) -> DataFrame:
+    """One row: the share of refills, accuracy and area under the ROC curve over scored days with a label."""
+    known = scored.where("label is not null").withColumn("label", F.col("label").cast("double"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", metricName="areaUnderROC")
+    return known.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("label").alias("positive_rate"),
+        F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"),
+        F.lit(evaluator.evaluate(known)).alias("auc"),
+    )
 
 
 def parking_occupancy_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,5 +252,5 @@ def parking_occupancy_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rx_refill_within_30_days_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out quality of a refill-within-30-days classifier."""
-    return refill_model_report(prescriptions.parse_dates(read_table(spark, folder, "prescriptions")))
+    """Recent fill days with the predicted probability of another fill within 30 days."""
+    return score_refills(prescriptions.parse_dates(read_table(spark, folder, "prescriptions")))

@@ -72,7 +72,7 @@ def test_overlay_and_latest_revision(tables):
 
 def test_next_version_and_current_state(tables):
     claims, revisions = tables
-    nv = cl.next_version(cl.versions_by_date(claims)).collect()
+    nv = cl.next_version(claims).collect()
     got = {(r.claim, r.line_amt): (r.version, r.current_version_flag) for r in nv}
     assert got[(1, 100.0)] == (2, "N")
     assert got[(2, 50.0)] == (3, "N")
