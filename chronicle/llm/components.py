@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from chronicle.llm.scratch import written
@@ -53,63 +51,87 @@ def _directed(links: DataFrame) -> DataFrame:
     )
 
 
-def link_buckets(
-    members: DataFrame,
-    confirm: Callable[[DataFrame], DataFrame],
-    sketches: DataFrame,
-    close: Callable[[str, str], Column],
-) -> DataFrame:
-    """Components ``(node, component)`` of the confirmed links between members of the same bucket.
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """The distinct ``(key, node)`` of ``members`` whose key has several nodes, written as a table."""
+    keys = members.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    return written(members.join(keys.select("key"), "key", "left_semi").distinct())
+
+
+def link_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Components ``(node, component)`` of the similar sets among members of the same bucket.
 
-    ``members`` holds distinct ``(key, node)``. ``confirm`` returns those of the
-    pairs ``(a, b)`` it is given that are links. Not all pairs are tried:
+    ``members`` comes from ``shared_buckets``; ``sets`` holds ``own``, the array
+    of distinct shingle hashes, for each of its nodes. Sets with a Jaccard
+    similarity of ``percent`` / 100 or more are linked. Not all pairs are tried:
 
-    1. Each member is paired with its bucket's smallest node only, and the
-       links found are joined into components.
-    2. Members outside a bucket's largest component are then paired with one
-       member of it, a different one in each bucket, and joined again. Large
-       groups of copies are one component by then.
-    3. Only members of one bucket that are still in different components are
-       left to compare, and the largest component not within itself.
-       ``close(a, b)`` compares the columns ``a`` and ``b``, structs of the
-       nodes' rows in ``sketches``, and must hold for links.
+    1. Each member is compared with its bucket's centre only, and the links found
+       are joined into components. The centre is the node with the most company
+       in all its buckets: the text that a group of altered copies stems from
+       shares more buckets than the copies do.
+    2. Links between members of one bucket that are still in different
+       components are found by their rare shingles, see ``_across``.
 
     So every link between members of a bucket lies within a component.
     """
-    buckets = members.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("size")).where("size > 1")
-    members = written(members.join(buckets, "key").drop("size"))
-    tried = written(members.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct())
-    links = written(confirm(tried))
-
-    placed = _outside(members, links)
-    some = placed.where("part = main").groupBy("key").agg(F.min_by("node", F.xxhash64("key", "node")).alias("centre"))
-    again = placed.where("part != main").join(some, "key").select(
-        F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")
+    sizes = members.groupBy("key").agg(F.count("*").alias("size"))
+    # A hash breaks ties, so that buckets with the same members agree on a centre.
+    company = 1024 * F.sum("size") + F.pmod(F.xxhash64("node"), F.lit(1024))
+    company = members.join(sizes, "key").groupBy("node").agg(company.alias("company"))
+    centres = members.join(company, "node").groupBy("key").agg(F.max_by("node", "company").alias("centre"))
+    tried = (
+        members.join(centres, "key")
+        .where("node != centre")
+        .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
+        .distinct()
     )
-    again = written(again.distinct().join(tried, ["a", "b"], "left_anti"))
-    tried, links = tried.union(again), written(links.union(confirm(again)))
+    links = written(_similar(tried, sets, percent))
+    undecided = _outside(members, links).select("node", "part").distinct()
+    return connected_components(links.union(_similar(_across(undecided, sets, percent), sets, percent)))
 
-    undecided = written(
-        _outside(members, links).join(
-            sketches.select("node", F.struct(*[c for c in sketches.columns if c != "node"]).alias("sketch")), "node"
-        )
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose whole sets are similar enough."""
+    common = F.size(F.array_intersect("own", "others"))
+    return (
+        pairs.join(sets.select(F.col("node").alias("a"), "own"), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("own").alias("others")), "b")
+        .where(100 * common >= percent * (F.size("own") + F.size("others") - common))
+        .select("a", "b")
     )
-    rest = undecided.where("part != main").select(
-        "key", F.col("node").alias("other"), F.col("part").alias("other_part"), F.col("sketch").alias("other_sketch")
+
+
+def _across(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different parts that can be similar, by the first shingle they share.
+
+    Shingles are ordered from rare to frequent, alike in all sets. Sets of sizes
+    s and t have at most the shingles from their first shared one on in common,
+    and need ``percent`` (s + t) / (100 + ``percent``) of them. So altered copies
+    of one text that differ too much meet only where they share a change.
+    """
+    own = nodes.join(sets, "node").select("node", "part", F.size("own").alias("size"), F.explode("own").alias("shingle"))
+    counts = own.groupBy("shingle").agg(F.count("*").alias("n"))
+    ordered = F.sort_array(F.collect_list(F.struct("n", "shingle")))
+    first = written(
+        own.join(counts, "shingle")
+        .groupBy("node", "part", "size")
+        .agg(ordered.alias("own"))
+        .select("node", "part", "size", F.posexplode("own").alias("place", "shingle"))
+        .where((100 * F.col("place") <= (100 - percent) * F.col("size")) & (F.col("shingle.n") > 1))
+        .select("node", "part", "size", "place", F.col("shingle.shingle").alias("shingle"))
     )
-    across = (
-        undecided.withColumnRenamed("key", "own_key")
-        .join(
-            rest,
-            (F.col("own_key") == F.col("key"))
-            & (F.col("part") != F.col("other_part"))
-            & ((F.col("part") == F.col("main")) | (F.col("node") < F.col("other")))
-            & close("sketch", "other_sketch"),
+    # The smaller set of a pair must share one of still fewer shingles.
+    smaller = first.where((100 + percent) * F.col("place") <= (100 - percent) * F.col("size")).alias("x")
+    larger = first.alias("y")
+    left = F.least(F.expr("x.size - x.place"), F.expr("y.size - y.place"))
+    return (
+        smaller.join(
+            larger,
+            F.expr("x.shingle = y.shingle and x.part != y.part and x.size <= y.size")
+            & ((100 + percent) * left >= percent * F.expr("x.size + y.size")),
         )
-        .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"))
+        .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
         .distinct()
     )
-    return connected_components(links.union(confirm(across.join(tried, ["a", "b"], "left_anti"))))
 
 
 def _outside(members: DataFrame, links: DataFrame) -> DataFrame:

@@ -7,18 +7,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronicle.llm.components import link_buckets
+from chronicle.llm.components import link_buckets, shared_buckets
 from chronicle.llm.scratch import written
 from chronicle.llm.words import LOWER, run_hashes, slices, word_hashes
 from chronicle.sources.tables import read_table
 
 BANDS, ROWS = 32, 5
-# Of the 128 signature bits, two texts at the threshold differ in about 13 and
-# unrelated ones in about 64. At most 40 loses no link in practice.
-DIFFERENT_BITS = 40
 
 
 def shingle_sets(texts: pd.Series, words: int) -> Iterator[np.ndarray]:
@@ -53,39 +50,26 @@ def _signatures(words: int):
             out = []
             for node, shingles in zip(frame["node"], shingle_sets(frame["text"], words), strict=True):
                 if not len(shingles):
-                    out.append((node, 0, None, None, None, None, None))
+                    out.append((node, 0, None, None, None))
                     continue
                 least = minima(shingles).astype(np.uint64)
                 keys = bands.copy()
                 for column in least.reshape(BANDS, ROWS).T:
                     keys = run_hashes(np.stack([keys, column]).T.ravel(), 2)[::2]
-                odd = (least[:128] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(63)
-                bits = np.packbits(odd.astype(np.uint8)).view(np.int64)
                 same = np.frombuffer(hashlib.md5(shingles.tobytes()).digest(), np.int64)
-                out.append((node, len(shingles), *same, *bits, keys.view(np.int64)))
-            yield pd.DataFrame(out, columns=["node", "n_shingles", "set1", "set2", "bits1", "bits2", "bands"])
+                out.append((node, len(shingles), *same, keys.view(np.int64)))
+            yield pd.DataFrame(out, columns=["node", "n_shingles", "set1", "set2", "bands"])
 
     return rows
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole shingle sets are similar enough."""
-    both = pairs.join(texts.select(F.col("node").alias("a"), "text"), "a").join(
-        texts.select(F.col("node").alias("b"), F.col("text").alias("other")), "b"
-    )
-
-    def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sets(words: int):
+    def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames):
-            # Many pairs share an end, whose set is then made once.
-            ends = frame.drop_duplicates("b")
-            others = dict(zip(ends["b"], shingle_sets(ends["other"], words), strict=True))
-            near = []
-            for b, own in zip(frame["b"], shingle_sets(frame["text"], words), strict=True):
-                common = len(np.intersect1d(own, others[b], assume_unique=True))
-                near.append(100 * common >= percent * (len(own) + len(others[b]) - common))
-            yield frame.loc[near, ["a", "b"]]
+            own = [shingles.view(np.int64) for shingles in shingle_sets(frame["text"], words)]
+            yield pd.DataFrame({"node": frame["node"].to_numpy(), "own": own})
 
-    return both.mapInPandas(check, "a long, b long")
+    return rows
 
 
 def near_duplicates(
@@ -100,8 +84,8 @@ def near_duplicates(
     1. Documents with equal sets are one class; only its smallest id goes on.
     2. 32 bands of 5 universal hash minima each bring similar sets together:
        a pair at 0.8 misses all bands with a chance of 3 in a million.
-    3. Members of a band's bucket are compared by signature and then on whole
-       sets, and the links found are joined into components. ``link_buckets``
+    3. Members of a band's bucket are compared on whole sets, and the links
+       found are joined into components. ``link_buckets``
        tells how large groups of copies do without all pairs.
 
     NULL, empty and blank texts have no shingles and no links. A NULL id is kept
@@ -111,7 +95,7 @@ def near_duplicates(
     signed = written(
         texts.mapInPandas(
             _signatures(words),
-            "node long, n_shingles long, set1 long, set2 long, bits1 long, bits2 long, bands array<long>",
+            "node long, n_shingles long, set1 long, set2 long, bands array<long>",
         )
     )
     filled = signed.where("n_shingles > 0 and node is not null")
@@ -120,22 +104,11 @@ def near_duplicates(
         filled.join(classes.where("copies > 1"), ["set1", "set2"]).where("node != class").select("node", "class")
     )
     single = filled.join(copies, "node", "left_anti")
-    members = single.select(F.explode("bands").alias("key"), "node")
     # Only texts that share a band with another are compared. They grow with the
     # documents, so they are joined by a shuffle at every size.
-    shared = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = written(members.join(shared.drop("size"), "key"))
-    near = written(texts.join(members.select("node").distinct().hint("merge"), "node", "left_semi"))
-
-    def close(a: str, b: str) -> Column:
-        return sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in ("bits1", "bits2")) <= DIFFERENT_BITS
-
-    final = link_buckets(
-        members,
-        lambda pairs: _confirmed(pairs, near, words, percent),
-        single.select("node", "bits1", "bits2"),
-        close,
-    )
+    members = shared_buckets(single.select(F.explode("bands").alias("key"), "node"))
+    near = texts.join(members.select("node").distinct().hint("merge"), "node", "left_semi").dropDuplicates(["node"])
+    final = link_buckets(members, written(near.mapInPandas(_sets(words), "node long, own array<long>")), percent)
 
     grouped = copies.withColumnRenamed("class", "near").join(
         final.withColumnRenamed("node", "near"), "near", "left"
