@@ -51,21 +51,30 @@ def _seed_rows(passing: np.ndarray | None = None):
 
 
 def _overlap(same: np.ndarray) -> tuple[int, int]:
-    """The stretch with the largest sum when an equal word counts 1 and another -4: at least 80 % are equal."""
+    """The longest stretch from one equal word to another in which at least 80 % are equal.
+
+    That is so where the sum is not negative when an equal word counts 1 and another -4.
+    """
+    at = np.flatnonzero(same)
+    if not len(at):
+        return 0, 0
     sums = np.r_[0, np.cumsum(np.where(same, 1, -4))]
-    gain = sums - np.minimum.accumulate(sums)
-    end = int(gain.argmax())
-    return int(sums[:end].argmin()) if end else 0, end
+    # The first start whose sum is no higher than that at the end is the furthest one for this end.
+    lowest = np.minimum.accumulate(sums[at])
+    starts = at[np.searchsorted(-lowest, -sums[at + 1])]
+    longest = int((at - starts).argmax())
+    return int(starts[longest]), int(at[longest]) + 1
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     least: int = 13) -> DataFrame:
     """``(id, item_id, start, end, n_same)`` for each document and benchmark item it shares a passage with.
 
-    A passage is a stretch of at least ``least`` words, or the whole item if
-    that is shorter, at least 80 % of them the same in the same order, with
-    other words in place of the rest. ``start`` and ``end`` count the
-    document's words from 0. Letter case and ASCII punctuation don't matter.
+    A passage is the whole item, or a stretch of at least ``least`` words from
+    one shared word to another. At least 80 % of its words are the same in the
+    same order, with other words in place of the rest. ``start`` and ``end``
+    count the document's words from 0, from the first shared word to the last.
+    Letter case and ASCII punctuation don't matter.
 
     1. Each mask hashes the words that it counts, at every place of every item
        and document, so that a substitution leaves other masks' hashes alone.
@@ -110,7 +119,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str =
                 shared = passage[first - offset : len(own) - offset]
                 same = own[first : first + len(shared)] == shared
                 start, end = _overlap(same)
-                if end - start >= min(least, len(passage)):
+                whole = len(same) == len(passage) and 5 * same.sum() >= 4 * len(same)
+                if whole or end - start >= least:
                     rows.append((node, item, first + start, first + end, same[start:end].sum()))
             yield pd.DataFrame(rows, columns=["node", "item_id", "start", "end", "n_same"])
 

@@ -5,9 +5,10 @@ All texts, labels and credentials here are made up for these tests.
 
 import random
 
+import numpy as np
 import pytest
 
-from chronicle.llm.benchmark_leaks import benchmark_leaks
+from chronicle.llm.benchmark_leaks import _overlap, benchmark_leaks
 from chronicle.llm.components import connected_components
 from chronicle.llm.languages import learn_languages, predict_languages
 from chronicle.llm.licences import notice_blocks, phrase_places
@@ -85,6 +86,35 @@ def test_benchmark_leaks_tolerate_substitutions_only(spark):
     assert (found[0].start, found[0].end, found[0].n_same) == (2, 42, 40)
 
 
+def test_benchmark_leaks_with_one_word_replaced_anywhere(spark):
+    items = [words(20, 15), words(21, 13)]
+    texts = [
+        " ".join(words(22, 5) + item[:at] + ["changed"] + item[at + 1 :] + words(23, 5))
+        for item in items
+        for at in range(len(item))
+    ]
+    table = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id long, text string")
+    found = sorted(benchmark_leaks(documents(spark, texts), table).collect())
+    assert [(r.doc_id, r.item_id, r.n_same) for r in found] == [
+        (n, int(n >= 15), 14 if n < 15 else 12) for n in range(28)
+    ]
+
+
+def test_the_overlap_is_the_longest_stretch_of_all():
+    draw = random.Random(24)
+    for _ in range(300):
+        same = np.array([draw.random() < 0.75 for _ in range(draw.randrange(30))], bool)
+        lengths = [
+            end - start
+            for end in range(len(same) + 1)
+            for start in range(end)
+            if same[start] and same[end - 1] and 5 * same[start:end].sum() >= 4 * (end - start)
+        ]
+        start, end = _overlap(same)
+        assert end - start == max(lengths, default=0)
+        assert 5 * same[start:end].sum() >= 4 * (end - start)
+
+
 def test_phrases_and_notices(spark):
     notice = "Permission is hereby granted,\nfree of charge, to any person obtaining a copy of this software!"
     texts = ["The MIT-License, mit license", notice, None, "permit license", "mit mit license"]
