@@ -76,6 +76,19 @@ def test_repeated_lines_keep_the_first_of_similar_ones(spark):
     assert [r.text for r in rows] == [texts[0], "another line\n", None, "", "\nlast"]
 
 
+def test_repeated_lines_compare_long_words_whole(spark):
+    texts = ["internationalization", "internationalisation", "acgtacgtacgtttgacca", "acgtacgtacgtcagtgga", "abc", "abd", "ABC"]
+    rows = sorted(without_repeated_lines(documents(spark, texts)).collect())
+    assert [r.n_removed for r in rows] == [0, 0, 0, 0, 0, 0, 1]
+
+
+def test_repeated_lines_find_copies_with_one_word_replaced(spark):
+    lines = [words(n, 20) for n in range(30, 50)]
+    changed = [line[:n] + ["other"] + line[n + 1 :] for n, line in enumerate(lines)]
+    rows = sorted(without_repeated_lines(documents(spark, [" ".join(line) for line in lines + changed])).collect())
+    assert [r.n_removed for r in rows] == [0] * 20 + [1] * 20
+
+
 def test_benchmark_leaks_tolerate_substitutions_only(spark):
     item = words(9, 40)
     changed = [w if n % 8 else "changed" for n, w in enumerate(item)]
