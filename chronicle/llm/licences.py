@@ -62,7 +62,8 @@ def phrase_places(documents: DataFrame, text_column: str = "text", phrases: dict
     first = [_n_words(F.element_at(part, 1)) for part in parts]
     last = [F.col("n_words") - _n_words(F.element_at(part, -1)) for part in parts]
     return (
-        documents.withColumn("spaced", _spaced(F.coalesce(text_column, F.lit(""))))
+        # No place is at the very start, where cutting would leave no part before it.
+        documents.withColumn("spaced", F.concat(F.lit("."), _spaced(F.coalesce(text_column, F.lit("")))))
         .withColumns(columns)
         .withColumns(
             {

@@ -128,6 +128,14 @@ def test_the_overlap_is_the_longest_stretch_of_all():
         assert 5 * same[start:end].sum() >= 4 * (end - start)
 
 
+def test_phrases_at_the_start_of_a_text(spark):
+    texts = ["MIT License\n\nmit license", "apache license", "(CC-BY) or the MIT license"]
+    places = sorted(phrase_places(documents(spark, texts)).collect())
+    assert [(r.n_words, r.n_base, r.first_word, r.last_word, r.base) for r in places] == [
+        (4, 2, 0, 2, ["mit"]), (2, 1, 0, 0, ["apache"]), (6, 2, 0, 4, ["cc-by", "mit"]),
+    ]
+
+
 def test_phrases_and_notices(spark):
     notice = "Permission is hereby granted,\nfree of charge, to any person obtaining a copy of this software!"
     texts = ["The MIT-License, mit license", notice, None, "permit license", "mit mit license"]
