@@ -11,7 +11,7 @@ import pytest
 from chronicle.llm.benchmark_leaks import _overlap, benchmark_leaks
 from chronicle.llm.components import connected_components
 from chronicle.llm.languages import learn_languages, predict_languages
-from chronicle.llm.licences import notice_blocks, phrase_places
+from chronicle.llm.licences import NOTICES, notice_blocks, phrase_places
 from chronicle.llm.near_duplicates import near_duplicates
 from chronicle.llm.repeated_lines import without_repeated_lines
 from chronicle.llm.repeated_passages import repeated_passages
@@ -147,6 +147,15 @@ def test_phrases_and_notices(spark):
     assert [(r.doc_id, r.block, r.label) for r in found] == [(0, 1, "mit")]
 
 
+def test_later_paragraphs_of_a_notice_are_found_alone(spark):
+    texts = [paragraph for paragraphs in NOTICES.values() for paragraph in paragraphs[1:]]
+    labels = [label for label, paragraphs in NOTICES.items() for _ in paragraphs[1:]]
+    texts.append(" ".join(NOTICES["gpl"]))
+    found = notice_blocks(documents(spark, texts)).collect()
+    assert {(n, label, 1.0) for n, label in enumerate([*labels, "gpl"])} <= {(r.doc_id, r.label, r.share) for r in found}
+    assert len({(r.doc_id, r.label) for r in found}) == len(found)
+
+
 def test_secrets_are_scanned_once_for_each_content(spark):
     ledger = new_path(spark)
     texts = ["é token = 'abcdefgh1'", "é token = 'abcdefgh1'", None, "token: short"]
