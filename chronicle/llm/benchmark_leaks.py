@@ -15,33 +15,49 @@ from chronicle.sources.tables import read_table
 
 # 1: the word counts, 0: it may differ.
 MASKS = ("11101011", "110100111", "1011001101")
+# Runs of words for short items: those of under 8 words as a whole, those of 8 and 9 by their first and last 4.
+RUNS = tuple("1" * length for length in range(1, 8))
 FILTER_BITS = 2**25
 
 
-def seeds(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the counted words under each mask at each place of each text, and those places."""
+def seeds(words: np.ndarray, starts: np.ndarray, masks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the counted words under each mask at each place of each text, those places, and a run's length or 0."""
     ends = np.repeat(starts[1:], np.diff(starts))
-    hashes, places = [], []
-    for number, mask in enumerate(MASKS):
+    hashes, places, runs = [], [], []
+    for mask in masks:
         at = np.flatnonzero(np.arange(len(words)) + len(mask) <= ends)
-        seed = np.full(len(at), number + 1, np.uint64)
+        seed = np.full(len(at), int(mask, 2), np.uint64)
         for skip, counts in enumerate(mask):
             if counts == "1":
                 seed = mixed(seed, words[at + skip])
         hashes.append(seed)
         places.append(at)
-    return np.concatenate(hashes), np.concatenate(places)
+        runs.append(np.full(len(at), len(mask) if mask in RUNS else 0))
+    return np.concatenate(hashes), np.concatenate(places), np.concatenate(runs)
 
 
-def _seed_rows(passing: np.ndarray | None = None):
+def _item_seeds(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in slices(frames):
+        words, starts = word_hashes(frame["text"], PLAIN)
+        seed, place, run = seeds(words, starts, MASKS + RUNS)
+        owner = np.searchsorted(starts, place, side="right") - 1
+        size, place = np.diff(starts)[owner], place - starts[owner]
+        half = (run == 4) & (size >= 8) & (size <= 9) & ((place == 0) | (place == size - 4))
+        rows = pd.DataFrame(
+            {"node": frame["node"].to_numpy(np.int64)[owner], "seed": seed.view(np.int64), "place": place, "run": run,
+             "whole": run == size}
+        )
+        yield rows[(run == 0) | (run == size) | half]
+
+
+def _document_seeds(passing: np.ndarray, masks: tuple[str, ...]):
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames):
             words, starts = word_hashes(frame["text"], PLAIN)
-            seed, place = seeds(words, starts)
-            if passing is not None:
-                slot = seed % np.uint64(FILTER_BITS)
-                hit = (passing[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-                seed, place = seed[hit], place[hit]
+            seed, place, _ = seeds(words, starts, masks)
+            slot = seed % np.uint64(FILTER_BITS)
+            hit = (passing[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+            seed, place = seed[hit], place[hit]
             owner = np.searchsorted(starts, place, side="right") - 1
             yield pd.DataFrame(
                 {"node": frame["node"].to_numpy(np.int64)[owner], "seed": seed.view(np.int64), "place": place - starts[owner]}
@@ -83,15 +99,18 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str =
        More items than it can hold let more hashes through, and lose none.
     3. Item and document are laid over each other at each hit and compared.
 
-    Items of under 8 words are too short to tell a leak from chance and take no
-    part, nor do rows with a NULL id or text. Items with equal text are
-    reported under their smallest id.
+    Items of under 8 words count only where a document holds them word for word;
+    documents are searched for such short runs only if there are such items.
+    Rows with a NULL id or text take no part. Items with equal text are reported
+    under their smallest id.
     """
     items = written(
         benchmark.dropna(subset=["item_id", "text"]).groupBy("text").agg(F.min("item_id").cast("long").alias("node"))
     )
     kind = "node long, seed long, place long"
-    wanted = written(items.mapInPandas(_seed_rows(), kind))
+    wanted = written(items.mapInPandas(_item_seeds, f"{kind}, run int, whole boolean"))
+    # At most one row for each length of a run.
+    runs = tuple("1" * row["run"] for row in wanted.where("run > 0").select("run").distinct().collect())
     slot = F.col("seed").bitwiseAND(FILTER_BITS - 1)
     bits = wanted.groupBy(F.shiftright(slot, 6).alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(seed & 63 as int))")).alias("bits")
@@ -100,11 +119,18 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str =
     passing[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
 
     texts = documents.select(F.col(id_column).cast("long").alias("node"), F.col(text_column).alias("text")).dropna()
-    probes = texts.mapInPandas(_seed_rows(passing), kind)
-    hits = probes.join(
-        wanted.select("seed", F.col("node").alias("item"), F.col("place").alias("at")), "seed"
-    ).select("node", "item", (F.col("place") - F.col("at")).alias("offset")).distinct()
-    pairs = texts.join(written(hits), "node").join(
+    probes = texts.mapInPandas(_document_seeds(passing, MASKS + runs), kind)
+    hits = written(
+        probes.join(
+            wanted.select("seed", F.col("node").alias("item"), F.col("place").alias("at"), "run", "whole"), "seed"
+        )
+        .select("node", "item", (F.col("place") - F.col("at")).alias("offset"), F.when(F.col("whole"), F.col("run")).alias("size"))
+        .distinct()
+    )
+    short = hits.where("size is not null").selectExpr(
+        "node", "item as item_id", "offset as start", "offset + size as end", "cast(size as long) as n_same"
+    )
+    pairs = texts.join(hits.where("size is null").drop("size"), "node").join(
         items.select(F.col("node").alias("item"), F.col("text").alias("passage")), "item"
     )
 
@@ -126,7 +152,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str =
 
     found = pairs.mapInPandas(compared, "node long, item_id long, start long, end long, n_same long")
     best = F.max_by(F.struct("start", "end", "n_same"), F.struct("n_same", -F.col("start"))).alias("best")
-    return found.groupBy("node", "item_id").agg(best).select(F.col("node").alias(id_column), "item_id", "best.*")
+    return found.union(short).groupBy("node", "item_id").agg(best).select(F.col("node").alias(id_column), "item_id", "best.*")
 
 
 def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:

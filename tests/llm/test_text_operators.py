@@ -95,7 +95,7 @@ def test_benchmark_leaks_tolerate_substitutions_only(spark):
     texts = ["a b " + " ".join(item).upper(), " ".join(changed) + ".", " ".join(words(10, 50)), None, " ".join(item[:9])]
     items = spark.createDataFrame([(5, " ".join(item)), (4, " ".join(item)), (6, None), (7, "a b")], "item_id long, text string")
     found = sorted(benchmark_leaks(documents(spark, texts), items).collect())
-    assert [(r.doc_id, r.item_id) for r in found] == [(0, 4), (1, 4)]
+    assert [(r.doc_id, r.item_id) for r in found] == [(0, 4), (0, 7), (1, 4)]
     assert (found[0].start, found[0].end, found[0].n_same) == (2, 42, 40)
 
 
@@ -113,6 +113,20 @@ def test_benchmark_leaks_with_one_word_replaced_anywhere(spark):
     ]
 
 
+def test_short_benchmark_items(spark):
+    items = [words(60 + size, size) for size in range(1, 11)]
+    table = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id long, text string")
+    texts, expected = [], []
+    for n, item in enumerate(items):
+        for at in range(-1, len(item)):  # -1: nothing is replaced
+            changed = ["changed" if place == at else word for place, word in enumerate(item)]
+            if at < 0 or len(item) >= 8:
+                expected.append((len(texts), n, len(item) - (at >= 0)))
+            texts.append(" ".join(["before", *changed, "after"]))
+    found = sorted(benchmark_leaks(documents(spark, texts), table).collect())
+    assert [(r.doc_id, r.item_id, r.n_same) for r in found] == expected
+
+
 def test_the_overlap_is_the_longest_stretch_of_all():
     draw = random.Random(24)
     for _ in range(300):
