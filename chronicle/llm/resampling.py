@@ -126,8 +126,9 @@ def _ranked(scored: DataFrame, percent: int) -> DataFrame:
     A row's number is its place in its piece plus the sizes of the pieces before it.
     """
     order = [F.desc("eligible"), F.desc("score"), F.asc("id")]
+    # Finding the ranges reads the rows once more, so they are written first.
     placed = written(
-        scored.repartitionByRange(*order)
+        written(scored).repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("place", F.monotonically_increasing_id())
     )
