@@ -212,6 +212,28 @@ def percent_filled_quantiles(enriched: DataFrame, accuracy: int = 10000) -> Data
     )
 
 
+def like_for_like(enriched: DataFrame) -> DataFrame:
+    """Cars of each month and of the same month a year before, over stations with readings in both.
+
+    Returns ``(year, month, stations, total_cars, previous_cars, change_percent)``.
+    The year before is the row before in a window over the years of one
+    station and calendar month, so the totals are not joined with themselves.
+    """
+    totals = period_totals(enriched.where(F.col("year").isNotNull() & F.col("month").between(1, 12)), ["station_id"])
+    years = Window.partitionBy("station_id", "month").orderBy("year")
+    compared = totals.select(
+        "*",
+        F.lag("total_cars").over(years).alias("previous_cars"),
+        F.lag("year").over(years).alias("previous_year"),
+    ).where(F.col("previous_year") == F.col("year") - 1)
+    change = 100 * (F.col("total_cars") - F.col("previous_cars")) / F.nullif("previous_cars", F.lit(0))
+    return compared.groupBy(*PERIOD).agg(
+        F.count("*").alias("stations"),
+        F.sum("total_cars").alias("total_cars"),
+        F.sum("previous_cars").alias("previous_cars"),
+    ).withColumn("change_percent", change)
+
+
 def invalid_periods(parking_info: DataFrame) -> DataFrame:
     """Readings whose year is NULL or whose month is NULL or outside 1..12, with a reason."""
     reason = (
@@ -319,3 +341,8 @@ def parking_stations_without_observations(spark: SparkSession, folder: str) -> D
     return stations_without_observations(
         read_table(spark, folder, "station"), read_table(spark, folder, "parking_info")
     )
+
+
+def parking_like_for_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's cars against the same month a year before, over the same stations."""
+    return like_for_like(_enriched(spark, folder))

@@ -105,3 +105,14 @@ MONTHLY_TOTALS_SQL = f"""WITH {ENRICHED_CTE}
 SELECT station_id, year, month, CAST(COUNT(*) AS BIGINT) AS readings,
        CAST(SUM(number_of_cars_parked) AS BIGINT) AS total_cars
 FROM enriched GROUP BY station_id, year, month"""
+
+LIKE_FOR_LIKE_SQL = f"""WITH {ENRICHED_CTE},
+monthly AS (
+  SELECT station_id, year, month, SUM(number_of_cars_parked) AS cars
+  FROM enriched WHERE year IS NOT NULL AND month BETWEEN 1 AND 12 GROUP BY ALL
+)
+SELECT a.year, a.month, COUNT(*) AS stations, CAST(SUM(a.cars) AS BIGINT) AS total_cars,
+       CAST(SUM(b.cars) AS BIGINT) AS previous_cars,
+       100.0 * (SUM(a.cars) - SUM(b.cars)) / NULLIF(SUM(b.cars), 0) AS change_percent
+FROM monthly a JOIN monthly b ON a.station_id = b.station_id AND a.month = b.month AND a.year = b.year + 1
+GROUP BY a.year, a.month"""

@@ -8,6 +8,8 @@ from chronicle.plans import claim_state, claims, parking, prescriptions, quarant
 from chronicle.plans import claims_sql as C
 from chronicle.plans import parking_sql as PK
 from chronicle.plans import prescriptions_sql as RX
+from chronicle.plans.development import DEVELOPMENT_SQL, claims_development
+from chronicle.plans.drug_overlaps import OVERLAPPING_DRUGS_SQL, rx_overlapping_drugs
 from tests.compare import assert_same_bag, data_dir
 
 CASES = [
@@ -73,6 +75,9 @@ CASES = [
     (claims.claims_duplicate_base_lines, C.DUPLICATE_BASE_LINES_SQL),
     (claims.claims_amount_history, C.AMOUNT_HISTORY_SQL),
     (quarantine.claims_orphan_revisions, C.ORPHAN_REVISIONS_SQL),
+    (parking.parking_like_for_like, PK.LIKE_FOR_LIKE_SQL),
+    (claims_development, DEVELOPMENT_SQL),
+    (rx_overlapping_drugs, OVERLAPPING_DRUGS_SQL),
 ]
 
 
