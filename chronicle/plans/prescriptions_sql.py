@@ -246,3 +246,9 @@ SELECT s.patient_uuid, s.drug, s.fills,
        COUNT(*) / s.period_days AS pdc
 FROM spans s JOIN days d ON d.patient_uuid = s.patient_uuid AND d.drug = s.drug
 GROUP BY s.patient_uuid, s.drug, s.fills, s.period_days"""
+
+USABLE_FILLS_SQL = f"""WITH {PARSED_CTE}
+SELECT patient_uuid, drug, prescriptiondate, mg, quantity, dosage FROM parsed
+WHERE prescriptiondate IS NOT NULL
+UNION ALL
+SELECT patient_uuid, drug, NULL, mg, quantity, dosage FROM prescriptions WHERE prescriptiondate IS NULL"""

@@ -1,4 +1,4 @@
-"""Inputs and stored tables: schemas, checked CSV ingest, Parquet, views, keyed tables."""
+"""Inputs: schemas, checked CSV ingest, Parquet tables and SQL views."""
 
 from chronicle.sources.csv import read_csv_checked, read_claims_revision_csv
 from chronicle.sources.schemas import SCHEMAS, schema_of

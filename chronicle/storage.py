@@ -42,6 +42,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def written_at(spark: SparkSession, folder: str) -> int | None:
+    """When Spark finished writing ``folder``, in milliseconds since 1970; None if it did not."""
+    fs, marker = _hadoop_path(spark, f"{folder}/_SUCCESS")
+    return int(fs.getFileStatus(marker).getModificationTime()) if fs.exists(marker) else None
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty when it is absent)."""
     fs, hpath = _hadoop_path(spark, path)
@@ -50,53 +56,15 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
-def read_committed_texts(spark: SparkSession, folder: str) -> list[str]:
-    """Text of the data files in each committed subfolder of ``folder``.
-
-    A subfolder counts as committed when Spark's job committer has written its
-    ``_SUCCESS`` marker. Meant for small metadata files (commit records), read
-    on the driver through the cluster's file system client.
-    """
-    fs, root = _hadoop_path(spark, folder)
-    if not fs.exists(root):
-        return []
-    jvm = spark.sparkContext._jvm
-    texts = []
-    for status in fs.listStatus(root):
-        if not status.isDirectory():
-            continue
-        sub = status.getPath()
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(sub, "_SUCCESS")):
-            continue
-        for f in fs.listStatus(sub):
-            name = str(f.getPath().getName())
-            if name.startswith(("_", ".")) or f.isDirectory():
-                continue
-            stream = fs.open(f.getPath())
-            try:
-                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                lines = []
-                line = reader.readLine()
-                while line is not None:
-                    lines.append(str(line))
-                    line = reader.readLine()
-                texts.append("\n".join(lines))
-            finally:
-                stream.close()
-    return texts
-
-
-def write_committed_text(spark: SparkSession, folder: str, text: str) -> None:
-    """Write one small text file into ``folder`` and then its ``_SUCCESS`` marker.
-
-    Readers of ``read_committed_texts`` see the file only once the marker
-    exists, so a writer that stops half-way leaves nothing visible.
-    """
-    fs, root = _hadoop_path(spark, folder)
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, compressed or not, without reading the rest."""
+    fs, hpath = _hadoop_path(spark, path)
     jvm = spark.sparkContext._jvm
-    out = fs.create(jvm.org.apache.hadoop.fs.Path(root, "part-00000.json"), False)
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration())
+    codec = codecs.getCodec(hpath)
+    stream = fs.open(hpath)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        data = codec.createInputStream(stream) if codec else stream
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(data, "UTF-8")).readLine() or ""
     finally:
-        out.close()
-    fs.create(jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS"), False).close()
+        stream.close()

@@ -1,10 +1,8 @@
 """Structured Streaming jobs that keep reports current as feed files arrive.
 
-Every job reads a folder of Parquet feed files as a stream with a declared
-schema and handles each micro-batch in ``foreachBatch``: the batch is
-reduced with ordinary DataFrame operations and merged into a stored table
-(``chronicle.sources.keyed_table``) under the micro-batch's id. The stream's
-checkpoint records which files were read; the table's commit records make a
-replayed micro-batch a no-op. Together they give exactly-once results across
-stops and restarts, and no unbounded state is held in executor memory.
+Every job reads a folder of feed files, Parquet or comma-separated text, as a
+stream with a declared schema. Rows are stored with Spark's file sink and totals
+are kept in its state store (``chronicle.streaming.common``); the stream's
+checkpoint records which files were read. Together they give exactly-once
+results across stops and restarts.
 """

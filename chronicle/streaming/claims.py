@@ -22,12 +22,7 @@ from pyspark.sql.types import (
 from chronicle.operators.versioning import IS_REVISION, ORDER
 from chronicle.plans import claim_state
 from chronicle.plans import claims as claims_plans
-from chronicle.sources.keyed_table import KeyedTable
-from chronicle.streaming.common import feed_stream, run_stream
-
-# Hash buckets of the stored history and result tables. A micro-batch rewrites
-# only the buckets its keys fall in; the number is fixed for a table's life.
-HISTORY_BUCKETS = 64
+from chronicle.streaming.common import feed_stream, start, store_result, store_rows, stored_result, stored_rows
 
 STACKED_SCHEMA = StructType(
     [
@@ -40,25 +35,14 @@ STACKED_SCHEMA = StructType(
         StructField(IS_REVISION, IntegerType(), True),
     ]
 )
-VERSION_SCHEMA = StructType(
-    [
-        StructField("claim", LongType(), True),
-        StructField("line", IntegerType(), True),
-        StructField("date", DateType(), True),
-        StructField("line_amt", DoubleType(), True),
-        StructField("fnd_cd", StringType(), True),
-        StructField("version", IntegerType(), True),
-        StructField("current_version_flag", StringType(), True),
-    ]
-)
 
 
 def stacked_stream(
-    spark: SparkSession, claims_folder: str, revisions_folder: str, files_per_batch: int | None
+    spark: SparkSession, claims_folder: str, revisions_folder: str, files_per_batch: int | None, text: bool = False
 ) -> DataFrame:
     """Base lines and revisions as one stream of stacked rows."""
-    base = feed_stream(spark, claims_folder, "claims", files_per_batch)
-    rev = feed_stream(spark, revisions_folder, "claims_revision", files_per_batch)
+    base = feed_stream(spark, claims_folder, "claims", files_per_batch, text)
+    rev = feed_stream(spark, revisions_folder, "claims_revision", files_per_batch, text)
     return claim_state.as_batch(base=base, revisions=rev).select(
         *[F.col(f.name).cast(f.dataType) for f in STACKED_SCHEMA.fields]
     )
@@ -71,30 +55,23 @@ def run_current_state(
     output: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    text: bool = False,
 ) -> StreamingQuery:
     """Merge every micro-batch of stacked rows into the claim-line state at ``output``."""
-    table = claim_state.state_table(spark, output)
 
-    def handle(batch: DataFrame, batch_id: str) -> None:
-        claim_state.upsert_batch(table, batch_id, batch)
+    def merge(batch: DataFrame, number: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        claim_state.upsert_batch(output, f"{stream}-{number}", batch)
 
-    return run_stream(
-        stacked_stream(spark, claims_folder, revisions_folder, files_per_batch),
-        handle, checkpoint, "claims_current_state",
-    )
+    rows = stacked_stream(spark, claims_folder, revisions_folder, files_per_batch, text)
+    query = start(rows.writeStream.foreachBatch(merge), "claims_current_state", checkpoint, until_caught_up=True)
+    query.awaitTermination()
+    return query
 
 
 def read_current_state(spark: SparkSession, output: str) -> DataFrame:
     """Current claim lines as stored by ``run_current_state``."""
-    return claim_state.read_state(claim_state.state_table(spark, output))
-
-
-def _tables(spark: SparkSession, output: str):
-    keys = ["claim", "line"]
-    return (
-        KeyedTable(spark, f"{output}/history", keys, STACKED_SCHEMA, buckets=HISTORY_BUCKETS),
-        KeyedTable(spark, f"{output}/result", keys, VERSION_SCHEMA, buckets=HISTORY_BUCKETS),
-    )
+    return claim_state.read_state(spark, output)
 
 
 def run_versions(
@@ -104,26 +81,20 @@ def run_versions(
     output: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    text: bool = False,
 ) -> StreamingQuery:
-    """Keep the stacked history and the versions of every claim line.
+    """Store the stacked rows and write the versions of every claim line after the run.
 
-    Each micro-batch appends its rows to the history of the touched buckets
-    and rewrites the versions of those buckets, so a revision that arrives
-    before its base line is renumbered when the base line arrives.
+    So a revision that arrives before its base line is renumbered when the base line arrives.
     """
-    history, result = _tables(spark, output)
-
-    def handle(batch: DataFrame, batch_id: str) -> None:
-        buckets = history.merge(batch_id, batch, lambda rows: rows)
-        stored = history.read_buckets(buckets)
-        result.replace_buckets(batch_id, claims_plans.versions_of_stacked(stored, latest_only=False), buckets)
-
-    return run_stream(
-        stacked_stream(spark, claims_folder, revisions_folder, files_per_batch),
-        handle, checkpoint, "claims_versions",
-    )
+    rows = stacked_stream(spark, claims_folder, revisions_folder, files_per_batch, text)
+    query = store_rows(rows, f"{output}/history", checkpoint, "claims_versions")
+    query.awaitTermination()
+    stored = stored_rows(spark, f"{output}/history", STACKED_SCHEMA)
+    store_result(claims_plans.versions_of_stacked(stored, latest_only=False), f"{output}/result")
+    return query
 
 
 def read_versions(spark: SparkSession, output: str) -> DataFrame:
     """Claim line versions as stored by ``run_versions``."""
-    return _tables(spark, output)[1].read()
+    return stored_result(spark, f"{output}/result")

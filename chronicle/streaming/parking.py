@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from chronicle.operators.running import running_sum
 from chronicle.plans import parking
-from chronicle.sources.keyed_table import AppendTable, KeyedTable
-from chronicle.streaming.common import feed_stream, run_stream
+from chronicle.streaming.common import (
+    feed_stream,
+    store_result,
+    store_rows,
+    store_totals,
+    stored_result,
+    stored_rows,
+    stored_totals,
+)
 
+MONTH_KEYS = ["station_id", "year", "month"]
 MONTHLY_SCHEMA = StructType(
     [
         StructField("station_id", LongType(), True),
@@ -32,25 +39,6 @@ OBSERVATION_SCHEMA = StructType(
         StructField("month", IntegerType(), True),
     ]
 )
-PERIOD_SCHEMA = StructType(
-    [
-        StructField("year", IntegerType(), True),
-        StructField("month", IntegerType(), True),
-        StructField("total_cars", LongType(), True),
-    ]
-)
-
-
-def _sum_by(keys: list[str], cols: list[str]):
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
-
-    return combine
-
-
-def monthly_totals_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The stored per-station monthly totals at ``output``."""
-    return KeyedTable(spark, output, ["station_id", "year", "month"], MONTHLY_SCHEMA)
 
 
 def run_monthly_totals(
@@ -60,33 +48,22 @@ def run_monthly_totals(
     output: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    text: bool = False,
 ) -> StreamingQuery:
-    """Keep readings and cars per (station_id, year, month) in the table at ``output``."""
-    table = monthly_totals_table(spark, output)
-
-    def handle(batch: DataFrame, batch_id: str) -> None:
-        enriched = parking.enrich(station, batch)
-        totals = enriched.groupBy("station_id", "year", "month").agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.sum(parking.CARS).cast("bigint").alias("total_cars"),
-        )
-        keys = ["station_id", "year", "month"]
-        table.merge(batch_id, totals, _sum_by(keys, ["readings", "total_cars"]))
-
-    stream = feed_stream(spark, readings_folder, "parking_info", files_per_batch)
-    return run_stream(stream, handle, checkpoint, "parking_monthly_totals")
+    """Keep readings and cars per (station_id, year, month) up to date at ``output``."""
+    readings = feed_stream(spark, readings_folder, "parking_info", files_per_batch, text)
+    totals = parking.enrich(station, readings).groupBy(*MONTH_KEYS).agg(
+        F.count(F.lit(1)).alias("readings"), F.sum(parking.CARS).cast("bigint").alias("total_cars")
+    )
+    query = store_totals(totals, output, checkpoint, "parking_monthly_totals")
+    query.awaitTermination()
+    return query
 
 
 def read_monthly_totals(spark: SparkSession, output: str) -> DataFrame:
     """Readings and cars per (station_id, year, month) as stored by ``run_monthly_totals``."""
-    return monthly_totals_table(spark, output).read()
-
-
-def _running_tables(spark: SparkSession, output: str) -> tuple[AppendTable, KeyedTable]:
-    return (
-        AppendTable(spark, f"{output}/observations", OBSERVATION_SCHEMA),
-        KeyedTable(spark, f"{output}/periods", ["year", "month"], PERIOD_SCHEMA, buckets=4),
-    )
+    totals = stored_totals(spark, output, MONTHLY_SCHEMA, MONTH_KEYS)
+    return totals.groupBy(*MONTH_KEYS).agg(*[F.sum(c).alias(c) for c in ("readings", "total_cars")])
 
 
 def run_running_total(
@@ -96,38 +73,22 @@ def run_running_total(
     output: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    text: bool = False,
 ) -> StreamingQuery:
-    """Store enriched readings and per-period car totals; the result view joins them.
+    """Store enriched readings and write every reading's running total after the run.
 
     A late reading for an old month changes the running total of every later
-    month, so the running totals are not stored per reading: the period
-    totals (one row per month) are, and ``read_running_total`` derives every
-    reading's running total from them at read time.
+    month, so the totals are written anew once the run has taken in all files.
     """
-    observations, periods = _running_tables(spark, output)
-
-    def handle(batch: DataFrame, batch_id: str) -> None:
-        enriched = parking.enrich(station, batch).select(*OBSERVATION_SCHEMA.fieldNames())
-        observations.append(batch_id, enriched)
-        totals = enriched.groupBy("year", "month").agg(
-            F.sum(parking.CARS).cast("bigint").alias("total_cars")
-        )
-        periods.merge(batch_id, totals, _sum_by(["year", "month"], ["total_cars"]))
-
-    stream = feed_stream(spark, readings_folder, "parking_info", files_per_batch)
-    return run_stream(stream, handle, checkpoint, "parking_running_total")
+    readings = feed_stream(spark, readings_folder, "parking_info", files_per_batch, text)
+    enriched = parking.enrich(station, readings).select(*OBSERVATION_SCHEMA.fieldNames())
+    query = store_rows(enriched, f"{output}/observations", checkpoint, "parking_running_total")
+    query.awaitTermination()
+    stored = stored_rows(spark, f"{output}/observations", OBSERVATION_SCHEMA)
+    store_result(parking.global_running(stored), f"{output}/result")
+    return query
 
 
 def read_running_total(spark: SparkSession, output: str) -> DataFrame:
     """Every stored reading with the all-station running total through its month."""
-    observations, periods = _running_tables(spark, output)
-    steps = running_sum(periods.read(), "total_cars", "cumulative_sum", [], ["year", "month"])
-    steps = steps.select(
-        F.struct("year", "month").alias("_period"), F.col("cumulative_sum").cast("bigint")
-    )
-    return (
-        observations.read()
-        .withColumn("_period", F.struct("year", "month"))
-        .join(steps, "_period")
-        .select("station_name", parking.CARS, "year", "month", "cumulative_sum")
-    )
+    return stored_result(spark, f"{output}/result")

@@ -80,10 +80,10 @@ def _frames(spark):
 
 
 def _state(spark, batches):
-    table = claim_state.state_table(spark, fresh_folder(spark, "state"), buckets=4)
+    table = fresh_folder(spark, "state")
     for batch_id, rows in batches:
         claim_state.upsert_batch(table, batch_id, rows)
-    return table, {tuple(r) for r in claim_state.read_state(table).collect()}
+    return table, {tuple(r) for r in claim_state.read_state(spark, table).collect()}
 
 
 def test_upsert_ignores_order_batching_and_reruns(spark):
@@ -102,7 +102,7 @@ def test_upsert_ignores_order_batching_and_reruns(spark):
         ],
     )
     assert one == split
-    assert table.applied_batches() == ["late", "base", "rest"]
+    assert claim_state.applied_batches(spark, table) == ["late", "base", "rest"]
     current = {(c, l): (amt, code, order) for c, l, _, amt, code, order in one}
     assert current[(1, 1)] == (110.0, "B", 3)
     assert current[(1, 2)] == (210.0, "A", 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chronicle.plans import claims as claims_plans
@@ -102,3 +104,87 @@ def test_a_second_feed_with_its_own_checkpoint_is_kept(spark):
         wave.write.mode("append").parquet(feed)
         rx_stream.run_daily_usage(spark, feed, f"{base}/out", f"{base}/checkpoint{n}")
     _same(prescriptions.daily_usage(prescriptions.parse_dates(fills)), rx_stream.read_daily_usage(spark, f"{base}/out"))
+
+
+def test_a_batch_writes_its_own_changes_only(spark):
+    fills = spark.range(3000).selectExpr(
+        "cast(id % 1500 as string) patient_uuid", "'d' drug", "'01/02/2021' prescriptiondate",
+        "1 mg", "1 quantity", "1 dosage",
+    )
+    feed, base = fresh_folder(spark, "feed"), fresh_folder(spark, "job")
+    for rows in (fills, fills.limit(200)):
+        rows.write.mode("append").parquet(feed)
+        rx_stream.run_daily_usage(spark, feed, f"{base}/out", f"{base}/checkpoint")
+    assert spark.read.parquet(f"{base}/out").groupBy("batch").count().orderBy("batch").collect()[1][1] == 200
+
+
+def test_a_batch_written_twice_counts_once(spark):
+    """A job that stops between writing a batch and noting its progress writes the batch again."""
+    fills = read_table(spark, data_dir("odd"), "prescriptions")
+    feed, base = fresh_folder(spark, "feed"), fresh_folder(spark, "job")
+    fills.write.parquet(feed)
+    rx_stream.run_daily_usage(spark, feed, f"{base}/out", f"{base}/checkpoint")
+    again = spark.createDataFrame(spark.read.parquet(f"{base}/out").toArrow())
+    again.write.mode("append").parquet(f"{base}/out")
+    _same(prescriptions.daily_usage(prescriptions.parse_dates(fills)), rx_stream.read_daily_usage(spark, f"{base}/out"))
+
+
+HEADER = "Patient_UUID,drug,PRESCRIPTIONDATE,mg,quantity,dosage\n"
+# Made-up fill lines: the first four are usable.
+LINES = [
+    'p1," Drug ""XR"", tab",01/02/2021,5,10,1',
+    "p1, é ,,,,",
+    ',"",28/02/2021,-5,+10,2147483647',
+    "p1,x,01/02/2021,5,10,1",
+    "p1,x,1/2/2021,5,10,1",
+    "p1,x,31/02/2021,5,10,1",
+    'p1,x,"",5,10,1',
+    "p1,x, 01/02/2021,5,10,1",
+    "p1,x,01/02/2021,5.0,10,1",
+    'p1,x,01/02/2021,"",10,1',
+    "p1,x,01/02/2021,5,2147483648,1",
+    "p1,x,01/02/2021,5,10",
+    "p1,x,01/02/2021,5,10,1,",
+    "patient_uuid,drug,prescriptiondate,mg,quantity,dosage",
+    'p1,"x,01/02/2021,5,10,1',
+]
+
+
+def test_text_feed_holds_every_line_once(spark, tmp_path):
+    base = fresh_folder(spark, "job")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    lines = LINES * 3 + LINES[3:5]
+    for n in range(4):
+        (feed / f"{n}.csv").write_text(HEADER + "".join(line + "\n" for line in lines[n::4]), encoding="utf-8")
+        if n % 2:
+            rx_stream.run_text_feed(spark, str(feed), f"{base}/out", f"{base}/checkpoint", files_per_batch=1)
+    fills = rx_stream.read_text_feed(spark, f"{base}/out").selectExpr(
+        "patient_uuid", "drug", "cast(prescriptiondate as string)", "mg", "quantity", "dosage"
+    )
+    assert bag(fills.collect()) == bag([
+        ("p1", ' Drug "XR", tab', "2021-02-01", 5, 10, 1),
+        ("p1", " é ", None, None, None, None),
+        (None, "", "2021-02-28", -5, 10, 2147483647),
+        ("p1", "x", "2021-02-01", 5, 10, 1),
+    ] * 3 + [("p1", "x", "2021-02-01", 5, 10, 1)])
+    aside = rx_stream.read_quarantined_lines(spark, f"{base}/out").collect()
+    assert sorted(r.line for r in aside) == sorted(LINES[4:] * 3 + LINES[4:5])
+
+
+def test_text_feed_stops_at_a_wrong_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("drug,patient_uuid,prescriptiondate,mg,quantity,dosage\np,x,,1,1,1\n")
+    base = fresh_folder(spark, "job")
+    with pytest.raises(StreamingQueryException, match=r"a\.csv"):
+        rx_stream.run_text_feed(spark, str(tmp_path), f"{base}/out", f"{base}/checkpoint")
+
+
+def test_streams_read_text_feeds_too(spark):
+    readings = read_table(spark, data_dir("odd"), "parking_info")
+    station = read_table(spark, data_dir("odd"), "station")
+    feed, base = fresh_folder(spark, "feed"), fresh_folder(spark, "job")
+    readings.repartition(2).write.option("header", True).csv(feed)
+    parking_stream.run_monthly_totals(spark, station, feed, f"{base}/out", f"{base}/checkpoint", text=True)
+    want = parking.occupancy_summary(parking.enrich(station, readings))
+    _same(want.select("station_id", "year", "month", "readings", "total_cars"),
+          parking_stream.read_monthly_totals(spark, f"{base}/out"))
