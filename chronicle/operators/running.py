@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronicle.functions.keys import null_safe_key
+from chronicle.storage import stored
 
 _KEY = "_running_key"
 
@@ -74,4 +75,8 @@ def running_sum(
     if adjust_steps is not None:
         steps = adjust_steps(steps)
     running = _run_steps(steps, keys, order).select(_KEY, F.col("_running").alias(out))
+    if not keys:
+        # A table-wide total has few steps, but the planner takes them for as large as
+        # the rows and would shuffle those. Written first, they are seen to be small.
+        running = stored(running.coalesce(1), "running_totals")
     return keyed.join(running, _KEY).drop(_KEY)

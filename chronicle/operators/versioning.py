@@ -44,6 +44,7 @@ def number_versions(
     count_out: str | None = None,
     split: Column | None = None,
     neighbours: dict[str, tuple[str, int]] | None = None,
+    filled: dict[str, str] | None = None,
 ) -> DataFrame:
     """Number each key's rows 1..n in ``order``; optionally add n as ``count_out``.
 
@@ -51,10 +52,11 @@ def number_versions(
     sort. NULL key parts form their own groups. Those, and others that any number
     of rows may share, are named by ``split`` and numbered in range-partitioned
     pieces.
-    ``neighbours`` adds values of adjacent versions (see ``number_rows``).
+    ``neighbours`` adds values of adjacent versions, and ``filled`` values that
+    older versions fill in (see ``number_rows``).
     """
     return number_rows(
-        df, keys, order, out, split=split, count_out=count_out, neighbours=neighbours
+        df, keys, order, out, split=split, count_out=count_out, neighbours=neighbours, filled=filled
     )
 
 

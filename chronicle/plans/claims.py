@@ -1,15 +1,15 @@
 """Claim line reports: base lines stacked with revisions, versions, overlays, current state.
 
 A claim line is keyed by (claim, line). Stacking gives base rows order 1 and
-keeps every revision. Version numbers are a window per claim line, whose
-partitions stay small even for a claim with very many lines. Current state
+keeps every revision. Versions are numbered in pieces, so that neither a claim with
+very many lines nor a line with very many versions lies in one task. Current state
 and per-claim facts are aggregates (``max`` of ranking structs, counts),
 which combine map-side and so do not concentrate a large claim in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronicle.operators.joins import anti_join_nullsafe, left_join_split_nulls
@@ -27,11 +27,6 @@ from chronicle.sources.tables import read_table
 BASE = ["claim", "line", "date", "line_amt", "fnd_cd"]
 
 
-def _loose() -> F.Column:
-    """A line has few versions, but any number of rows may lack a claim or line number."""
-    return F.col("claim").isNull() | F.col("line").isNull()
-
-
 def _yes_no(cond) -> F.Column:
     return F.when(cond, F.lit("Y")).otherwise(F.lit("N"))
 
@@ -53,7 +48,7 @@ def versions(claims: DataFrame, revisions: DataFrame, latest_only: bool) -> Data
 
 def versions_of_stacked(stacked: DataFrame, latest_only: bool) -> DataFrame:
     """Versions and flags of already stacked rows (with ``revision_order`` and ``is_revision``)."""
-    v = number_versions(stacked, KEYS, newest_first(), "version", None if latest_only else "_n", _loose())
+    v = number_versions(stacked, KEYS, newest_first(), "version", None if latest_only else "_n", F.lit(True))
     flag = _yes_no(F.col("version") == 1) if latest_only else _yes_no(F.col("version") < F.col("_n"))
     return v.select(*BASE, "version", flag.alias("current_version_flag"))
 
@@ -61,7 +56,7 @@ def versions_of_stacked(stacked: DataFrame, latest_only: bool) -> DataFrame:
 def versions_by_date(claims: DataFrame) -> DataFrame:
     """Base lines only, numbered by date newest first; 'Y' on version 1."""
     order = [F.col(c).desc_nulls_last() for c in ["date", "line_amt", "fnd_cd"]]
-    v = number_versions(claims.select(*BASE), KEYS, order, "version", split=_loose())
+    v = number_versions(claims.select(*BASE), KEYS, order, "version", split=F.lit(True))
     return v.select(*BASE, "version", _yes_no(F.col("version") == 1).alias("current_version_flag"))
 
 
@@ -130,24 +125,17 @@ def next_version(claims: DataFrame) -> DataFrame:
     )
 
 
-def _keyed_versions(
-    claims: DataFrame,
-    revisions: DataFrame,
-    neighbours: dict[str, tuple[str, int]] | None = None,
-) -> DataFrame:
+def _keyed_versions(claims: DataFrame, revisions: DataFrame, count_out: str | None = None, **more) -> DataFrame:
     stacked = stack_revisions(claims, revisions).where(
         F.col("claim").isNotNull() & F.col("line").isNotNull()
     )
-    return number_versions(stacked, KEYS, newest_first(), "version", neighbours=neighbours)
+    return number_versions(stacked, KEYS, newest_first(), "version", count_out, F.lit(True), **more)
 
 
 def amount_changes(claims: DataFrame, revisions: DataFrame) -> DataFrame:
     """For each version but the oldest, the change in amount from the version before it."""
-    v = _keyed_versions(
-        claims, revisions,
-        {"previous_amt": ("line_amt", 1), "_older": ("version", 1)},
-    )
-    return v.where(F.col("_older").isNotNull()).select(
+    v = _keyed_versions(claims, revisions, "_n", neighbours={"previous_amt": ("line_amt", 1)})
+    return v.where(F.col("version") < F.col("_n")).select(
         "claim",
         "line",
         "version",
@@ -159,7 +147,7 @@ def amount_changes(claims: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def versions_validity(claims: DataFrame, revisions: DataFrame) -> DataFrame:
     """One row per version with the dates it was valid from and to."""
-    v = _keyed_versions(claims, revisions, {"valid_to": ("date", -1)})
+    v = _keyed_versions(claims, revisions, neighbours={"valid_to": ("date", -1)})
     return v.select(
         "claim",
         "line",
@@ -181,21 +169,8 @@ def amount_history(claims: DataFrame, revisions: DataFrame) -> DataFrame:
     newest first as in ``claims_versions``; rows with a NULL claim or line
     are left out.
     """
-    v = _keyed_versions(claims, revisions)
-    older_first = (
-        Window.partitionBy(*KEYS)
-        .orderBy(F.col("version").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return v.select(
-        "claim",
-        "line",
-        "version",
-        ORDER,
-        "date",
-        "line_amt",
-        F.last("line_amt", ignorenulls=True).over(older_first).alias("effective_amt"),
-    )
+    v = _keyed_versions(claims, revisions, filled={"effective_amt": "line_amt"})
+    return v.select("claim", "line", "version", ORDER, "date", "line_amt", "effective_amt")
 
 
 def current_lines(claims: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from chronicle.functions.months import month_name
 from chronicle.operators.joins import anti_join_nullsafe
 from chronicle.operators.running import running_sum, step_totals
 from chronicle.sources.tables import read_table
+from chronicle.storage import stored
 
 CARS = "number_of_cars_parked"
 PERIOD = ["year", "month"]
@@ -57,16 +58,13 @@ def global_running(enriched: DataFrame) -> DataFrame:
     )
 
 
-def global_running_from_feeds(station: DataFrame, parking_info: DataFrame) -> DataFrame:
-    """``global_running`` computed from the two feeds without joining the readings twice.
+def period_running_totals(station: DataFrame, parking_info: DataFrame) -> DataFrame:
+    """The running total of all stations' cars by ``_period``, a struct of year and month.
 
-    The rows come from the enrichment join. The period totals come from
-    readings totalled per (station, year, month) map-side, times the number
+    Readings are totalled per (station, year, month) map-side, times the number
     of rows each station id has (a repeated station row repeats its
-    readings), so the step side of the running total is built from small
-    aggregates only and joins no raw reading.
+    readings), so no raw reading is joined.
     """
-    rows = enrich(station, parking_info)
     per_station = (
         parking_info.where(F.col("station_id").isNotNull())
         .groupBy("station_id", *PERIOD)
@@ -79,11 +77,20 @@ def global_running_from_feeds(station: DataFrame, parking_info: DataFrame) -> Da
         .agg(F.sum(F.col("_cars") * F.col("_copies")).alias("_step"))
     )
     w = Window.orderBy(*_period_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = steps.select(
+    return steps.select(
         F.struct(*PERIOD).alias("_period"), F.sum("_step").over(w).cast("bigint").alias("cumulative_sum")
     )
+
+
+def global_running_from_feeds(station: DataFrame, parking_info: DataFrame) -> DataFrame:
+    """``global_running`` computed from the two feeds without joining the readings twice.
+
+    The running totals of the periods are written first. Seen to be small, they are
+    broadcast to the readings, which are then not shuffled by month.
+    """
+    running = stored(period_running_totals(station, parking_info).coalesce(1), "running_totals")
     return (
-        rows.withColumn("_period", F.struct(*PERIOD))
+        enrich(station, parking_info).withColumn("_period", F.struct(*PERIOD))
         .join(running, "_period")
         .select("station_name", CARS, "year", "month", "cumulative_sum")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,6 +29,16 @@ def fresh_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "chronicle", *parts, uuid.uuid4().hex])
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written once below the shared root and read back.
+
+    The planner then knows their real size, and they are not computed again.
+    """
+    folder = fresh_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

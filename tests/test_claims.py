@@ -144,3 +144,28 @@ def test_neighbouring_versions_in_pieces_match_the_plain_window(spark):
     assert bag(tuple(r) for r in plain.select(*sorted(plain.columns)).collect()) == bag(
         tuple(r) for r in split.select(*sorted(plain.columns)).collect()
     )
+
+
+def test_one_line_with_a_third_of_all_rows_is_numbered_by_many_tasks(spark):
+    from chronicle.operators.ranking import number_rows
+
+    rows = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, 7L, id) k", "id x", "if(id % 500 = 3, id, null) a"
+    ).repartition(5)
+    # Tasks over rows as few as these would be joined.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = number_rows(
+            rows, ["k"], [F.col("x").desc()], "n", split=F.lit(True), pieces=9, count_out="c",
+            neighbours={"next": ("x", 1), "before": ("x", -1)}, filled={"f": "a"},
+        )
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    plain = number_rows(
+        rows, ["k"], [F.col("x").desc()], "n", count_out="c",
+        neighbours={"next": ("x", 1), "before": ("x", -1)}, filled={"f": "a"},
+    )
+    assert sorted(map(str, out.collect())) == sorted(map(str, plain.select(*out.columns).collect()))
+    # Each task that numbered rows of the large key wrote a file of its own.
+    tasks = out.where("k = 7").select(F.input_file_name()).distinct().count()
+    assert tasks >= 3

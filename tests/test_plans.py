@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from chronicle.plans import claims, parking, prescriptions
+from chronicle.sources.tables import read_tables
 from tests.compare import data_dir
 
 
@@ -35,7 +36,7 @@ def test_no_python_or_nested_loops_in_reports(spark):
 
 
 def test_global_running_windows_over_periods_not_readings(spark):
-    plan = _plan(parking.parking_global_running(spark, data_dir("sf0.01")))
+    plan = _plan(parking.period_running_totals(*read_tables(spark, data_dir("sf0.01"), "station", "parking_info")))
     # The only single-partition exchange feeds the window over period totals,
     # which sits above an aggregate, never directly above the readings scan.
     assert "SinglePartition" in plan
@@ -44,6 +45,19 @@ def test_global_running_windows_over_periods_not_readings(spark):
         or "HashAggregate" in window_part
 
 
+def test_global_running_shuffles_no_readings(spark):
+    """Also with a limit for broadcasts that only the stations and the periods keep."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 20_000)
+    try:
+        station, readings = read_tables(spark, data_dir("sf0.01"), "station", "parking_info")
+        for report in (parking.global_running_from_feeds(station, readings),
+                       parking.global_running(parking.enrich(station, readings))):
+            plan = _plan(report)
+            assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_current_state_is_an_aggregate_not_a_window(spark):
     plan = _plan(claims.claims_current_totals(spark, data_dir("sf0.01")))
     assert "Window" not in plan
