@@ -14,6 +14,9 @@ from chronicle.llm.scratch import written
 from chronicle.llm.words import run_hashes, slices, split_words, word_hashes
 from chronicle.sources.tables import read_table
 
+PART_CHARS = 8_000_000
+
+
 def _packed(values: np.ndarray) -> bytes:
     """Little-endian integers, byte by byte, so that high bytes that are all alike compress away."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
@@ -55,21 +58,21 @@ def _candidates(places: bytes, length: int, window: int, block: int) -> np.ndarr
     return np.flatnonzero(np.cumsum(marks)[: max(length - window + 1, 0)] > 0)
 
 
-def _repeated(texts: DataFrame, run: int, every: int, near: tuple[int, int] | None = None) -> DataFrame:
+def _repeated(
+    texts: DataFrame, parts: int, run: int, every: int, near: tuple[int, int] | None = None
+) -> DataFrame:
     """Places ``(node, places)`` whose run of ``run`` words also starts at another place.
 
     One of the equal runs starts at a multiple of ``every``, unless two of them
     lie in the same slice of texts: those are reported in any case. ``near``
     (window, block) looks only at windows around the hits in column ``hits``.
 
-    A slice of texts sends each distinct run once to the task that owns the
-    range of its hash. Runs that repeat inside a slice are settled there, so
+    A slice of texts sends each distinct run once to the one of ``parts`` groups
+    that owns the range of its hash. Runs that repeat inside a slice are settled there, so
     that a passage in every document still reaches its task once per slice.
     """
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def sent(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames):
+        for frame in slices(frames, chars=2_000_000):
             words, starts = word_hashes(frame["text"])
             counts = np.diff(starts)
             owner = np.repeat(np.arange(len(frame)), counts)
@@ -149,16 +152,18 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
 
     Windows are compared by 64-bit hashes. NULL and short texts hold no window.
     Ids must be unique and not NULL; rows with a NULL id are left out.
-    The setting ``spark.sql.shuffle.partitions`` divides the work: one part needs
-    about 40 bytes of memory for each of its words.
+    The work is divided into parts of about ``PART_CHARS`` characters of text, at
+    any size of the collection. A task needs about 40 bytes of memory for each word of a part.
     """
     block = (window + 1) // 2
     texts = documents.select(F.col(id_column).cast("long").alias("node"), F.col(text_column).alias("text")).where(
         "node is not null"
     )
-    hits = _repeated(texts, block, block).withColumnRenamed("places", "hits")
+    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = 1 + chars // PART_CHARS
+    hits = _repeated(texts, parts, block, block).withColumnRenamed("places", "hits")
     suspects = written(texts.join(hits, "node"))
-    found = _repeated(suspects, window, 1, (window, block))
+    found = _repeated(suspects, parts, window, 1, (window, block))
 
     def stretches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

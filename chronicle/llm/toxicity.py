@@ -78,20 +78,30 @@ class BlockMaxIndex:
         weights = (1 + np.log(counts)) * self.idf[terms]
         weights /= np.sqrt((weights**2).sum())
         bounds = weights @ self.most[terms]
+        order = np.argsort(-bounds, kind="stable")
+        order = order[bounds[order] > 0]
         best, names = np.empty(0), np.empty(0, np.int64)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(best) == k and bounds[block] <= best[-1] * (1 + 1e-6)):
-                break
-            cosines = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights, strict=True):
-                at = slice(*self.starts[term * self.blocks + block : term * self.blocks + block + 2])
-                cosines[self.rows[at] % BLOCK] += weight * self.weights[at]
+        at, step = 0, 4
+        while at < len(order) and not (len(best) == k and bounds[order[at]] <= best[-1] * (1 + 1e-6)):
+            cosines = self._cosines(terms, weights, order[at : at + step])
             some = np.flatnonzero(cosines)
-            best, names = np.r_[best, cosines[some]], np.r_[names, some + block * BLOCK]
-            order = np.lexsort((names, -best))[:k]
-            best, names = best[order], names[order]
+            if len(some) > k:
+                some = some[cosines[some] >= np.partition(cosines[some], -k)[-k]]
+            best, names = np.r_[best, cosines[some]], np.r_[names, some]
+            first = np.lexsort((names, -best))[:k]
+            best, names = best[first], names[first]
+            # Few texts need many blocks; those take ever more of them at once.
+            at, step = at + step, step * 2
         return self.names[names], best
 
+    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The cosines of all examples in ``blocks``, from one pass over their postings; 0 for the others."""
+        lists = (terms[:, None] * self.blocks + blocks).ravel()
+        starts, sizes = self.starts[lists], self.starts[lists + 1] - self.starts[lists]
+        postings = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        values = np.repeat(np.repeat(weights, len(blocks)), sizes) * self.weights[postings]
+        return np.bincount(self.rows[postings], values, len(self.names))
+
 
 class ToxicityModel:
     """The index of labelled examples, with what a vote of each counts."""

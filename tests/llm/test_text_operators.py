@@ -17,7 +17,7 @@ from chronicle.llm.repeated_lines import without_repeated_lines
 from chronicle.llm.repeated_passages import repeated_passages
 from chronicle.llm.scratch import new_path
 from chronicle.llm.secrets import find_secrets
-from chronicle.llm.toxicity import learn_toxicity, score_toxicity
+from chronicle.llm.toxicity import BlockMaxIndex, learn_toxicity, score_toxicity
 
 KIND = "doc_id long, text string, n_shingles string"  # a column whose name an operator uses too
 
@@ -194,3 +194,47 @@ def test_toxicity_follows_the_labelled_examples(spark, labelled):
     rows = sorted(score_toxicity(docs, learn_toxicity(labels, docs)).collect(), key=lambda r: r.doc_id)
     assert [r.predicted for r in rows[-3:]] == [int(labelled), 0, 0]
     assert all(0 <= r.score <= 1 for r in rows)
+
+
+def test_nearest_examples_equal_brute_force():
+    draw = np.random.default_rng(8)
+    table = draw.poisson(0.15, (900, 60))
+    table[300:420] = table[5]  # many ties
+    table[:, 59] = 1
+    rows, terms = np.nonzero(table)
+    index = BlockMaxIndex(rows, terms, table[rows, terms], 900, 60)
+    weights = np.where(table > 0, 1 + np.log(np.maximum(table, 1)), 0) * index.idf
+    weights /= np.sqrt((weights**2).sum(axis=1, keepdims=True))
+    for query in range(0, 900, 9):
+        used = np.flatnonzero(table[query])
+        names, cosines = index.nearest(used, table[query, used], 20)
+        expected = np.sort(weights @ weights[query])[::-1][:20]
+        assert np.allclose(cosines, expected) and np.allclose((weights @ weights[query])[names], cosines)
+        assert len(set(names)) == 20
+
+
+def _cut(texts, window):
+    """Repeated windows of words, found by comparing all of them."""
+    places = {}
+    for n, text in enumerate(texts):
+        own = (text or "").split()
+        for at in range(len(own) - window + 1):
+            places.setdefault(tuple(own[at : at + window]), []).append((n, at))
+    covered = [set() for _ in texts]
+    for found in places.values():
+        for n, at in found if len(found) > 1 else ():
+            covered[n].update(range(at, at + window))
+    return covered
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    draw = random.Random(12)
+    passages = [draw.choices("abcdefgh", k=draw.randrange(5, 40)) for _ in range(12)]
+    texts = [None, "", "a", "x " * 9000]
+    for _ in range(150):
+        parts = [draw.choice(passages) if draw.random() < 0.5 else draw.choices("abcdefgh", k=9) for _ in range(6)]
+        texts.append(" ".join(word for part in parts for word in part))
+    found = repeated_passages(documents(spark, texts).repartition(3), window=9).collect()
+    got = {r.doc_id: {at for p in r.passages for at in range(p["start"], p["end"])} for r in found}
+    assert got == {n: places for n, places in enumerate(_cut(texts, 9)) if places}
+    assert repeated_passages(documents(spark, texts).where("false"), window=9).collect() == []
