@@ -83,6 +83,8 @@ def _repeated(
                     [s + _candidates(h, n, *near) for s, h, n in zip(starts[:-1], frame["hits"], counts, strict=True)]
                 )
             else:
+                # 48 bits do for hits, as whole windows are compared afterwards, and take less room.
+                hashes &= ~np.uint64(0xFFFF)
                 at = np.flatnonzero(place[: len(hashes)] + run <= counts[owner[: len(hashes)]])
             if not len(at):
                 continue

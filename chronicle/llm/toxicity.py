@@ -14,7 +14,9 @@ from chronicle.llm.scratch import written
 from chronicle.llm.words import PLAIN, slices, word_hashes
 from chronicle.sources.tables import read_table
 
-BLOCK = 64
+BLOCK = 512
+# How many blocks a text visits before its bounds decide, and how many texts are searched for at once.
+FIRST_BLOCKS, TEXTS = 2, 500
 # The weight of a term that every example has, such as the one for all other words.
 OTHER = 0.5
 
@@ -48,15 +50,15 @@ def _term_counts(frame: pd.DataFrame, terms: np.ndarray | None = None) -> tuple[
 class BlockMaxIndex:
     """Postings of the examples' TF-IDF vectors, in blocks that each know every term's largest weight.
 
-    ``nearest`` visits blocks from the highest possible cosine down, and stops
-    when no block left can reach the k-th best: its result is exact.
+    ``nearest`` searches the blocks for many texts at once. Each text first visits
+    the blocks with the highest possible cosines, and then those that can still
+    reach its k-th best: its result is exact.
     """
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int, n_terms: int):
         seen = np.bincount(terms, minlength=n_terms)
         self.idf = np.log((1 + size) / (1 + seen)) + OTHER
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        weights /= np.sqrt(np.bincount(rows, weights**2, minlength=size))[rows]
+        weights = self._weights(rows, terms, counts, size)
         # Examples with the same leading term share blocks, which keeps the bounds tight.
         lead = np.zeros(size, np.int64)
         order = np.argsort(weights, kind="stable")
@@ -64,43 +66,50 @@ class BlockMaxIndex:
         self.names = np.argsort(lead, kind="stable")
         place = np.empty(size, np.int64)
         place[self.names] = np.arange(size)
-        rows = place[rows]
+        order = np.argsort(place[rows], kind="stable")
+        self.rows, self.terms, self.weights = place[rows][order], terms[order], weights[order]
         self.blocks = -(-size // BLOCK)
-        order = np.lexsort((rows, terms))
-        self.rows, self.weights, terms = rows[order], weights[order], terms[order]
-        self.most = np.zeros((n_terms, self.blocks), np.float32)
-        np.maximum.at(self.most, (terms, self.rows // BLOCK), np.nextafter(self.weights.astype(np.float32), np.float32(2)))
-        keys = terms * self.blocks + self.rows // BLOCK
-        self.starts = np.searchsorted(keys, np.arange(n_terms * self.blocks + 1))
-
-    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the largest cosines above 0, and these; a millionth more or less is a tie."""
+        self.starts = np.searchsorted(self.rows, np.arange(self.blocks + 1) * BLOCK)
+        self.most = np.zeros((n_terms, self.blocks))
+        np.maximum.at(self.most, (self.terms, self.rows // BLOCK), self.weights)
+
+    def _weights(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
         weights = (1 + np.log(counts)) * self.idf[terms]
-        weights /= np.sqrt((weights**2).sum())
-        bounds = weights @ self.most[terms]
-        order = np.argsort(-bounds, kind="stable")
-        order = order[bounds[order] > 0]
-        best, names = np.empty(0), np.empty(0, np.int64)
-        at, step = 0, 4
-        while at < len(order) and not (len(best) == k and bounds[order[at]] <= best[-1] * (1 + 1e-6)):
-            cosines = self._cosines(terms, weights, order[at : at + step])
-            some = np.flatnonzero(cosines)
-            if len(some) > k:
-                some = some[cosines[some] >= np.partition(cosines[some], -k)[-k]]
-            best, names = np.r_[best, cosines[some]], np.r_[names, some]
-            first = np.lexsort((names, -best))[:k]
-            best, names = best[first], names[first]
-            # Few texts need many blocks; those take ever more of them at once.
-            at, step = at + step, step * 2
-        return self.names[names], best
-
-    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The cosines of all examples in ``blocks``, from one pass over their postings; 0 for the others."""
-        lists = (terms[:, None] * self.blocks + blocks).ravel()
-        starts, sizes = self.starts[lists], self.starts[lists + 1] - self.starts[lists]
-        postings = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        values = np.repeat(np.repeat(weights, len(blocks)), sizes) * self.weights[postings]
-        return np.bincount(self.rows[postings], values, len(self.names))
+        return weights / np.sqrt(np.bincount(rows, weights**2, size))[rows]
+
+    def nearest(
+        self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(row, example, cosine)``: up to ``k`` largest cosines above 0 of each of ``size`` texts, largest first."""
+        texts = np.zeros((size, len(self.idf)))
+        texts[rows, terms] = self._weights(rows, terms, counts, size)
+        bounds = texts @ self.most
+        cosines = np.zeros((size, self.blocks * BLOCK))
+        k = min(k, cosines.shape[1])
+        if not k:
+            return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        first = np.zeros(bounds.shape, bool)
+        np.put_along_axis(first, np.argsort(-bounds, axis=1, kind="stable")[:, :FIRST_BLOCKS], True, axis=1)
+        self._visit(texts, cosines, first & (bounds > 0))
+        least = np.partition(cosines, -k, axis=1)[:, -k]
+        self._visit(texts, cosines, ~first & (bounds > least[:, None] * (1 - 1e-9)))
+        least = np.partition(cosines, -k, axis=1)[:, -k]
+        row, found = np.nonzero((cosines >= least[:, None]) & (cosines > 0))
+        value = cosines[row, found]
+        order = np.lexsort((found, -value, row))
+        row, found, value = row[order], found[order], value[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        return row[best], self.names[found[best]], value[best]
+
+    def _visit(self, texts: np.ndarray, cosines: np.ndarray, wanted: np.ndarray) -> None:
+        """Fill in the cosines of each text with the examples of its ``wanted`` blocks."""
+        for block in np.flatnonzero(wanted.any(axis=0)):
+            some = np.flatnonzero(wanted[:, block])
+            own = slice(self.starts[block], self.starts[block + 1])
+            examples = np.zeros((texts.shape[1], BLOCK))
+            examples[self.terms[own], self.rows[own] - block * BLOCK] = self.weights[own]
+            # Rounded, so that equal examples are equally near in every batch of texts.
+            cosines[some, block * BLOCK : (block + 1) * BLOCK] = np.round(texts[some] @ examples, 9)
 
 
 class ToxicityModel:
@@ -120,13 +129,16 @@ class ToxicityModel:
             len(examples),
             len(terms) + 1,
         )
-        self.usual = self.score(np.array([len(terms)]), np.array([1]), 20)[0]
+        self.usual = self.score(np.array([0]), np.array([len(terms)]), np.array([1]), 1, 20)[0][0]
 
-    def score(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[float, np.ndarray]:
-        """The share of toxic votes, weighted by cosine, with one more vote for the overall share."""
-        names, cosines = self.index.nearest(terms, counts, k)
+    def score(
+        self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int, k: int
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each text's share of toxic votes, weighted by cosine, with one more vote for the overall share."""
+        row, names, cosines = self.index.nearest(rows, terms, counts, size, k)
         votes = cosines * self.votes[names]
-        return (votes[self.toxic[names]].sum() + self.prior) / (votes.sum() + 1), self.ids[names]
+        scores = (np.bincount(row, votes * self.toxic[names], size) + self.prior) / (np.bincount(row, votes, size) + 1)
+        return scores, np.split(self.ids[names], np.searchsorted(row, np.arange(1, size)))
 
 
 def learn_toxicity(labelled: DataFrame, documents: DataFrame, examples: int = 10_000, terms: int = 4096) -> ToxicityModel:
@@ -189,18 +201,18 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str
     ).schema
 
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, known = shared.value, {}
+        own = shared.value
         for frame in slices(frames, column=text_column):
-            known.clear()  # copies of a text in one slice are searched once
             row, term, count = _term_counts(frame[[text_column]].set_axis(["text"], axis=1), own.terms)
             scores, evidence = np.full(len(frame), own.usual), [np.empty(0, np.int64)] * len(frame)
-            cut = np.searchsorted(row, np.arange(len(frame) + 1))
-            for n in np.unique(row[term < len(own.terms)]):
-                at = slice(cut[n], cut[n + 1])
-                key = term[at].tobytes() + count[at].tobytes()
-                if key not in known:
-                    known[key] = own.score(term[at].astype(np.int64), count[at], k)
-                scores[n], evidence[n] = known[key]
+            known = np.unique(row[term < len(own.terms)])
+            for at in range(0, len(known), TEXTS):
+                some = known[at : at + TEXTS]
+                used = np.flatnonzero(np.isin(row, some))
+                found = own.score(np.searchsorted(some, row[used]), term[used].astype(np.int64), count[used], len(some), k)
+                scores[some] = found[0]
+                for n, ids in zip(some, found[1], strict=True):
+                    evidence[n] = ids
             yield frame.assign(score=scores, predicted=(scores >= 0.5).astype(int), evidence=evidence)
 
     return documents.select(*kept).mapInPandas(scored, kind)

@@ -205,12 +205,13 @@ def test_nearest_examples_equal_brute_force():
     index = BlockMaxIndex(rows, terms, table[rows, terms], 900, 60)
     weights = np.where(table > 0, 1 + np.log(np.maximum(table, 1)), 0) * index.idf
     weights /= np.sqrt((weights**2).sum(axis=1, keepdims=True))
-    for query in range(0, 900, 9):
-        used = np.flatnonzero(table[query])
-        names, cosines = index.nearest(used, table[query, used], 20)
-        expected = np.sort(weights @ weights[query])[::-1][:20]
-        assert np.allclose(cosines, expected) and np.allclose((weights @ weights[query])[names], cosines)
-        assert len(set(names)) == 20
+    queries = np.arange(0, 900, 9)
+    used, terms = np.nonzero(table[queries])
+    row, names, cosines = index.nearest(used, terms, table[queries[used], terms], 100, 20)
+    expected = weights[queries] @ weights.T
+    assert np.allclose(cosines.reshape(100, 20), np.sort(expected, axis=1)[:, ::-1][:, :20])
+    assert np.allclose(expected[row, names], cosines)
+    assert all(len(set(found)) == 20 for found in names.reshape(100, 20))
 
 
 def _cut(texts, window):
