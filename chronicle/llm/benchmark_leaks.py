@@ -130,7 +130,9 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str =
     short = hits.where("size is not null").selectExpr(
         "node", "item as item_id", "offset as start", "offset + size as end", "cast(size as long) as n_same"
     )
-    pairs = texts.join(hits.where("size is null").drop("size"), "node").join(
+    # A text and an item meet once, however often their words repeat.
+    met = hits.where("size is null").groupBy("node", "item").agg(F.collect_list("offset").alias("offsets"))
+    pairs = texts.join(met, "node").join(
         items.select(F.col("node").alias("item"), F.col("text").alias("passage")), "item"
     )
 
@@ -139,15 +141,20 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str =
             words, starts = word_hashes(frame["text"], PLAIN)
             passages, firsts = word_hashes(frame["passage"], PLAIN)
             rows = []
-            for n, (node, item, offset) in enumerate(zip(frame["node"], frame["item"], frame["offset"], strict=True)):
+            for n, (node, item, offsets) in enumerate(zip(frame["node"], frame["item"], frame["offsets"], strict=True)):
                 own, passage = words[starts[n] : starts[n + 1]], passages[firsts[n] : firsts[n + 1]]
-                first = max(offset, 0)
-                shared = passage[first - offset : len(own) - offset]
-                same = own[first : first + len(shared)] == shared
-                start, end = _overlap(same)
-                whole = len(same) == len(passage) and 5 * same.sum() >= 4 * len(same)
-                if whole or end - start >= least:
-                    rows.append((node, item, first + start, first + end, same[start:end].sum()))
+                found = []
+                for offset in offsets:
+                    first = max(offset, 0)
+                    shared = passage[first - offset : len(own) - offset]
+                    same = own[first : first + len(shared)] == shared
+                    start, end = _overlap(same)
+                    whole = len(same) == len(passage) and 5 * same.sum() >= 4 * len(same)
+                    if whole or end - start >= least:
+                        found.append((same[start:end].sum(), -first - start, first + end))
+                if found:
+                    count, start, end = max(found)
+                    rows.append((node, item, -start, end, count))
             yield pd.DataFrame(rows, columns=["node", "item_id", "start", "end", "n_same"])
 
     found = pairs.mapInPandas(compared, "node long, item_id long, start long, end long, n_same long")

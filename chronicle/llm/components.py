@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from chronicle.llm.scratch import written
+from chronicle.llm.scratch import passing_tables, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -73,20 +73,22 @@ def link_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
     So every link between members of a bucket lies within a component.
     """
-    sizes = members.groupBy("key").agg(F.count("*").alias("size"))
-    # A hash breaks ties, so that buckets with the same members agree on a centre.
-    company = 1024 * F.sum("size") + F.pmod(F.xxhash64("node"), F.lit(1024))
-    company = members.join(sizes, "key").groupBy("node").agg(company.alias("company"))
-    centres = members.join(company, "node").groupBy("key").agg(F.max_by("node", "company").alias("centre"))
-    tried = (
-        members.join(centres, "key")
-        .where("node != centre")
-        .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
-        .distinct()
-    )
-    links = written(_similar(tried, sets, percent))
-    undecided = _outside(members, links).select("node", "part").distinct()
-    return connected_components(links.union(_similar(_across(undecided, sets, percent), sets, percent)))
+    with passing_tables(members.sparkSession):
+        sizes = members.groupBy("key").agg(F.count("*").alias("size"))
+        # A hash breaks ties, so that buckets with the same members agree on a centre.
+        company = 1024 * F.sum("size") + F.pmod(F.xxhash64("node"), F.lit(1024))
+        company = members.join(sizes, "key").groupBy("node").agg(company.alias("company"))
+        centres = members.join(company, "node").groupBy("key").agg(F.max_by("node", "company").alias("centre"))
+        tried = (
+            members.join(centres, "key")
+            .where("node != centre")
+            .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
+            .distinct()
+        )
+        links = written(_similar(tried, sets, percent))
+        undecided = _outside(members, links).select("node", "part").distinct()
+        found = connected_components(links.union(_similar(_across(undecided, sets, percent), sets, percent)))
+        return written(found, keep=True)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

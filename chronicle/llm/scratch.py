@@ -8,23 +8,20 @@ from __future__ import annotations
 
 import atexit
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chronicle.storage import shared_root
+
 _current: dict[str, str] = {}
+_passing: list[list[str]] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The path of a new folder below ``spark.checkpoint.dir``, removed when Python ends.
-
-    Without that setting it lies in the warehouse, which is shared as well.
-    """
-    root = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
-    folder = f"{root.rstrip('/')}/tables-{uuid.uuid4().hex}"
+    """The path of a new folder below ``spark.checkpoint.dir``, removed when Python ends."""
+    folder = f"{shared_root(spark)}/tables-{uuid.uuid4().hex}"
     atexit.register(_remove, spark, folder)
     return folder
 
@@ -42,15 +39,43 @@ def new_path(spark: SparkSession) -> str:
     return f"{_current[app]}/{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame) -> DataFrame:
-    """The same rows, written as Parquet and read back."""
+def written(df: DataFrame, keep: bool = False) -> DataFrame:
+    """The same rows, written as Parquet and read back.
+
+    The table stays until Python ends or, unless it is to ``keep``, until the
+    ``passing_tables`` around this call end.
+    """
     path = new_path(df.sparkSession)
     df.write.parquet(path)
+    if _passing and not keep:
+        _passing[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def forget_tables(spark: SparkSession) -> None:
-    """Remove the intermediate tables written so far. Results that were not written yet are lost."""
-    folder = _current.pop(spark.sparkContext.applicationId, None)
-    if folder:
-        _remove(spark, folder)
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables written inside at the end, but for those to keep.
+
+    What leaves the block must not need them any more: a result is written with ``keep``.
+    """
+    _passing.append([])
+    try:
+        yield
+    finally:
+        for path in _passing.pop():
+            _remove(spark, path)
+
+
+@contextmanager
+def separate_tables(spark: SparkSession) -> Iterator[None]:
+    """Give the tables written inside a folder of their own, and remove it at the end."""
+    app = spark.sparkContext.applicationId
+    before = _current.get(app)
+    own = _current[app] = shared_folder(spark)
+    try:
+        yield
+    finally:
+        _current.pop(app)
+        if before:
+            _current[app] = before
+        _remove(spark, own)

@@ -15,7 +15,7 @@ from chronicle.llm.licences import NOTICES, notice_blocks, phrase_places
 from chronicle.llm.near_duplicates import near_duplicates
 from chronicle.llm.repeated_lines import without_repeated_lines
 from chronicle.llm.repeated_passages import repeated_passages
-from chronicle.llm.scratch import new_path
+from chronicle.llm.scratch import new_path, separate_tables
 from chronicle.llm.secrets import find_secrets
 from chronicle.llm.toxicity import BlockMaxIndex, learn_toxicity, score_toxicity
 
@@ -239,3 +239,19 @@ def test_repeated_passages_equal_brute_force(spark):
     got = {r.doc_id: {at for p in r.passages for at in range(p["start"], p["end"])} for r in found}
     assert got == {n: places for n, places in enumerate(_cut(texts, 9)) if places}
     assert repeated_passages(documents(spark, texts).where("false"), window=9).collect() == []
+
+
+def test_leaks_in_a_text_of_one_repeated_word(spark):
+    docs = documents(spark, ["same " * 16_000, "other " * 20])
+    items = spark.createDataFrame([(1, "same " * 30), (2, "same")], "item_id long, text string")
+    found = benchmark_leaks(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.end) for r in found) == [(0, 1, 0, 30), (0, 2, 0, 1)]
+
+
+def test_results_outlive_the_tables_of_others(spark):
+    docs = documents(spark, [" ".join(words(n % 3, 30)) for n in range(9)])
+    before = near_duplicates(docs)
+    with separate_tables(spark):
+        near_duplicates(docs).collect()
+        without_repeated_lines(docs).collect()
+    assert sum(r.kept for r in before.collect()) == 3
