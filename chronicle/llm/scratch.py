@@ -49,6 +49,9 @@ def written(df: DataFrame, keep: bool = False) -> DataFrame:
     df.write.parquet(path)
     if _passing and not keep:
         _passing[-1].append(path)
+    # Spark removes shuffled data when the driver's garbage collector finds it unused. A large
+    # driver rarely collects by itself, and the disks of the executors would fill up.
+    df.sparkSession._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
