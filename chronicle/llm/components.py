@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chronicle.llm.scratch import passing_tables, written
 
+SLOTS = 2**18
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``; a component is named by its smallest node.
@@ -68,8 +70,9 @@ def link_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
        are joined into components. The centre is the node with the most company
        in all its buckets: the text that a group of altered copies stems from
        shares more buckets than the copies do.
-    2. Links between members of one bucket that are still in different
-       components are found by their rare shingles, see ``_across``.
+    2. Links between the other members of one bucket that are still in different
+       components are found by their rare shingles, see ``_across``. A bucket of
+       two has no such members.
 
     So every link between members of a bucket lies within a component.
     """
@@ -79,15 +82,13 @@ def link_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         company = 1024 * F.sum("size") + F.pmod(F.xxhash64("node"), F.lit(1024))
         company = members.join(sizes, "key").groupBy("node").agg(company.alias("company"))
         centres = members.join(company, "node").groupBy("key").agg(F.max_by("node", "company").alias("centre"))
-        tried = (
-            members.join(centres, "key")
-            .where("node != centre")
-            .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
-            .distinct()
-        )
-        links = written(_similar(tried, sets, percent))
-        undecided = _outside(members, links).select("node", "part").distinct()
-        found = connected_components(links.union(_similar(_across(undecided, sets, percent), sets, percent)))
+        others = written(members.join(centres, "key").where("node != centre"))
+        tried = others.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
+        # Written pairs have a known size, and a few of them are sent to the sets instead of the other way round.
+        links = written(_similar(written(tried.distinct()), sets, percent))
+        undecided = _outside(others, links)
+        left = _together(_across(undecided.select("node", "part").distinct(), sets, percent), undecided)
+        found = connected_components(links.union(_similar(written(left), sets, percent)))
         return written(found, keep=True)
 
 
@@ -102,6 +103,17 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _together(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` that are in one bucket."""
+    keys = members.groupBy("node").agg(F.collect_list("key").alias("keys"))
+    return (
+        pairs.join(keys.select(F.col("node").alias("a"), "keys"), "a")
+        .join(keys.select(F.col("node").alias("b"), F.col("keys").alias("others")), "b")
+        .where(F.arrays_overlap("keys", "others"))
+        .select("a", "b")
+    )
+
+
 def _across(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of different parts that can be similar, by the first shingle they share.
 
@@ -109,16 +121,18 @@ def _across(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     s and t have at most the shingles from their first shared one on in common,
     and need ``percent`` (s + t) / (100 + ``percent``) of them. So altered copies
     of one text that differ too much meet only where they share a change.
+
+    Any common order will do, so shingles are counted in ``SLOTS`` slots by their
+    hashes. These counts go to every task, and only the first shingles are shuffled.
     """
-    own = nodes.join(sets, "node").select("node", "part", F.size("own").alias("size"), F.explode("own").alias("shingle"))
-    counts = own.groupBy("shingle").agg(F.count("*").alias("n"))
-    ordered = F.sort_array(F.collect_list(F.struct("n", "shingle")))
+    counts = _slot_counts(sets).scalar()
+    ranked = F.sort_array(F.transform("own", lambda x: F.struct(F.get("counts", _slot(x)).alias("n"), x.alias("shingle"))))
+    rare = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1
     first = written(
-        own.join(counts, "shingle")
-        .groupBy("node", "part", "size")
-        .agg(ordered.alias("own"))
-        .select("node", "part", "size", F.posexplode("own").alias("place", "shingle"))
-        .where((100 * F.col("place") <= (100 - percent) * F.col("size")) & (F.col("shingle.n") > 1))
+        nodes.join(sets, "node")
+        .select("node", "part", F.size("own").alias("size"), "own", counts.alias("counts"))
+        .select("node", "part", "size", F.posexplode(F.slice(ranked, 1, rare)).alias("place", "shingle"))
+        .where("shingle.n > 1")
         .select("node", "part", "size", "place", F.col("shingle.shingle").alias("shingle"))
     )
     # The smaller set of a pair must share one of still fewer shingles.
@@ -136,6 +150,17 @@ def _across(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _slot(shingle: Column) -> Column:
+    return F.pmod(shingle, F.lit(SLOTS)).cast("int")
+
+
+def _slot_counts(sets: DataFrame) -> DataFrame:
+    """One row with an array: how many shingles of all sets fall into each slot."""
+    found = sets.select(F.explode("own").alias("shingle")).groupBy(_slot(F.col("shingle")).alias("id")).agg(F.count("*").alias("n"))
+    slots = sets.sparkSession.range(SLOTS).join(found, "id", "left").select(F.struct("id", F.coalesce("n", F.lit(0)).alias("n")).alias("slot"))
+    return slots.agg(F.transform(F.sort_array(F.collect_list("slot")), lambda slot: slot.n))
+
+
 def _outside(members: DataFrame, links: DataFrame) -> DataFrame:
     """Members of the buckets that hold several components: ``part``, their own, and ``main``, the largest."""
     placed = members.join(connected_components(links), "node", "left").select(
