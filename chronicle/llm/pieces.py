@@ -236,7 +236,7 @@ def _read_model(path: str | None) -> bytes:
         return file.read()
 
 
-def _parts(batches: Iterable[pa.RecordBatch], column: str, size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterable[pa.RecordBatch], column: str, size: int = 3_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each hold about ``size`` bytes. A text is never cut."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
