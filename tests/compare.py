@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["station", "parking_info", "prescriptions", "claims", "claims_revision"]
+TABLES = ["station", "parking_info", "parking_daily", "prescriptions", "claims", "claims_revision"]
 
 
 def data_dir(name: str) -> str:

@@ -8,8 +8,10 @@ from chronicle.plans import claim_state, claims, parking, prescriptions, quarant
 from chronicle.plans import claims_sql as C
 from chronicle.plans import parking_sql as PK
 from chronicle.plans import prescriptions_sql as RX
+from chronicle.plans.daily_counts import UNUSUAL_MONTHS_SQL, parking_unusual_months
 from chronicle.plans.development import DEVELOPMENT_SQL, claims_development
 from chronicle.plans.drug_overlaps import OVERLAPPING_DRUGS_SQL, rx_overlapping_drugs
+from chronicle.plans.treatment_courses import REFILL_SURVIVAL_SQL, rx_refill_survival
 from tests.compare import assert_same_bag, data_dir
 
 CASES = [
@@ -78,6 +80,8 @@ CASES = [
     (parking.parking_like_for_like, PK.LIKE_FOR_LIKE_SQL),
     (claims_development, DEVELOPMENT_SQL),
     (rx_overlapping_drugs, OVERLAPPING_DRUGS_SQL),
+    (rx_refill_survival, REFILL_SURVIVAL_SQL),
+    (parking_unusual_months, UNUSUAL_MONTHS_SQL),
 ]
 
 
