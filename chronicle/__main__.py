@@ -16,7 +16,20 @@ from __future__ import annotations
 import argparse
 import sys
 
-from chronicle.plans import claim_state, claims, jobs, models, parking, prescriptions, quarantine, sql
+from chronicle.plans import (
+    claim_state,
+    claims,
+    daily_counts,
+    development,
+    drug_overlaps,
+    jobs,
+    models,
+    parking,
+    prescriptions,
+    quarantine,
+    sql,
+    treatment_courses,
+)
 
 REPORTS = {
     **{n: getattr(parking, n) for n in dir(parking) if n.startswith("parking_")},
@@ -31,6 +44,11 @@ REPORTS = {
     "month_name_sql": sql.month_name_sql,
     "parking_occupancy_forecast": models.parking_occupancy_forecast,
     "rx_refill_within_30_days_model": models.rx_refill_within_30_days_model,
+    "parking_unusual_months": daily_counts.parking_unusual_months,
+    "rx_refill_survival": treatment_courses.rx_refill_survival,
+    "rx_drug_sequences": treatment_courses.rx_drug_sequences,
+    "rx_overlapping_drugs": drug_overlaps.rx_overlapping_drugs,
+    "claims_development": development.claims_development,
 }
 
 
