@@ -13,7 +13,7 @@ from chronicle.llm.components import connected_components
 from chronicle.llm.languages import learn_languages, predict_languages
 from chronicle.llm.licences import NOTICES, notice_blocks, phrase_places
 from chronicle.llm.near_duplicates import near_duplicates
-from chronicle.llm.repeated_lines import without_repeated_lines
+from chronicle.llm.repeated_lines import MINIMA, line_bands, without_repeated_lines
 from chronicle.llm.repeated_passages import repeated_passages
 from chronicle.llm.scratch import new_path, separate_tables
 from chronicle.llm.secrets import find_secrets
@@ -89,6 +89,21 @@ def test_repeated_lines_find_copies_with_one_word_replaced(spark):
     assert [r.n_removed for r in rows] == [0] * 20 + [1] * 20
 
 
+def test_lines_with_many_and_few_anchored_runs_meet(spark):
+    """Made-up lines with just enough runs at an a or e, one fewer, none, and in another script."""
+    plain = "".join(random.Random(60).choices("bcdfghijklmn", k=200))
+    marked = "".join("a" + plain[n : n + 11] for n in range(0, 192, 12))
+    greek = "".join(random.Random(61).choices("βγδζθικλμν", k=60))
+    lines = [marked, marked[:-12] + "b" + marked[-11:], plain, plain[:90] + "z" + plain[91:], greek, greek[:-1] + "ω"]
+    table = spark.createDataFrame(list(enumerate(lines)), "node long, line string")
+    keys = {n: set() for n in range(len(lines))}
+    for row in line_bands(table).collect():
+        keys[row.node].add(row.key)
+    assert len(keys[0]) == MINIMA - 1 < len(keys[1])
+    assert all(keys[n] & keys[n + 1] for n in (0, 2, 4))
+    assert not keys[0] & keys[4]
+
+
 def test_benchmark_leaks_tolerate_substitutions_only(spark):
     item = words(9, 40)
     changed = [w if n % 8 else "changed" for n, w in enumerate(item)]
