@@ -8,10 +8,11 @@ size per key is bounded by the number of distinct order values (days or
 months, not rows); and the totals are joined back to the rows on a
 null-safe key.
 
-Shuffles: repeats are removed and step totals summed before any row crosses
-the network, as far as one task sees them. The join back then shuffles the
-remaining rows once, unless the adaptive planner finds the step table small
-enough to broadcast; it may split the rows of a large step over many tasks.
+Shuffles: step totals are summed before any row crosses the network, as far as
+one task sees them. The join back then shuffles the rows once, unless the
+adaptive planner finds the step table small enough to broadcast; it may split
+the rows of a large step over many tasks. Where repeats are to be removed, a single
+shuffle by key and order value serves that, the step totals and the join back.
 
 Rows tied on the order value share one value (a RANGE frame), and NULL order
 values sort first, so they enter every later total.
@@ -65,18 +66,20 @@ def running_sum(
     for rules decided per (key, order value) such as counting only early
     dates.
     """
-    keyed = df.withColumn(_KEY, null_safe_key(*keys, *order))
+    parts = [*keys, *order]
+    columns = df.columns if distinct_on is None else [*distinct_on, value]
+    # The key holds its parts already: rows and steps carry them once.
+    keyed = df.select(null_safe_key(*parts).alias(_KEY), *[c for c in columns if c not in parts])
     if distinct_on is not None:
-        keyed = keyed.select(*distinct_on, value, _KEY).distinct()
-    steps = keyed.groupBy(_KEY).agg(F.sum(value).alias("_step"))
-    steps = steps.select(
-        _KEY, *[F.col(f"{_KEY}.{c}").alias(c) for c in [*keys, *order]], "_step"
-    )
+        # Dealt by their key once, the rows are in place for removing repeats, totals and the join.
+        keyed = keyed.repartition(_KEY).distinct()
+    named = [F.col(f"{_KEY}.{c}").alias(c) for c in parts]
+    steps = keyed.groupBy(_KEY).agg(F.sum(value).alias("_step")).select(*named, "_step")
     if adjust_steps is not None:
         steps = adjust_steps(steps)
-    running = _run_steps(steps, keys, order).select(_KEY, F.col("_running").alias(out))
+    running = _run_steps(steps, keys, order).select(null_safe_key(*parts).alias(_KEY), F.col("_running").alias(out))
     if not keys:
         # A table-wide total has few steps, but the planner takes them for as large as
         # the rows and would shuffle those. Written first, they are seen to be small.
         running = stored(running.coalesce(1), "running_totals")
-    return keyed.join(running, _KEY).drop(_KEY)
+    return keyed.join(running, _KEY).select(*named, *keyed.columns[1:], out).select(*columns, out)

@@ -6,6 +6,9 @@ from chronicle.plans import claims, parking, prescriptions
 from chronicle.sources.tables import read_tables
 from tests.compare import data_dir
 
+# Plans as they are made without sizes seen at run time and without broadcasts by guess.
+PLAIN = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -62,3 +65,20 @@ def test_current_state_is_an_aggregate_not_a_window(spark):
     plan = _plan(claims.claims_current_totals(spark, data_dir("sf0.01")))
     assert "Window" not in plan
     assert "partial_max" in plan
+
+
+def _shuffles(spark, report) -> int:
+    """Shuffles by key of a report whose tables are too large to broadcast; a reused one counts once."""
+    for name, value in PLAIN.items():
+        spark.conf.set(name, value)
+    try:
+        lines = _plan(report()).splitlines()
+        return sum("Exchange hashpartitioning" in line and "ReusedExchange" not in line for line in lines)
+    finally:
+        for name in PLAIN:
+            spark.conf.unset(name)
+
+
+def test_running_usage_shuffles_fills_once(spark):
+    # The fills, and the daily totals to their window and back.
+    assert _shuffles(spark, lambda: prescriptions.rx_running_usage(spark, data_dir("sf0.01"))) == 3
