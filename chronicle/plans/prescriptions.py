@@ -29,6 +29,7 @@ from chronicle.operators.sequences import (
     split_episodes,
 )
 from chronicle.sources.tables import read_table
+from chronicle.storage import stored
 
 P, DRUG, DATE = "patient_uuid", "drug", "prescriptiondate"
 FOLLOW_UP_DAYS = 30
@@ -181,10 +182,15 @@ def with_followed_total(parsed: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFr
 
 
 def followed_running_dose(parsed: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
-    """Running dose per patient over fills that any fill follows 1..``days`` days later."""
-    dated = with_dose(parsed).where(F.col(DATE).isNotNull())
-    groups = dated.groupBy(P, DRUG, "mg", "dosage", DATE).agg(F.sum("dose").alias("_dose"))
-    kept = groups.join(followed_dates(parsed, days), DATE, "left_semi")
+    """Running dose per patient over fills that any fill follows 1..``days`` days later.
+
+    The followed dates are as few as the calendar's. Written first, they are seen to be
+    small, and no fill is shuffled to find its date among them. The dose groups are
+    written too, as their running total reads them twice.
+    """
+    followed = stored(followed_dates(parsed, days).coalesce(1), "followed_dates")
+    dated = with_dose(parsed).join(followed, DATE, "left_semi")
+    kept = stored(dated.groupBy(P, DRUG, "mg", "dosage", DATE).agg(F.sum("dose").alias("_dose")), "dose_groups")
     out = running_sum(kept, "_dose", "cumulative_total", [P], [DATE])
     return out.select(P, DRUG, "mg", "dosage", DATE, "cumulative_total")
 

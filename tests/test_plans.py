@@ -82,3 +82,8 @@ def _shuffles(spark, report) -> int:
 def test_running_usage_shuffles_fills_once(spark):
     # The fills, and the daily totals to their window and back.
     assert _shuffles(spark, lambda: prescriptions.rx_running_usage(spark, data_dir("sf0.01"))) == 3
+
+
+def test_followed_running_dose_shuffles_no_fills_to_their_dates(spark):
+    # The dose groups, and the daily totals to be summed, to their window and back.
+    assert _shuffles(spark, lambda: prescriptions.rx_followed_running_dose(spark, data_dir("sf0.01"))) == 4
