@@ -85,16 +85,20 @@ def store_totals(
     return start(totals.writeStream.outputMode("update").foreachBatch(append), name, checkpoint, until_caught_up)
 
 
-def stored_totals(spark: SparkSession, folder: str, schema: StructType, keys: list[str]) -> DataFrame:
+def stored_totals(
+    spark: SparkSession, folder: str, schema: StructType, keys: list[str], together: list[str] | None = None
+) -> DataFrame:
     """The newest totals of each group, with one row for each stream that fills ``folder``.
 
-    Reports add up, or take the least of, the rows of several streams.
+    Reports add up, or take the least of, the rows of several streams. Rows are shuffled
+    once, by ``together``, some of the ``keys`` (all by default): what groups or joins by these
+    or more columns afterwards finds its rows in place.
     """
     if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(StructType([*schema.fields]).add("stream", "string").add("batch", "long")).parquet(folder)
     values = F.struct(*[c for c in schema.fieldNames() if c not in keys])
-    newest = rows.groupBy(*keys, "stream").agg(F.max_by(values, "batch").alias("newest"))
+    newest = rows.repartition(*(together or keys)).groupBy(*keys, "stream").agg(F.max_by(values, "batch").alias("newest"))
     return newest.select(*keys, "newest.*").select(*schema.fieldNames())
 
 

@@ -146,7 +146,7 @@ def run_followed_dose(
     groups = dated.groupBy(*DOSE_KEYS).agg(F.sum("dose").alias("total_dose"))
     query = store_totals(groups, f"{output}/groups", checkpoint, "rx_followed_dose")
     query.awaitTermination()
-    stored = stored_totals(spark, f"{output}/groups", DOSE_GROUP_SCHEMA, DOSE_KEYS)
+    stored = stored_totals(spark, f"{output}/groups", DOSE_GROUP_SCHEMA, DOSE_KEYS, [P, DATE])
     stored = stored.groupBy(*DOSE_KEYS).agg(F.sum("total_dose").alias("total_dose"))
     followed = rx.follow_up_keys(stored, [P], DATE, rx.FOLLOW_UP_DAYS)
     store_result(stored.join(followed, [P, DATE], "left_semi"), f"{output}/result")

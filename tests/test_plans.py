@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 from chronicle.plans import claims, parking, prescriptions
 from chronicle.sources.tables import read_tables
+from chronicle.streaming.common import stored_totals
 from tests.compare import data_dir
 
 # Plans as they are made without sizes seen at run time and without broadcasts by guess.
@@ -87,3 +91,16 @@ def test_running_usage_shuffles_fills_once(spark):
 def test_followed_running_dose_shuffles_no_fills_to_their_dates(spark):
     # The dose groups, and the daily totals to be summed, to their window and back.
     assert _shuffles(spark, lambda: prescriptions.rx_followed_running_dose(spark, data_dir("sf0.01"))) == 4
+
+
+def test_stored_totals_are_shuffled_once(spark, tmp_path):
+    schema = StructType.fromDDL("patient string, day date, drug string, dose long")
+    spark.sql("SELECT 'p' patient, DATE '2021-01-01' day, 'A' drug, 5L dose, 's' stream, 0L batch").write.parquet(f"{tmp_path}/t")
+
+    def report():
+        keys = ["patient", "day", "drug"]
+        totals = stored_totals(spark, f"{tmp_path}/t", schema, keys, ["patient", "day"])
+        return totals.groupBy(*keys).agg(F.sum("dose").alias("dose")).groupBy("patient", "day").agg(F.sum("dose"))
+
+    assert _shuffles(spark, report) == 1
+    assert [r[2] for r in report().collect()] == [5]
