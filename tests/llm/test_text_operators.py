@@ -4,18 +4,19 @@ All texts, labels and credentials here are made up for these tests.
 """
 
 import random
+import time
 
 import numpy as np
 import pytest
 
 from chronicle.llm.benchmark_leaks import _overlap, benchmark_leaks
-from chronicle.llm.components import connected_components
+from chronicle.llm.components import _likely, _marks, _similar, connected_components
 from chronicle.llm.languages import learn_languages, predict_languages
 from chronicle.llm.licences import NOTICES, notice_blocks, phrase_places
 from chronicle.llm.near_duplicates import near_duplicates
 from chronicle.llm.repeated_lines import MINIMA, line_bands, without_repeated_lines
 from chronicle.llm.repeated_passages import repeated_passages
-from chronicle.llm.scratch import new_path, separate_tables
+from chronicle.llm.scratch import SHUFFLE_CLEANUP, new_path, separate_tables, written
 from chronicle.llm.secrets import find_secrets
 from chronicle.llm.toxicity import BlockMaxIndex, learn_toxicity, score_toxicity
 
@@ -39,6 +40,31 @@ def test_components_of_a_chain_a_star_and_a_self_link(spark):
     }
 
 
+def test_unlike_pairs_go_before_whole_sets_are_compared(spark):
+    draw = random.Random(70)
+    base = [draw.randrange(-(2**31), 2**31) for _ in range(250)]
+    sets = [base[:n] + [draw.randrange(-(2**31), 2**31) for _ in range(250 - n)] for n in range(0, 251, 10)] + [base[:3]]
+    table = spark.createDataFrame(list(enumerate(sets)), "node int, own array<int>")
+    pairs = [(a, b) for a in range(len(sets)) for b in range(a)]
+    likely = _likely(spark.createDataFrame(pairs, "a int, b int"), _marks(table), 80)
+    similar = {(a, b) for a, b in pairs if len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})}
+    assert similar <= {(r.a, r.b) for r in likely.collect()} < {p for p in pairs if len(sets) - 1 not in p}
+    assert likely.count() < len(pairs) / 4
+    assert {(r.a, r.b) for r in _similar(likely, table, lambda own: own).collect()} == similar
+
+
+def test_written_tables_leave_no_shuffled_data_and_no_setting(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before, files = spark.conf.get(SHUFFLE_CLEANUP), blocks.getAllFiles().size()
+    table = written(spark.range(1000).repartition(7, "id"))
+    assert spark.conf.get(SHUFFLE_CLEANUP) == before
+    for _ in range(100):
+        if blocks.getAllFiles().size() > files:
+            time.sleep(0.1)
+    assert blocks.getAllFiles().size() <= files
+    assert table.count() == 1000
+
+
 def test_near_duplicates_link_copies_and_leave_the_rest(spark):
     base = words(1, 200)
     near = base[:100] + ["other"] + base[101:]
