@@ -70,6 +70,8 @@ class BlockMaxIndex:
         self.rows, self.terms, self.weights = place[rows][order], terms[order], weights[order]
         self.blocks = -(-size // BLOCK)
         self.starts = np.searchsorted(self.rows, np.arange(self.blocks + 1) * BLOCK)
+        ends = zip(self.starts[:-1], self.starts[1:], strict=True)
+        self.own_terms = [np.unique(self.terms[a:b], return_inverse=True) for a, b in ends]
         self.most = np.zeros((n_terms, self.blocks))
         np.maximum.at(self.most, (self.terms, self.rows // BLOCK), self.weights)
 
@@ -81,35 +83,43 @@ class BlockMaxIndex:
         self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int, k: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(row, example, cosine)``: up to ``k`` largest cosines above 0 of each of ``size`` texts, largest first."""
+        k = min(k, self.blocks * BLOCK)
+        if not k:
+            return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         texts = np.zeros((size, len(self.idf)))
         texts[rows, terms] = self._weights(rows, terms, counts, size)
         bounds = texts @ self.most
-        cosines = np.zeros((size, self.blocks * BLOCK))
-        k = min(k, cosines.shape[1])
-        if not k:
-            return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        first = np.zeros(bounds.shape, bool)
-        np.put_along_axis(first, np.argsort(-bounds, axis=1, kind="stable")[:, :FIRST_BLOCKS], True, axis=1)
-        self._visit(texts, cosines, first & (bounds > 0))
-        least = np.partition(cosines, -k, axis=1)[:, -k]
-        self._visit(texts, cosines, ~first & (bounds > least[:, None] * (1 - 1e-9)))
-        least = np.partition(cosines, -k, axis=1)[:, -k]
-        row, found = np.nonzero((cosines >= least[:, None]) & (cosines > 0))
-        value = cosines[row, found]
-        order = np.lexsort((found, -value, row))
-        row, found, value = row[order], found[order], value[order]
-        best = np.arange(len(row)) - np.searchsorted(row, row) < k
-        return row[best], self.names[found[best]], value[best]
-
-    def _visit(self, texts: np.ndarray, cosines: np.ndarray, wanted: np.ndarray) -> None:
-        """Fill in the cosines of each text with the examples of its ``wanted`` blocks."""
+        best = np.argsort(-bounds, axis=1, kind="stable")[:, :FIRST_BLOCKS]
+        near = np.zeros((size, max(best.shape[1] * BLOCK, k)))
+        wanted = np.zeros(bounds.shape, bool)
+        np.put_along_axis(wanted, best, True, axis=1)
+        for block, some, cosines in self._visit(texts, wanted & (bounds > 0)):
+            place = np.argmax(best[some] == block, axis=1) * BLOCK
+            near[some[:, None], place[:, None] + np.arange(BLOCK)] = cosines
+        least = np.partition(near, -k, axis=1)[:, -k]
+
+        # Only cosines that can be among the k best are kept, not those with every example.
+        row, place = np.nonzero((near >= least[:, None]) & (near > 0))
+        found = [(row, best[row, place // BLOCK] * BLOCK + place % BLOCK, near[row, place])]
+        for block, some, cosines in self._visit(texts, ~wanted & (bounds > least[:, None] * (1 - 1e-9))):
+            row, place = np.nonzero(cosines >= np.maximum(least[some], 1e-9)[:, None])
+            found.append((some[row], block * BLOCK + place, cosines[row, place]))
+        row, name, value = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.lexsort((name, -value, row))
+        row, name, value = row[order], name[order], value[order]
+        most = np.arange(len(row)) - np.searchsorted(row, row) < k
+        return row[most], self.names[name[most]], value[most]
+
+    def _visit(self, texts: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """``(block, texts, cosines)``: the cosines of the texts that want a block with all its examples."""
         for block in np.flatnonzero(wanted.any(axis=0)):
             some = np.flatnonzero(wanted[:, block])
             own = slice(self.starts[block], self.starts[block + 1])
-            examples = np.zeros((texts.shape[1], BLOCK))
-            examples[self.terms[own], self.rows[own] - block * BLOCK] = self.weights[own]
+            terms, place = self.own_terms[block]
+            examples = np.zeros((len(terms), BLOCK))
+            examples[place, self.rows[own] - block * BLOCK] = self.weights[own]
             # Rounded, so that equal examples are equally near in every batch of texts.
-            cosines[some, block * BLOCK : (block + 1) * BLOCK] = np.round(texts[some] @ examples, 9)
+            yield block, some, np.round(texts[np.ix_(some, terms)] @ examples, 9)
 
 
 class ToxicityModel:

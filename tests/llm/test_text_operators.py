@@ -5,6 +5,7 @@ All texts, labels and credentials here are made up for these tests.
 
 import random
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -269,6 +270,18 @@ def _cut(texts, window):
     return covered
 
 
+def test_nearest_examples_need_no_table_of_all_cosines():
+    table = np.random.default_rng(4).poisson(0.1, (20_000, 60))
+    rows, terms = np.nonzero(table)
+    index = BlockMaxIndex(rows, terms, table[rows, terms], 20_000, 60)
+    few = rows < 500
+    tracemalloc.start()
+    index.nearest(rows[few], terms[few], table[rows[few], terms[few]], 500, 10)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 500 * 20_000 * 8 / 2
+
+
 def test_repeated_passages_equal_brute_force(spark):
     draw = random.Random(12)
     passages = [draw.choices("abcdefgh", k=draw.randrange(5, 40)) for _ in range(12)]
