@@ -236,8 +236,11 @@ def _read_model(path: str | None) -> bytes:
         return file.read()
 
 
-def _parts(batches: Iterable[pa.RecordBatch], column: str, size: int = 3_000_000) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each hold about ``size`` bytes. A text is never cut."""
+def _parts(batches: Iterable[pa.RecordBatch], column: str, size: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of each hold about ``size`` bytes. A text is never cut.
+
+    Encoding takes about a hundred bytes of memory for each byte of a part.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes.astype(np.int64) + 1) // size

@@ -2,12 +2,14 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 
 from chronicle.llm.nearest_vectors import nearest_vectors
-from chronicle.llm.pieces import Pieces, decode_pieces, encode_pieces
+from chronicle.llm.pieces import Pieces, _parts, decode_pieces, encode_pieces
 
 
 def test_nearest_vectors_equal_brute_force_with_ties(spark):
@@ -44,6 +46,20 @@ def test_pieces_equal_the_library():
     assert [len(part) for part in pieces.encode([None, ""])] == [0, 3]
 
 
+def test_encoding_a_large_batch_takes_bounded_memory():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = Pieces(file.read())
+    draw = random.Random(6)
+    texts = [" ".join("".join(draw.choices("abeinrst", k=8)) for _ in range(500)) for _ in range(700)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    tracemalloc.start()
+    ends = [pieces.encode(part.column("text").to_pylist())[1][-1] for part in _parts([batch], "text")]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(ends) > 700 * 500
+    assert most < 150e6
+
+
 def test_pieces_of_a_table_decode_to_its_texts(spark):
     texts = ["a line\nand more", None, "", "é日🎉 " * 3000, "a line\nand more"]
     table = spark.createDataFrame([(n, t, "x") for n, t in enumerate(texts)], "id long, text string, pieces string")
