@@ -10,6 +10,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
+from chronicle.llm import components, repeated_lines
 from chronicle.llm.benchmark_leaks import _overlap, benchmark_leaks
 from chronicle.llm.components import _likely, _marks, _similar, connected_components
 from chronicle.llm.languages import learn_languages, predict_languages
@@ -116,6 +117,21 @@ def test_repeated_lines_find_copies_with_one_word_replaced(spark):
     assert [r.n_removed for r in rows] == [0] * 20 + [1] * 20
 
 
+def test_repeated_lines_store_texts_without_their_shingles(spark, monkeypatch):
+    kinds = []
+
+    def noted(df, keep=False):
+        kinds.extend((field.name, field.dataType.simpleString()) for field in df.schema)
+        return written(df, keep)
+
+    for module in (components, repeated_lines):
+        monkeypatch.setattr(module, "written", noted)
+    line = " ".join(words(80, 30))
+    rows = sorted(without_repeated_lines(documents(spark, [line, line + " more", "other"])).collect())
+    assert [r.n_removed for r in rows] == [0, 1, 0]
+    assert ("line", "string") in kinds and ("own", "array<int>") not in kinds
+
+
 def test_lines_with_many_and_few_anchored_runs_meet(spark):
     """Made-up lines with just enough runs at an a or e, one fewer, none, and in another script."""
     plain = "".join(random.Random(60).choices("bcdfghijklmn", k=200))
